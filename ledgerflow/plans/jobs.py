@@ -115,18 +115,23 @@ def statement_batch_run(spark: SparkSession, sheet: DataFrame, catalog: DataFram
 
 
 def publish_records(spark: SparkSession, files: DataFrame, topic_path: str, quarantine_path: str,
-                    staging_path: str, fmt: str = "parquet", **options: str) -> JobReport:
-    """Publish one message per record object of each JSON array file; quarantine the rest."""
+                    staging_path: str, fmt: str = "parquet", mode: str = "append",
+                    **options: str) -> JobReport:
+    """Publish one message per record object of each JSON array file; quarantine the rest.
+
+    ``mode='overwrite'`` with a per-batch topic folder makes a repeated batch
+    replace its own messages instead of adding copies.
+    """
     record_ops.explode_record_files(files).select(
         "file_path", "element_index", "reason",
         F.when(F.col("reason").isNull(), record_ops.record_to_wire(F.col("element"))).alias("value"),
     ).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     messages = staged.where(F.col("reason").isNull()).select("file_path", "element_index", "value")
-    published = sink_topics.publish(messages, topic_path, fmt, **options)
+    published = sink_topics.publish(messages, topic_path, fmt, mode=mode, **options)
     rejected = sink_tables.write_counted(
         staged.where(F.col("reason").isNotNull()).select("file_path", "element_index", "reason"),
-        quarantine_path, "append")
+        quarantine_path, mode)
     per_file = staged.groupBy("file_path").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("messages_published"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejects"))

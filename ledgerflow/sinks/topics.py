@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ledgerflow.sinks.tables import write_counted
 
 
-def publish(messages: DataFrame, target: str, fmt: str = "parquet", **options: str) -> int:
+def publish(messages: DataFrame, target: str, fmt: str = "parquet", mode: str = "append",
+            **options: str) -> int:
     """Publish the ``value`` column (UTF-8 JSON text) of every row; returns messages sent.
 
     ``fmt='kafka'`` sends keyless messages to the topic named in ``options``;
@@ -18,5 +19,5 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", **options: s
         out.write.format("kafka").options(**options).save()
         return out.count()
     if fmt == "text":
-        return write_counted(messages.select("value"), target, "append", "text")
-    return write_counted(messages, target, "append", fmt)
+        return write_counted(messages.select("value"), target, mode, "text")
+    return write_counted(messages, target, mode, fmt)
