@@ -20,7 +20,11 @@ MAX_TIMESTAMP_MILLIS = 253402300799999
 # A JSON number, or its text inside a string.
 NUMBER_PATTERN = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-EPOCH = F.timestamp_millis(F.lit(0))
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 UTC, the stand-in for an unknown date."""
+    return F.timestamp_millis(F.lit(0))
 
 
 def parse_statement_date(cell: Column) -> Column:
@@ -31,7 +35,7 @@ def parse_statement_date(cell: Column) -> Column:
 
 def statement_date_or_epoch(cell: Column) -> Column:
     """Whole-second timestamp of a date cell; unreadable or blank gives the epoch."""
-    return F.coalesce(F.date_trunc("second", parse_statement_date(cell)), EPOCH)
+    return F.coalesce(F.date_trunc("second", parse_statement_date(cell)), epoch())
 
 
 def number_text_to_millis(text: Column) -> Column:

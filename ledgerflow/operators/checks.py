@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import EPOCH
+from ledgerflow.functions.dates import epoch
 
 # Broadcast the per-bucket prefix table only below this many buckets.
 BUCKET_BROADCAST_LIMIT = 1_000_000
@@ -38,7 +38,7 @@ def balance_continuity_breaks(normalised: DataFrame, tolerance: float = 0.005) -
 def statement_rows_out_of_order(normalised: DataFrame) -> DataFrame:
     """Loaded rows listed after a later-dated row of the same account in the same workbook."""
     rows = normalised.where((F.size("bad_columns") == 0) & F.col("account_cell").isNotNull()
-                            & (F.col("transaction_date") != EPOCH))
+                            & (F.col("transaction_date") != epoch()))
     w = (Window.partitionBy("source_file", "account_cell").orderBy("sheet_row")
          .rowsBetween(Window.unboundedPreceding, -1))
     return (rows.select("source_file", "sheet_row", "account_number", "transaction_date",
