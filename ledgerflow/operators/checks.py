@@ -18,7 +18,7 @@ def balance_continuity_breaks(normalised: DataFrame, tolerance: float = 0.005) -
     cells must be numbers. A workbook is bounded (a sheet has at most about a
     million rows), so one window partition per file fits one task.
     """
-    kept = normalised.where(F.size("bad_columns") == 0)
+    kept = normalised.where(~F.col("rejected"))
     w = Window.partitionBy("source_file").orderBy("sheet_row")
     prev = kept.select(
         "source_file", "sheet_row", "account_number", "account_cell", "balance_is_number",
@@ -37,7 +37,7 @@ def balance_continuity_breaks(normalised: DataFrame, tolerance: float = 0.005) -
 
 def statement_rows_out_of_order(normalised: DataFrame) -> DataFrame:
     """Loaded rows listed after a later-dated row of the same account in the same workbook."""
-    rows = normalised.where((F.size("bad_columns") == 0) & F.col("account_cell").isNotNull()
+    rows = normalised.where((~F.col("rejected")) & F.col("account_cell").isNotNull()
                             & (F.col("transaction_date") != epoch()))
     w = (Window.partitionBy("source_file", "account_cell").orderBy("sheet_row")
          .rowsBetween(Window.unboundedPreceding, -1))

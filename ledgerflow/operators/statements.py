@@ -18,17 +18,28 @@ REJECT_COLUMNS = LINEAGE_COLUMNS + ["bad_columns", "withdrawal_cell", "deposit_c
 
 
 def bad_amount_columns(*amount_cells: str) -> Column:
-    """Names of the amount cells that are present but not numbers, in column order."""
-    flagged = F.array(*[F.when(cells.is_bad_amount(F.col(c)), F.lit(c)) for c in amount_cells])
-    return F.filter(flagged, lambda x: x.isNotNull())
+    """Names of the amount cells that are present but not numbers, in column order.
+
+    Built with array concatenation (no lambda), so it stays in generated code.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cells.is_bad_amount(F.col(c)), F.array(F.lit(c))).otherwise(empty)
+                      for c in amount_cells])
+
+
+def is_rejected(*amount_cells: str) -> Column:
+    flag = F.lit(False)
+    for c in amount_cells:
+        flag = flag | cells.is_bad_amount(F.col(c))
+    return flag
 
 
 def normalise_statement_rows(sheet: DataFrame) -> DataFrame:
     """Every sheet row with its raw-table values, its failing cells and its original cells.
 
     Columns: lineage, the eight raw-table columns, ``bad_columns`` (empty when
-    the row loads), the three amount cells, the account cell and whether the
-    balance cell held a number.
+    the row loads) and ``rejected``, the three amount cells, the account cell
+    and whether the balance cell held a number.
     """
     c = F.col
     return sheet.select(
@@ -40,6 +51,7 @@ def normalise_statement_rows(sheet: DataFrame) -> DataFrame:
         cells.text_or_default(c("chq_no"), "N/A").alias("cheque_number"),
         *[cells.amount_or_zero(c(cell)).alias(col) for cell, col in zip(AMOUNT_CELLS, AMOUNT_COLUMNS)],
         bad_amount_columns(*AMOUNT_CELLS).alias("bad_columns"),
+        is_rejected(*AMOUNT_CELLS).alias("rejected"),
         c("withdrawal_amt").alias("withdrawal_cell"),
         c("deposit_amt").alias("deposit_cell"),
         c("balance_amt").alias("balance_cell"),
@@ -50,13 +62,12 @@ def normalise_statement_rows(sheet: DataFrame) -> DataFrame:
 
 def loaded_rows(normalised: DataFrame) -> DataFrame:
     """Rows the load keeps: lineage plus the eight raw-table columns."""
-    return (normalised.where(F.size("bad_columns") == 0)
-            .select(*LINEAGE_COLUMNS, *TRANSACTION_COLUMNS))
+    return normalised.where(~F.col("rejected")).select(*LINEAGE_COLUMNS, *TRANSACTION_COLUMNS)
 
 
 def rejected_rows(normalised: DataFrame) -> DataFrame:
     """Rows the load sets aside, with the names and texts of their amount cells."""
-    return normalised.where(F.size("bad_columns") > 0).select(*REJECT_COLUMNS)
+    return normalised.where(F.col("rejected")).select(*REJECT_COLUMNS)
 
 
 def conform_to_target(rows: DataFrame, target_columns: list[str],

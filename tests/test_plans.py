@@ -22,7 +22,9 @@ def test_normalise_and_clean_have_no_shuffle_or_python(spark, sf0001):
     plan = _plan(clean.clean_transactions(statements.loaded_rows(statements.normalise_statement_rows(sheet))))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "WholeStageCodegen" in plan
+    tree = plan.split("\n\n")[0].splitlines()[1:]
+    operators = [line.strip("+- ").strip() for line in tree if "Scan" not in line]
+    assert operators and all(op.startswith("*") for op in operators), tree
 
 
 def test_decoding_reads_only_the_value_column(spark, sf0001):
