@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Statement date cell formats, tried in this order (English month names).
+# Statement date cell formats (English month names), each with the text shape it reads.
 STATEMENT_DATE_FORMATS = [
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss.SSS",
-    "yyyy-MM-dd",
-    "dd-MMM-yyyy",
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-MM-dd HH:mm:ss.SSS", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("dd-MMM-yyyy", r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$"),
 ]
 
 # Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999 UTC.
@@ -28,9 +28,17 @@ def epoch() -> Column:
 
 
 def parse_statement_date(cell: Column) -> Column:
-    """The timestamp a date cell names (UTC, to the millisecond), else null."""
+    """The timestamp a date cell names (UTC, to the millisecond), else null.
+
+    The cell's shape picks the one format to try, so a row costs at most one
+    parse attempt; impossible dates such as 2024-02-30 still give null.
+    """
     text = F.trim(cell)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in STATEMENT_DATE_FORMATS])
+    out = None
+    for fmt, shape in STATEMENT_DATE_FORMATS:
+        parsed = F.try_to_timestamp(text, F.lit(fmt))
+        out = F.when(text.rlike(shape), parsed) if out is None else out.when(text.rlike(shape), parsed)
+    return out
 
 
 def statement_date_or_epoch(cell: Column) -> Column:

@@ -4,6 +4,12 @@ The transaction decoder is lenient: messages that are not JSON objects are
 skipped and bad fields become null (amounts 0.0). The event decoder and the
 wide decoder are strict: a malformed message fails the query. All of them
 are plain projections, identical for batch and streaming frames.
+
+Decoding runs in three steps that the optimizer keeps apart: parse each
+message once, pull the wanted keys out as text (one row per JSON object, via
+a generator, so no filter is pushed below the parse and repeats it), then
+convert the texts. Each conversion is computed once and reused, and the
+whole chain stays in one generated-code stage.
 """
 
 from __future__ import annotations
@@ -12,50 +18,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import accounts, dates, json
-from ledgerflow.schemas import WIDE_WIRE_KEYS
+from ledgerflow.schemas import WIDE_WIRE_KEYS, WIRE_KEYS
 
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 
 _PARSED = "_json"
+_OBJECT = "_is_object"
+# A JSON text whose first non-blank character opens an object.
+_OBJECT_START = r"^\s*\{"
+
+
+def _col(name: str) -> Column:
+    return F.col(f"`{name}`")
 
 
 def message_reason(value: Column, parsed: Column) -> Column:
     """Why a message cannot become a row: 'not_json', 'not_object', or null when it can."""
     return (F.when(parsed.isNull(), F.lit(NOT_JSON))
-            .when(~json.is_object(parsed), F.lit(NOT_OBJECT)))
+            .when(~value.rlike(_OBJECT_START), F.lit(NOT_OBJECT)))
 
 
-def transaction_columns(v: Column) -> list[Column]:
-    """The eight transactions_event columns from a parsed message object."""
-    def ts(key: str) -> Column:
-        return dates.millis_to_timestamp(dates.number_text_to_millis(json.field_text(v, key)))
+def _key_texts(messages: DataFrame, keys: list[str], keep: tuple[str, ...], objects_only: bool) -> DataFrame:
+    """Parse once; give each wanted key's text (plus an object flag when not filtering)."""
+    parsed = messages.select(*keep, F.col("value"), json.parse(F.col("value")).alias(_PARSED))
+    v = F.col(_PARSED)
+    is_obj = v.isNotNull() & F.coalesce(F.col("value").rlike(_OBJECT_START), F.lit(False))
+    fields = [json.field_text(v, k).alias(k) for k in keys]
+    if objects_only:
+        return parsed.select(*keep, F.inline(F.when(is_obj, F.array(F.struct(*fields)))))
+    return parsed.select(*keep, is_obj.alias(_OBJECT), *fields)
 
-    def amount(key: str) -> Column:
-        return F.coalesce(json.field_double(v, key), F.lit(0.0))
 
-    return [
-        accounts.trim_spaces(json.field_text(v, "Account No")).alias("account_no"),
-        ts("DATE").alias("transaction_date"),
-        json.field_text(v, "TRANSACTION DETAILS").alias("transaction_details"),
-        json.field_text(v, "CHQ.NO.").alias("chq_no"),
-        ts("VALUE DATE").alias("value_date"),
-        amount("WITHDRAWAL AMT").alias("withdrawal_amt"),
-        amount("DEPOSIT AMT").alias("deposit_amt"),
-        amount("BALANCE AMT").alias("balance_amt"),
-    ]
+def _number(text: Column) -> Column:
+    return F.when(json.is_number_text(text), F.trim(text).try_cast("double"))
 
 
 def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message whose value is a JSON object; others are skipped.
 
     ``keep`` names message columns (such as topic_partition, msg_offset,
-    publish_ts) to carry in front of the eight decoded columns.
+    publish_ts) to carry in front of the eight decoded columns. Text fields
+    are JSON strings as decoded (other JSON values as their JSON text);
+    account_no loses its outer spaces; dates are epoch milliseconds (a number
+    or numeric string, fraction dropped, years 1-9999); amounts are numbers
+    or numeric strings, else 0.0.
     """
-    v = F.col(_PARSED)
-    return (messages.select(*keep, json.parse(F.col("value")).alias(_PARSED))
-            .where(json.is_object(v))
-            .select(*keep, *transaction_columns(v)))
+    texts = _key_texts(messages, [k for k, _ in WIRE_KEYS], keep, objects_only=True)
+    typed = texts.select(
+        *keep, _col("Account No"), _col("TRANSACTION DETAILS"), _col("CHQ.NO."),
+        dates.number_text_to_millis(_col("DATE")).alias("_date_ms"),
+        dates.number_text_to_millis(_col("VALUE DATE")).alias("_value_date_ms"),
+        _number(_col("WITHDRAWAL AMT")).alias("_w"),
+        _number(_col("DEPOSIT AMT")).alias("_d"),
+        _number(_col("BALANCE AMT")).alias("_b"))
+    return typed.select(
+        *keep,
+        accounts.trim_spaces(_col("Account No")).alias("account_no"),
+        dates.millis_to_timestamp(F.col("_date_ms")).alias("transaction_date"),
+        _col("TRANSACTION DETAILS").alias("transaction_details"),
+        _col("CHQ.NO.").alias("chq_no"),
+        dates.millis_to_timestamp(F.col("_value_date_ms")).alias("value_date"),
+        F.coalesce(F.col("_w"), F.lit(0.0)).alias("withdrawal_amt"),
+        F.coalesce(F.col("_d"), F.lit(0.0)).alias("deposit_amt"),
+        F.coalesce(F.col("_b"), F.lit(0.0)).alias("balance_amt"))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -89,34 +115,32 @@ def decode_events_strict(messages: DataFrame) -> DataFrame:
 
     event_timestamp is a JSON number of epoch milliseconds with any fraction dropped.
     """
-    v = F.col(_PARSED)
-    td = json.field_text(v, "test_data")
-    ms = dates.number_text_to_millis(json.field_text(v, "event_timestamp"))
-    ts_ok = json.field_text(v, "event_timestamp").isNull() | ms.between(
-        dates.MIN_TIMESTAMP_MILLIS, dates.MAX_TIMESTAMP_MILLIS)
+    texts = _key_texts(messages, ["test_data", "event_timestamp"], (), objects_only=False)
+    typed = texts.select(
+        _col(_OBJECT), _col("test_data"), _col("event_timestamp"),
+        dates.number_text_to_millis(_col("event_timestamp")).alias("_ms"))
+    td, ts = _col("test_data"), _col("event_timestamp")
     td_ok = td.isNull() | td.rlike(r"^-?[0-9]{1,10}$")
-    return (messages.select(json.parse(F.col("value")).alias(_PARSED), F.col("value"))
-            .select(
-                _strict(json.is_object(v) & td_ok,
-                        td.try_cast("int"), "malformed test event").alias("test_data"),
-                _strict(json.is_object(v) & ts_ok,
-                        dates.millis_to_timestamp(ms), "malformed test event timestamp")
-                .alias("event_timestamp")))
+    ts_ok = ts.isNull() | F.col("_ms").between(dates.MIN_TIMESTAMP_MILLIS, dates.MAX_TIMESTAMP_MILLIS)
+    return typed.select(
+        _strict(_col(_OBJECT) & td_ok, td.try_cast("int"), "malformed test event").alias("test_data"),
+        _strict(_col(_OBJECT) & ts_ok, dates.millis_to_timestamp(F.col("_ms")),
+                "malformed test event timestamp").alias("event_timestamp"))
 
 
 def decode_wide_strict(messages: DataFrame) -> DataFrame:
     """The nine wire columns, '.' included, typed as on the wire; malformed input fails."""
-    v = F.col(_PARSED)
+    texts = _key_texts(messages, [k for k, _ in WIDE_WIRE_KEYS], (), objects_only=False)
     cols = []
     for key, kind in WIDE_WIRE_KEYS:
-        text = json.field_text(v, key)
+        text = _col(key)
         if kind == "string":
             value, ok = text, F.lit(True)
         elif kind == "bigint":
             value = dates.number_text_to_millis(text)
             ok = text.isNull() | value.isNotNull()
         else:
-            value = json.field_double(v, key)
+            value = _number(text)
             ok = text.isNull() | value.isNotNull()
-        cols.append(_strict(json.is_object(v) & ok, value, f"malformed field {key}").alias(key))
-    return messages.select(json.parse(F.col("value")).alias(_PARSED)).select(*cols)
+        cols.append(_strict(_col(_OBJECT) & ok, value, f"malformed field {key}").alias(key))
+    return texts.select(*cols)

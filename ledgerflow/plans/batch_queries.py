@@ -19,17 +19,17 @@ from ledgerflow.plans import jobs
 from ledgerflow.session import new_run_dir, use_utc
 from ledgerflow.sinks import jdbc
 from ledgerflow.sinks import tables as sink_tables
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 
 def _sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, sf_dir, "statement_sheet")
+    return spread(read_table(spark, sf_dir, "statement_sheet"))
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, sf_dir, "raw_transactions")
+    return spread(read_table(spark, sf_dir, "raw_transactions"))
 
 
 def batch_clean_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,24 +15,24 @@ from ledgerflow.plans import jobs
 from ledgerflow.plans.batch_queries import batch_clean_rows
 from ledgerflow.session import new_run_dir, use_utc
 from ledgerflow.sinks import tables as sink_tables
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, spread
 
 POSITION = ("topic_partition", "msg_offset")
 
 
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, sf_dir, "transaction_messages")
+    return spread(read_table(spark, sf_dir, "transaction_messages"))
 
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return msg_ops.decode_events_strict(read_table(spark, sf_dir, "event_messages"))
+    return msg_ops.decode_events_strict(spread(read_table(spark, sf_dir, "event_messages")))
 
 
 def _record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, sf_dir, "record_files")
+    return spread(read_table(spark, sf_dir, "record_files"))
 
 
 def stream_rows(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -56,9 +56,14 @@ def absent_rows(spark: SparkSession, rows: DataFrame, target: DataFrame, key: li
 def append_absent(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                   schema: T.StructType | None = None, fmt: str = "parquet",
                   n_rows: int | None = None) -> int:
-    """Append the rows whose key the table at ``path`` lacks; returns rows written."""
-    if schema is not None:
-        ensure_table(spark, path, schema, fmt)
+    """Append the rows whose key the table at ``path`` lacks; returns rows written.
+
+    A table that does not exist yet is created by this first write (with
+    ``schema``'s column order when given), even when there are no rows.
+    """
+    if not path_exists(spark, path):
+        cols = schema.fieldNames() if schema is not None else rows.columns
+        return write_counted(rows.select(*cols), path, "append", fmt)
     target = spark.read.format(fmt).load(path)
     fresh = absent_rows(spark, rows, target, key, n_rows)
     return write_counted(fresh.select(*target.columns), path, "append", fmt)

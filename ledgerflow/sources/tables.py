@@ -25,15 +25,27 @@ def target_columns(catalog: DataFrame, table_name: str) -> list[tuple[str, str,
     """
     rows = (catalog.where(catalog.table_name == table_name)
             .select("column_name", "data_type", "is_nullable", "ordinal_position")
-            .dropDuplicates(["column_name"])
-            .orderBy("ordinal_position")
             .collect())
     if not rows:
         raise ValueError(f"target table {table_name!r} is not in the catalog")
+    unique = {r.column_name: r for r in rows}.values()
     return [(r.column_name, CATALOG_TYPES.get(r.data_type.lower(), "string"),
-             r.is_nullable.upper() != "NO") for r in rows]
+             r.is_nullable.upper() != "NO") for r in sorted(unique, key=lambda r: r.ordinal_position)]
 
 
 def target_schema(catalog: DataFrame, table_name: str) -> T.StructType:
     return T.StructType([T.StructField(n, T._parse_datatype_string(t), nullable)
                          for n, t, nullable in target_columns(catalog, table_name)])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small file with one row group is one task; row-wise work on it (parsing,
+    normalising) would then run on one core. Inputs that already have enough
+    splits, as any large table does, are left as they are.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -112,3 +112,14 @@ def test_stream_keeps_late_rows_and_replays_add_nothing(spark):
             os.remove(os.path.join(f"{root}/ck/commits", name))
     run()
     assert spark.read.parquet(f"{root}/table").count() == 2
+
+
+def test_first_write_of_no_rows_creates_the_table(spark):
+    from ledgerflow.sinks.tables import append_absent
+    path = f"{_fresh()}/t"
+    empty = spark.createDataFrame([], "k string, v double")
+    assert append_absent(spark, empty, path, ["k"]) == 0
+    assert spark.read.parquet(path).columns == ["k", "v"]
+    rows = spark.createDataFrame([("a", 1.0), ("b", None)], "k string, v double")
+    assert append_absent(spark, rows, path, ["k"]) == 2
+    assert append_absent(spark, rows, path, ["k"]) == 0
