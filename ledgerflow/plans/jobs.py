@@ -22,6 +22,7 @@ from ledgerflow.session import use_utc
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sinks import topics as sink_topics
 from ledgerflow.sources.tables import target_schema
+from ledgerflow.sources.workbooks import read_workbooks
 
 log = logging.getLogger("ledgerflow")
 
@@ -163,3 +164,17 @@ def upsert(spark: SparkSession, writes: DataFrame, table: sink_tables.VersionedT
     counts = {"version": version, "rejects_written": rejected}
     log.info("upsert %s", counts)
     return JobReport(spark.read.parquet(table.path(version)), counts)
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, catalog: DataFrame, raw_path: str,
+                     quarantine_path: str, staging_path: str, target_table: str = "transactions",
+                     glob: str = "*.xlsx") -> JobReport:
+    """Load every statement workbook under ``folder`` into the raw table (see ingest_statements)."""
+    return ingest_statements(spark, read_workbooks(spark, folder, glob), catalog, raw_path,
+                             quarantine_path, staging_path, target_table)
+
+
+def publish_workbook_rows(spark: SparkSession, folder: str, topic_path: str, fmt: str = "parquet",
+                          glob: str = "*.xlsx", **options: str) -> JobReport:
+    """Publish every row of every workbook under ``folder`` under its original headers."""
+    return publish_statement_rows(spark, read_workbooks(spark, folder, glob), topic_path, fmt, **options)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.workbooks import BINARY_FILE_SCHEMA
+
 
 def _file_rows(df: DataFrame) -> DataFrame:
     return df.select(
@@ -28,7 +30,7 @@ def read_record_files(spark: SparkSession, folder: str, glob: str = "*.json") ->
 def read_record_files_stream(spark: SparkSession, folder: str, glob: str = "*.json",
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """New files in the landing folder as a stream, oldest modification first."""
-    reader = (spark.readStream.format("binaryFile")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
