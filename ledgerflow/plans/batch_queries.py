@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import json as json_fns
-from ledgerflow.operators import checks, duplicates, summaries
+from ledgerflow.operators import chains, checks, duplicates, summaries
 from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import clean as clean_ops
 from ledgerflow.operators import statements as stmt_ops
@@ -165,3 +165,8 @@ def statement_rows_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sheet rows encoded as topic messages and decoded back as the stream decodes them."""
     return msg_ops.decode_transactions(stmt_ops.statement_rows_to_wire(_sheet(spark, sf_dir)))
 
+
+
+def balance_chain_reconstruction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account's order recovered from balances: predecessor, chain head and position per row."""
+    return chains.balance_chains(spark, stmt_ops.normalise_statement_rows(_sheet(spark, sf_dir)))
