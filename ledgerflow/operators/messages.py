@@ -113,9 +113,12 @@ def _strict(ok: Column, value: Column, message: str) -> Column:
 def decode_events_strict(messages: DataFrame) -> DataFrame:
     """(test_data, event_timestamp) per message; any malformed message fails the query.
 
-    event_timestamp is a JSON number of epoch milliseconds with any fraction dropped.
+    event_timestamp is a JSON number of epoch milliseconds with any fraction
+    dropped. A message without a value (a tombstone) carries no event and is
+    skipped; any other value must be a JSON object.
     """
-    texts = _key_texts(messages, ["test_data", "event_timestamp"], (), objects_only=False)
+    texts = _key_texts(messages.where(F.col("value").isNotNull()), ["test_data", "event_timestamp"], (),
+                       objects_only=False)
     typed = texts.select(
         _col(_OBJECT), _col("test_data"), _col("event_timestamp"),
         dates.number_text_to_millis(_col("event_timestamp")).alias("_ms"))
@@ -129,8 +132,12 @@ def decode_events_strict(messages: DataFrame) -> DataFrame:
 
 
 def decode_wide_strict(messages: DataFrame) -> DataFrame:
-    """The nine wire columns, '.' included, typed as on the wire; malformed input fails."""
-    texts = _key_texts(messages, [k for k, _ in WIDE_WIRE_KEYS], (), objects_only=False)
+    """The nine wire columns, '.' included, typed as on the wire; malformed input fails.
+
+    As for test events, a message without a value (a tombstone) is skipped.
+    """
+    texts = _key_texts(messages.where(F.col("value").isNotNull()), [k for k, _ in WIDE_WIRE_KEYS], (),
+                       objects_only=False)
     cols = []
     for key, kind in WIDE_WIRE_KEYS:
         text = _col(key)

@@ -311,7 +311,7 @@ DECODED_EVENTS = """
 events AS (
   SELECT TRY_CAST(json_extract_string(value, '$.test_data') AS INTEGER) AS test_data,
     epoch_ms(CAST(trunc(TRY_CAST(json_extract_string(value, '$.event_timestamp') AS DOUBLE)) AS BIGINT)) AS event_timestamp
-  FROM event_messages)
+  FROM event_messages WHERE value IS NOT NULL)
 """
 
 STREAM_EVENTS = f"WITH {DECODED_EVENTS} SELECT test_data, event_timestamp FROM events"
