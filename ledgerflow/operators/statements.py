@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cells, dates, ids, json
-from ledgerflow.schemas import (AMOUNT_CELLS, AMOUNT_COLUMNS, LINEAGE_COLUMNS,
-                                TRANSACTION_COLUMNS)
+from ledgerflow.schemas import (AMOUNT_CELLS, AMOUNT_COLUMNS, LINEAGE_COLUMNS, SHEET_HEADERS,
+                                STATEMENT_CELL_COLUMNS, TRANSACTION_COLUMNS)
 
 REJECT_COLUMNS = LINEAGE_COLUMNS + ["bad_columns", "withdrawal_cell", "deposit_cell", "balance_cell"]
 
@@ -34,17 +34,32 @@ def is_rejected(*amount_cells: str) -> Column:
     return flag
 
 
-def normalise_statement_rows(sheet: DataFrame) -> DataFrame:
+def rename_headers(sheet: DataFrame, headers: dict[str, str] = SHEET_HEADERS) -> DataFrame:
+    """Rename a sheet's original headers (such as 'CHQ.NO.') to cell columns.
+
+    Headers the frame lacks are ignored; cell columns still missing afterwards
+    are added as null text, so any export with a subset of the headers loads.
+    """
+    renamed = sheet.withColumnsRenamed({h: c for h, c in headers.items() if h in sheet.columns})
+    missing = {c: F.lit(None).cast("string") for c in STATEMENT_CELL_COLUMNS if c not in renamed.columns}
+    return renamed.withColumns(missing) if missing else renamed
+
+
+def normalise_statement_rows(sheet: DataFrame, random_ids: bool = False) -> DataFrame:
     """Every sheet row with its raw-table values, its failing cells and its original cells.
 
     Columns: lineage, the eight raw-table columns, ``bad_columns`` (empty when
     the row loads) and ``rejected``, the three amount cells, the account cell
     and whether the balance cell held a number.
+
+    Ids are fixed by (source_file, sheet_row) so reloads are recognised;
+    ``random_ids`` gives fresh random UUIDs instead (every load is then new).
     """
     c = F.col
+    row_id = ids.random_uuid() if random_ids else ids.stable_uuid(c("source_file"), c("sheet_row"))
     return sheet.select(
         c("source_file"), c("sheet_row"),
-        ids.stable_uuid(c("source_file"), c("sheet_row")).alias("transaction_id"),
+        row_id.alias("transaction_id"),
         cells.text_or_default(c("account_no"), None).alias("account_number"),
         dates.statement_date_or_epoch(c("txn_date")).alias("transaction_date"),
         cells.text_or_default(c("transaction_details"), "nan").alias("transaction_details"),

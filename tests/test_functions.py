@@ -88,3 +88,17 @@ def test_stable_uuid(spark):
 @pytest.mark.parametrize("text,expected", [("N/A", True), ("#N/A", True), (" None ", True), ("none", False)])
 def test_na_markers(spark, text, expected):
     assert _one_col(spark, [text]).select(cells.is_na_marker(F.col("c")).alias("v")).first().v is expected
+
+
+def test_rename_headers_and_random_ids(spark):
+    from ledgerflow.operators import statements
+    sheet = spark.createDataFrame([("f", 2, " 1 ", "2024-01-01", "x", "5")],
+                                  "source_file string, sheet_row bigint, `Account No` string, DATE string, "
+                                  "`CHQ.NO.` string, `DEPOSIT AMT` string")
+    renamed = statements.rename_headers(sheet)
+    assert {"account_no", "txn_date", "chq_no", "deposit_amt", "balance_amt"} <= set(renamed.columns)
+    row = statements.loaded_rows(statements.normalise_statement_rows(renamed)).first()
+    assert (row.account_number, row.cheque_number, row.deposit_amount, row.balance_amount) == (" 1 ", "x", 5.0, 0.0)
+    a = statements.normalise_statement_rows(renamed, random_ids=True).first().transaction_id
+    b = statements.normalise_statement_rows(renamed, random_ids=True).first().transaction_id
+    assert len(a) == 36 and a != b
