@@ -163,7 +163,7 @@ def upsert(spark: SparkSession, writes: DataFrame, table: sink_tables.VersionedT
     version = table.merge(spark, writes.where(~null_key))
     counts = {"version": version, "rejects_written": rejected}
     log.info("upsert %s", counts)
-    return JobReport(spark.read.parquet(table.path(version)), counts)
+    return JobReport(table.read(spark), counts)
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, catalog: DataFrame, raw_path: str,

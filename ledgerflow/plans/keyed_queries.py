@@ -45,7 +45,8 @@ def insert_values(spark: SparkSession, table: VersionedTable, rows: list[tuple])
     schema = ", ".join([f"{k} string" for k in table.key] + [f"{v} double" for v in table.values])
     literal = spark.createDataFrame(rows, schema).withColumn(
         table.order, F.lit(start) + F.monotonically_increasing_id())
-    return spark.read.parquet(table.path(table.merge(spark, literal)))
+    table.merge(spark, literal)
+    return table.read(spark)
 
 
 def insert_literal_values(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,24 +70,36 @@ def append_absent(spark: SparkSession, rows: DataFrame, path: str, key: list[str
 
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_BUCKET = re.compile(r"^_b=(\d+)$")
 
 
 class VersionedTable:
-    """A keyed table kept as numbered immutable versions under one folder.
-
-    A merge reads the newest version below the one it writes and writes a new
-    folder, so readers of the old version are never disturbed and a repeated
-    merge (a replayed micro-batch, a rerun) rewrites the same version with the
-    same rows.
+    """A keyed table kept as immutable numbered versions of key-hash buckets.
+
+    Rows live under ``root/v=N/_b=K``: bucket K holds the keys whose hash
+    falls in it, and version N holds only the buckets that the merge writing
+    N touched. The table is, for every bucket, its newest complete version.
+    A merge reads the touched buckets' newest versions below the version it
+    writes, so readers of older versions are never disturbed, only the
+    touched buckets are rewritten, and repeating a merge (a replayed
+    micro-batch, a rerun) rewrites the same version from the same input.
     """
 
-    def __init__(self, root: str, key: list[str], order: str, values: list[str]):
+    def __init__(self, root: str, key: list[str], order: str, values: list[str], buckets: int = 16):
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = order
         self.values = list(values)
+        self.buckets = buckets
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
 
     def versions(self, spark: SparkSession) -> list[int]:
+        """Complete versions, oldest first."""
         out = []
         for name in list_child_dirs(spark, self.root):
             m = _VERSION.match(name)
@@ -95,26 +107,38 @@ class VersionedTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def bucket_paths(self, spark: SparkSession, below: int | None = None,
+                     only: set[int] | None = None) -> dict[int, str]:
+        """Bucket -> folder of its newest version (below ``below``), for ``only`` buckets if given."""
+        latest: dict[int, str] = {}
+        for v in self.versions(spark):
+            if below is not None and v >= below:
+                continue
+            for name in list_child_dirs(spark, self.path(v)):
+                m = _BUCKET.match(name)
+                if m and (only is None or int(m.group(1)) in only):
+                    latest[int(m.group(1))] = f"{self.path(v)}/{name}"
+        return latest
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """The newest version (below ``below`` if given), or None when there is none."""
-        vs = [v for v in self.versions(spark) if below is None or v < below]
-        return spark.read.parquet(self.path(vs[-1])) if vs else None
+        """The table (or its state below version ``below``), or None before the first merge."""
+        paths = list(self.bucket_paths(spark, below).values())
+        return spark.read.parquet(*paths) if paths else None
 
     def merge(self, spark: SparkSession, writes: DataFrame, version: int | None = None) -> int:
-        """Apply ``writes`` (latest ``order`` per key wins) as a new version; returns it."""
+        """Apply ``writes`` (latest ``order`` per key wins) as version ``version``; returns it."""
         if version is None:
             vs = self.versions(spark)
             version = (vs[-1] + 1) if vs else 1
-        current = self.read(spark, below=version)
         cols = self.key + self.values + [self.order]
-        merged = writes.select(*cols)
-        if current is not None:
-            merged = current.select(*cols).unionByName(merged)
-        latest_per_key(merged, self.key, self.order, self.values).write.mode("overwrite").parquet(
-            self.path(version))
+        fresh = writes.select(*cols)
+        touched = {r._b for r in fresh.select(self.bucket().alias("_b")).distinct().collect()}
+        current = self.bucket_paths(spark, below=version, only=touched)
+        if current:
+            fresh = spark.read.parquet(*current.values()).select(*cols).unionByName(fresh)
+        merged = latest_per_key(fresh, self.key, self.order, self.values).withColumn("_b", self.bucket())
+        (merged.repartition("_b").write.mode("overwrite").partitionBy("_b")
+         .parquet(self.path(version)))
         return version
 
 

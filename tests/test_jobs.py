@@ -123,3 +123,18 @@ def test_first_write_of_no_rows_creates_the_table(spark):
     rows = spark.createDataFrame([("a", 1.0), ("b", None)], "k string, v double")
     assert append_absent(spark, rows, path, ["k"]) == 2
     assert append_absent(spark, rows, path, ["k"]) == 0
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    from ledgerflow.session import list_child_dirs
+    from ledgerflow.sinks.tables import VersionedTable
+    table = VersionedTable(f"{_fresh()}/t", ["id"], "write_seq", ["amount"], buckets=8)
+    first = spark.createDataFrame([(f"id{i}", float(i), i) for i in range(50)], "id string, amount double, write_seq bigint")
+    table.merge(spark, first)
+    v2 = table.merge(spark, spark.createDataFrame([("id7", None, 100), ("id7", 1.5, 99)],
+                                                  "id string, amount double, write_seq bigint"))
+    assert len([d for d in list_child_dirs(spark, table.path(v2)) if d.startswith("_b=")]) == 1
+    rows = {r.id: (r.amount, r.write_seq) for r in table.read(spark).collect()}
+    assert len(rows) == 50 and rows["id7"] == (None, 100) and rows["id8"] == (8.0, 8)
+    # an older state stays readable
+    assert {r.id: r.amount for r in table.read(spark, below=v2).collect()}["id7"] == 7.0
