@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import epoch
 
-# Broadcast the per-bucket prefix table only below this many buckets.
-BUCKET_BROADCAST_LIMIT = 1_000_000
-
 
 def balance_continuity_breaks(normalised: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Loaded rows whose balance does not follow from the previous loaded row of the file.
@@ -54,7 +51,9 @@ def late_messages(spark: SparkSession, decoded: DataFrame, delay_seconds: int =
     puts the whole topic in one task: publish time is cut into buckets; a
     small table of per-bucket maxima gives each bucket the maximum of all
     earlier buckets; a window inside each bucket adds the earlier rows of the
-    same bucket.
+    same bucket. The rows are shuffled once, by bucket, for that window; the
+    per-bucket table (one row per bucket) joins on the same key, and adaptive
+    execution broadcasts it when its measured size is small.
     """
     rows = (decoded.where(F.col("transaction_date").isNotNull())
             .select("topic_partition", "msg_offset", "transaction_date",
@@ -65,8 +64,6 @@ def late_messages(spark: SparkSession, decoded: DataFrame, delay_seconds: int =
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
-    if before.count() <= BUCKET_BROADCAST_LIMIT:
-        before = F.broadcast(before)
     inside = (Window.partitionBy("_bucket").orderBy("_us")
               .rangeBetween(Window.unboundedPreceding, -1))
     j = rows.join(before, "_bucket").withColumn(

@@ -32,7 +32,8 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_transactions")
     topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_transaction_stream(
-        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
+        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
+        partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(f"{root}/transactions_event")
 
 
@@ -42,7 +43,8 @@ def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_events")
     topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_event_stream(
-        topic, f"{root}/processed_events", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
+        topic, f"{root}/processed_events", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
+        partitions=spark.sparkContext.defaultParallelism))
     return spark.read.parquet(f"{root}/processed_events")
 
 

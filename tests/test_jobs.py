@@ -138,3 +138,34 @@ def test_merge_rewrites_only_touched_buckets(spark):
     assert len(rows) == 50 and rows["id7"] == (None, 100) and rows["id8"] == (8.0, 8)
     # an older state stays readable
     assert {r.id: r.amount for r in table.read(spark, below=v2).collect()}["id7"] == 7.0
+
+
+def test_wide_strict_stream_writes_nine_wire_columns_and_fails_on_bad_input(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    root = _fresh()
+    t0 = dt.datetime(2024, 1, 1)
+    _write_topic(spark, f"{root}/topic", [(0, 0, t0, '{"Account No": " 1 ", "DATE": 5, ".": "-", "x": 1}')])
+
+    def run():
+        stream_jobs.run_to_end(stream_jobs.start_wide_stream(
+            read_topic_stream(spark, f"{root}/topic"), f"{root}/table", f"{root}/ck", stream_jobs.AVAILABLE_NOW))
+
+    run()
+    row = spark.read.parquet(f"{root}/table").first()
+    assert row["Account No"] == " 1 " and row["DATE"] == 5 and row["."] == "-" and row["BALANCE AMT"] is None
+    _write_topic(spark, f"{root}/topic", [(0, 1, t0, "{bad")])
+    with pytest.raises(PySparkException):
+        run()
+
+
+def test_target_ddl_text():
+    from pyspark.sql import types as T
+    from ledgerflow.schemas import TRANSACTIONS_SCHEMA
+    from ledgerflow.sinks.jdbc import create_table_sql
+    sql = create_table_sql("transactions", T.StructType(TRANSACTIONS_SCHEMA.fields + [
+        T.StructField("flag", T.BooleanType()), T.StructField("tags", T.ArrayType(T.StringType()))]))
+    assert sql == ("CREATE TABLE IF NOT EXISTS transactions (transaction_id TEXT, account_number TEXT, "
+                   "transaction_date TIMESTAMP, transaction_details TEXT, cheque_number TEXT, "
+                   "withdrawal_amount DOUBLE PRECISION, deposit_amount DOUBLE PRECISION, "
+                   "balance_amount DOUBLE PRECISION, flag BOOLEAN, tags TEXT, PRIMARY KEY (transaction_id))")
