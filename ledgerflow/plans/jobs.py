@@ -60,8 +60,9 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     stmt_ops.normalise_statement_rows(sheet).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     kept = stmt_ops.loaded_rows(staged)
-    conformed = kept.select(*LINEAGE_COLUMNS, *[F.col(f.name).cast(f.dataType).alias(f.name)
-                                                for f in schema.fields if f.name in kept.columns])
+    typed = kept.select(*LINEAGE_COLUMNS, *[F.col(f.name).cast(f.dataType).alias(f.name)
+                                            for f in schema.fields if f.name in kept.columns])
+    conformed = stmt_ops.conform_to_target(typed, cols)
     totals = staged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("rejected"), 1)).alias("bad")).first()
     n_read, n_kept = totals.n, totals.n - totals.bad
     written = sink_tables.append_absent(spark, conformed.select(*[c for c in cols if c in conformed.columns]),

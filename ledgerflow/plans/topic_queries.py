@@ -16,18 +16,19 @@ from ledgerflow.plans.batch_queries import batch_clean_rows
 from ledgerflow.session import new_run_dir, use_utc
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.topics import read_topic
 
 POSITION = ("topic_partition", "msg_offset")
 
 
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, sf_dir, "transaction_messages"))
+    return spread(read_topic(spark, sf_dir, glob="transaction_messages.parquet"))
 
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
-    return msg_ops.decode_events_strict(spread(read_table(spark, sf_dir, "event_messages")))
+    return msg_ops.decode_events_strict(spread(read_topic(spark, sf_dir, glob="event_messages.parquet")))
 
 
 def _record_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,10 +21,6 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         spark.createDataFrame([], schema).write.format(fmt).mode("ignore").save(path)
 
 
-def count_rows(df: DataFrame) -> int:
-    return df.count()
-
-
 def write_counted(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` and return how many rows were written, counted during the write."""

@@ -169,3 +169,13 @@ def test_target_ddl_text():
                    "transaction_date TIMESTAMP, transaction_details TEXT, cheque_number TEXT, "
                    "withdrawal_amount DOUBLE PRECISION, deposit_amount DOUBLE PRECISION, "
                    "balance_amount DOUBLE PRECISION, flag BOOLEAN, tags TEXT, PRIMARY KEY (transaction_id))")
+
+
+def test_ensure_table_creates_once(spark):
+    from ledgerflow.schemas import TRANSACTIONS_SCHEMA
+    from ledgerflow.sinks.tables import ensure_table
+    path = f"{_fresh()}/raw"
+    ensure_table(spark, path, TRANSACTIONS_SCHEMA)
+    ensure_table(spark, path, TRANSACTIONS_SCHEMA)
+    table = spark.read.parquet(path)
+    assert table.columns == TRANSACTIONS_SCHEMA.fieldNames() and table.count() == 0

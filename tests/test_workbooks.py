@@ -95,3 +95,17 @@ def test_workbook_stream_loads_each_file_once(spark, sf0001):
     run()
     assert spark.read.parquet(f"{root}/raw").count() == 2
     assert spark.read.parquet(f"{root}/rej").count() == 1
+
+
+def test_publish_workbook_rows(spark):
+    import json
+    from ledgerflow.plans import jobs
+    folder, out = _folder(), _folder()
+    write_xlsx(os.path.join(folder, "a.xlsx"), [HEADER[:9], ["1", ("date", 45292.5), "x", None, "2024-01-02",
+                                                             "1,5", None, " 2 ", "."]])
+    report = jobs.publish_workbook_rows(spark, folder, f"{out}/topic")
+    value = json.loads(report.rows.first().value)
+    assert value == {"Account No": "1", "DATE": 1704110400000, "TRANSACTION DETAILS": "x", "CHQ.NO.": None,
+                     "VALUE DATE": 1704153600000, "WITHDRAWAL AMT": None, "DEPOSIT AMT": None, "BALANCE AMT": 2.0,
+                     ".": "."}
+    assert report.counts == {"messages_published": 1}
