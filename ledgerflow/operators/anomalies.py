@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import shared_root
+
 # Scale of the median absolute deviation to a normal standard deviation.
 MAD_SCALE = 1.4826
 
@@ -19,8 +21,12 @@ def anomaly_scores(decoded: DataFrame, threshold: float = 3.5, accuracy: int = 1
     the account has at least 3 rows, else null. Rows without an account are
     not scored.
     """
+    shared_root(decoded.sparkSession)
+    # Three steps read these narrow rows; a checkpoint decodes each message once.
     rows = (decoded.where(F.col("account_no").isNotNull())
-            .withColumn("net_amount", F.col("deposit_amt") - F.col("withdrawal_amt")))
+            .select("topic_partition", "msg_offset", "account_no", "transaction_date",
+                    (F.col("deposit_amt") - F.col("withdrawal_amt")).alias("net_amount"))
+            .checkpoint())
     med = (rows.groupBy("account_no")
            .agg(F.count(F.lit(1)).alias("account_rows"),
                 F.percentile_approx("net_amount", 0.5, accuracy).alias("account_median")))

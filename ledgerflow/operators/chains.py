@@ -38,9 +38,12 @@ def link_predecessors(rows: DataFrame) -> DataFrame:
                       "withdrawal_amount", "deposit_amount", "balance_amount"))
     content = ["account", "transaction_date", "withdrawal_amount", "deposit_amount", "balance_amount"]
     first = F.min(F.struct("source_file", "sheet_row")).alias("_pos")
+    shared_root(rows.sparkSession)
+    # Read three times below; the checkpoint normalises each sheet row once.
     distinct = (usable.groupBy(*content).agg(first)
                 .select(*content, F.col("_pos.source_file").alias("source_file"),
-                        F.col("_pos.sheet_row").alias("sheet_row")))
+                        F.col("_pos.sheet_row").alias("sheet_row"))
+                .checkpoint())
     order = F.struct("transaction_date", "source_file", "sheet_row")
     as_pred = distinct.select(
         "account", _cents(F.col("balance_amount")).alias("_key"), order.alias("_ord"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import epoch
+from ledgerflow.session import shared_root
 
 
 def balance_continuity_breaks(normalised: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -59,6 +60,10 @@ def late_messages(spark: SparkSession, decoded: DataFrame, delay_seconds: int =
             .select("topic_partition", "msg_offset", "transaction_date",
                     F.unix_micros("publish_ts").alias("_us"))
             .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000))))
+    # Both levels read these narrow rows; checkpointing them (in the shared checkpoint
+    # folder) parses each message once instead of once per level.
+    shared_root(spark)
+    rows = rows.checkpoint()
     per_bucket = rows.groupBy("_bucket").agg(F.max("transaction_date").alias("_bmax"))
     before = per_bucket.select(
         "_bucket",
