@@ -1,10 +1,10 @@
-"""Every query with reference SQL gives the same rows as that SQL on DuckDB."""
+"""Every query with DuckDB SQL stating its result gives the same rows as that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import batch_queries, keyed_queries, reference_sql, stream_queries, topic_queries
+from ledgerflow.plans import batch_queries, keyed_queries, duckdb_sql, stream_queries, topic_queries
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -49,12 +49,12 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(QUERIES[name](spark, sf001), reference_sql.BY_QUERY[name], sf001)
+def test_query_matches_duckdb_sql(spark, sf001, name):
+    assert_same_rows(QUERIES[name](spark, sf001), duckdb_sql.BY_QUERY[name], sf001)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_odd_tables_match_reference_sql(spark, name):
+def test_odd_tables_match_duckdb_sql(spark, name):
     from tests.conftest import data_dir
     odd = data_dir("odd")
-    assert_same_rows(QUERIES[name](spark, odd), reference_sql.BY_QUERY[name], odd)
+    assert_same_rows(QUERIES[name](spark, odd), duckdb_sql.BY_QUERY[name], odd)
