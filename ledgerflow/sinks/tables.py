@@ -147,3 +147,19 @@ def latest_per_key(writes: DataFrame, key: list[str], order: str, values: list[s
     latest = F.max_by(F.struct(*[F.col(c) for c in values + [order]]), F.col(order)).alias("_w")
     return (writes.groupBy(*key).agg(latest)
             .select(*key, *[F.col(f"_w.{c}").alias(c) for c in values + [order]]))
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                   namespace: str = "bank", fmt: str = "parquet") -> str:
+    """Create the namespace and a catalog table over ``path`` if absent; returns its name.
+
+    The table then answers SQL (``SELECT ... FROM bank.transactions``,
+    ``INSERT INTO bank.transactions VALUES ...``) while its files stay where
+    the jobs write them.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    full = f"`{namespace}`.`{name}`"
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        ensure_table(spark, path, schema, fmt)
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source=fmt, schema=schema)
+    return full

@@ -49,3 +49,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def register_views(spark: SparkSession, base_dir: str, names: list[str]) -> None:
+    """Expose stored tables as temporary views so they can be queried with SQL by name."""
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)

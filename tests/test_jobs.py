@@ -179,3 +179,16 @@ def test_ensure_table_creates_once(spark):
     ensure_table(spark, path, TRANSACTIONS_SCHEMA)
     table = spark.read.parquet(path)
     assert table.columns == TRANSACTIONS_SCHEMA.fieldNames() and table.count() == 0
+
+
+def test_catalog_table_answers_sql(spark, sf0001):
+    from ledgerflow.schemas import TRANSACTIONS_SCHEMA
+    from ledgerflow.sinks.tables import register_table
+    from ledgerflow.sources.tables import register_views
+    path = f"{_fresh()}/raw"
+    name = register_table(spark, "raw_sql_test", path, TRANSACTIONS_SCHEMA, namespace="bank_test")
+    assert register_table(spark, "raw_sql_test", path, TRANSACTIONS_SCHEMA, namespace="bank_test") == name
+    spark.sql(f"INSERT INTO {name} VALUES ('id1', '1', TIMESTAMP'2024-01-01 00:00:00', 'x', 'N/A', 1.0, 0.0, 2.0)")
+    assert spark.read.parquet(path).count() == 1
+    register_views(spark, sf0001, ["amount_upserts"])
+    assert spark.sql("SELECT count(*) AS n FROM amount_upserts").first().n > 0
