@@ -58,3 +58,17 @@ def test_odd_tables_match_duckdb_sql(spark, name):
     from tests.conftest import data_dir
     odd = data_dir("odd")
     assert_same_rows(QUERIES[name](spark, odd), duckdb_sql.BY_QUERY[name], odd)
+
+
+def test_checks_with_small_blocks_match_sql(spark, sf001):
+    from ledgerflow.operators import checks, statements
+    from ledgerflow.plans.topic_queries import stream_rows
+    from ledgerflow.sources.tables import read_table
+    norm = statements.normalise_statement_rows(read_table(spark, sf001, "statement_sheet"))
+    assert_same_rows(checks.balance_continuity_breaks(norm, block_rows=7),
+                     duckdb_sql.BALANCE_CONTINUITY_BREAKS, sf001)
+    assert_same_rows(checks.statement_rows_out_of_order(norm, block_rows=5),
+                     duckdb_sql.STATEMENT_ROWS_OUT_OF_ORDER, sf001)
+    decoded = stream_rows(spark, sf001, ("topic_partition", "msg_offset", "publish_ts"))
+    assert_same_rows(checks.late_messages(spark, decoded, bucket_rows=300),
+                     duckdb_sql.LATE_TRANSACTION_MESSAGES, sf001)
