@@ -21,14 +21,17 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         spark.createDataFrame([], schema).write.format(fmt).mode("ignore").save(path)
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
-                  partition_by: list[str] | None = None) -> int:
+def write_counted(df: DataFrame, path: str | None, mode: str = "append", fmt: str = "parquet",
+                  partition_by: list[str] | None = None, **options: str) -> int:
     """Write ``df`` and return how many rows were written, counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode(mode)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if path is None:
+        writer.save()
+    else:
+        writer.save(path)
     return int(obs.get.get("rows", 0) or 0)
 
 

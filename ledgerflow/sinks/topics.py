@@ -15,9 +15,7 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", mode: str =
     ``fmt='text'`` writes JSON lines; other formats keep the given columns.
     """
     if fmt == "kafka":
-        out = messages.select("value")
-        out.write.format("kafka").options(**options).save()
-        return out.count()
+        return write_counted(messages.select("value"), None, "append", "kafka", **options)
     if fmt == "text":
         return write_counted(messages.select("value"), target, mode, "text")
     return write_counted(messages, target, mode, fmt)
