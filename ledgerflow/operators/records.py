@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import dates, json
 from ledgerflow.schemas import RECORD_TO_WIRE
 
+# Strict JSON: no single quotes and no NaN/Infinity tokens.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 NOT_JSON = "not_json"
 NOT_ARRAY = "not_array"
 NOT_OBJECT = "not_object"
@@ -28,11 +31,15 @@ def explode_record_files(files: DataFrame) -> DataFrame:
 
     A file that is not a JSON array gives one row with a null index and reason
     'not_json' or 'not_array'; '[]' gives no row; every element of an array gives
-    one row, with reason 'not_object' unless it is a JSON object.
+    one row, with reason 'not_object' unless it is a JSON object. Each element
+    is parsed into its own value, so a file's size is bounded only by what one
+    task can hold as text.
     """
-    parsed = files.select("file_path", json.parse(F.col("content")).alias("_v"))
-    arr = json.as_array(F.col("_v"))
-    file_reason = F.when(F.col("_v").isNull(), F.lit(NOT_JSON)).otherwise(F.lit(NOT_ARRAY))
+    parsed = files.select("file_path", "content", F.from_json(
+        F.col("content"), "array<variant>", STRICT_JSON).alias("_arr"))
+    arr = F.col("_arr")
+    valid = F.get_json_object(F.col("content"), "$").isNotNull()
+    file_reason = F.when(valid, F.lit(NOT_ARRAY)).otherwise(F.lit(NOT_JSON))
     items = F.when(arr.isNull(), F.array(F.struct(
         F.lit(None).cast("int").alias("i"), F.lit(None).cast("variant").alias("e"),
         file_reason.alias("reason"))))
