@@ -34,6 +34,9 @@ _R_ID = "{%s}id" % _NS["r"]
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+_ROW_TAG = "{%s}row" % _NS["m"]
+# Rows per Arrow batch handed back to Spark.
+BATCH_ROWS = 10_000
 
 # The fixed columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType([
@@ -88,8 +91,31 @@ def _number_text(raw: str) -> str:
     return str(int(x)) if x.is_integer() and abs(x) < 1e15 else raw
 
 
+def _cell_text(c, shared: list[str], dated: set[int], date1904: bool) -> str | None:
+    kind = c.get("t", "n")
+    v = c.find("m:v", _NS)
+    if kind == "inlineStr":
+        node = c.find("m:is", _NS)
+        return _text(node) if node is not None else None
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text.strip() == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return v.text
+    if int(c.get("s", "0")) in dated:
+        return _serial_to_text(float(v.text), date1904)
+    return _number_text(v.text)
+
+
 def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """(row number, {column index: cell text}) for every non-empty row of the first sheet."""
+    """(row number, {column index: cell text}) for every non-empty row of the first sheet.
+
+    The sheet is read as a stream of row elements, each dropped once decoded,
+    so a sheet of a million rows never sits in memory as one tree.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
         pr = book.find("m:workbookPr", _NS)
@@ -105,35 +131,23 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iterfind("m:si", _NS)]
         dated = _date_styles(zf)
-        sheet = ElementTree.fromstring(zf.read(sheet_path))
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str] = {}
-        next_col = 0
-        for c in row.iterfind("m:c", _NS):
-            ref = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                text = _text(node) if node is not None else None
-            elif v is None or v.text is None:
-                text = None
-            elif kind == "s":
-                text = shared[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text.strip() == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = v.text
-            elif int(c.get("s", "0")) in dated:
-                text = _serial_to_text(float(v.text), date1904)
-            else:
-                text = _number_text(v.text)
-            if text is not None:
-                cells[col] = text
-        if cells:
-            yield int(row.get("r")), cells
+        with zf.open(sheet_path) as sheet:
+            for _, row in ElementTree.iterparse(sheet, events=("end",)):
+                if row.tag != _ROW_TAG:
+                    continue
+                cells: dict[int, str] = {}
+                next_col = 0
+                for c in row.iterfind("m:c", _NS):
+                    ref = _CELL_REF.match(c.get("r", ""))
+                    col = _column_index(ref.group(1)) if ref else next_col
+                    next_col = col + 1
+                    text = _cell_text(c, shared, dated, date1904)
+                    if text is not None:
+                        cells[col] = text
+                number = int(row.get("r"))
+                row.clear()
+                if cells:
+                    yield number, cells
 
 
 def workbook_rows(path: str, content: bytes, headers: dict[str, str]) -> Iterator[dict]:
@@ -150,7 +164,7 @@ def workbook_rows(path: str, content: bytes, headers: dict[str, str]) -> Iterato
         yield out
 
 
-def _decoder(headers: dict[str, str], schema_names: list[str]):
+def _decoder(headers: dict[str, str], schema_names: list[str], batch_rows: int):
     arrow_schema = pa.schema([("source_file", pa.string()), ("sheet_row", pa.int64())]
                              + [(n, pa.string()) for n in schema_names[2:]])
 
@@ -159,26 +173,31 @@ def _decoder(headers: dict[str, str], schema_names: list[str]):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                rows = list(workbook_rows(path, content, headers))
-                if rows:
-                    yield pa.RecordBatch.from_pylist(
-                        [{n: r.get(n) for n in schema_names} for r in rows], schema=arrow_schema)
+                chunk = []
+                for r in workbook_rows(path, content, headers):
+                    chunk.append({n: r.get(n) for n in schema_names})
+                    if len(chunk) == batch_rows:
+                        yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
+                        chunk = []
+                if chunk:
+                    yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
     return decode
 
 
-def _decode_files(files: DataFrame, headers: dict[str, str]) -> DataFrame:
+def _decode_files(files: DataFrame, headers: dict[str, str], batch_rows: int = BATCH_ROWS) -> DataFrame:
     names = STATEMENT_SHEET_SCHEMA.fieldNames()
-    return files.select("path", "content").mapInArrow(_decoder(headers, names), STATEMENT_SHEET_SCHEMA)
+    return files.select("path", "content").mapInArrow(_decoder(headers, names, batch_rows),
+                                                      STATEMENT_SHEET_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
-                   headers: dict[str, str] = SHEET_HEADERS) -> DataFrame:
+                   headers: dict[str, str] = SHEET_HEADERS, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Every workbook under ``folder`` as statement rows; a folder without one is an error."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder))
     if files.select("path").limit(1).count() == 0:
         raise FileNotFoundError(f"no workbook matching {glob!r} under {folder}")
-    return _decode_files(files, headers)
+    return _decode_files(files, headers, batch_rows)
 
 
 def read_workbooks_stream(spark: SparkSession, folder: str, glob: str = "*.xlsx",

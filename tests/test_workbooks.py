@@ -109,3 +109,14 @@ def test_publish_workbook_rows(spark):
                      "VALUE DATE": 1704153600000, "WITHDRAWAL AMT": None, "DEPOSIT AMT": None, "BALANCE AMT": 2.0,
                      ".": "."}
     assert report.counts == {"messages_published": 1}
+
+
+def test_large_sheet_comes_back_in_bounded_batches(spark):
+    folder = _folder()
+    rows = [HEADER[:3]] + [[str(i), "2024-01-01", f"row {i}"] for i in range(1000)]
+    write_xlsx(os.path.join(folder, "big.xlsx"), rows)
+    df = read_workbooks(spark, folder, batch_rows=64)
+    got = df.select("sheet_row", "account_no").collect()
+    assert len(got) == 1000
+    assert sorted(r.sheet_row for r in got) == list(range(2, 1002))
+    assert {r.account_no for r in got} == {str(i) for i in range(1000)}
