@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from ledgerflow.operators.clean import SIGNED, UNSIGNED
 from ledgerflow.plans import jobs
+from ledgerflow.session import apply_session_rules
 from ledgerflow.sources.record_files import read_record_files
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_topic_stream
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> dict:
         p.add_argument("--once", action="store_true", help="process what is there now, then stop")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
+    apply_session_rules(spark)
     out = args.out.rstrip("/")
     trigger = stream_jobs.AVAILABLE_NOW if args.once else stream_jobs.CONTINUOUS
     if args.job == "batch":

@@ -16,19 +16,19 @@ from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import clean as clean_ops
 from ledgerflow.operators import statements as stmt_ops
 from ledgerflow.plans import jobs
-from ledgerflow.session import new_run_dir, use_utc
+from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sinks import jdbc
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sources.tables import read_table, spread
 
 
 def _sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return spread(read_table(spark, sf_dir, "statement_sheet"))
 
 
 def _raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return spread(read_table(spark, sf_dir, "raw_transactions"))
 
 

@@ -18,7 +18,7 @@ from ledgerflow.operators import clean as clean_ops
 from ledgerflow.operators import records as record_ops
 from ledgerflow.operators import statements as stmt_ops
 from ledgerflow.schemas import LINEAGE_COLUMNS
-from ledgerflow.session import use_utc
+from ledgerflow.session import apply_session_rules
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sinks import topics as sink_topics
 from ledgerflow.sources.tables import target_schema
@@ -54,7 +54,7 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     is already in the table are skipped, so a rerun adds nothing. The result
     holds the loaded rows with their lineage (source_file, sheet_row).
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     schema = target_schema(catalog, target_table)
     cols = schema.fieldNames()
     stmt_ops.normalise_statement_rows(sheet).write.mode("overwrite").parquet(staging_path)
@@ -84,7 +84,7 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 def clean_transactions(spark: SparkSession, raw: DataFrame, clean_path: str,
                        mode: str = clean_ops.SIGNED, show_preview: bool = True) -> JobReport:
     """Clean raw transactions into the clean table; only ids it lacks are appended."""
-    use_utc(spark)
+    apply_session_rules(spark)
     cleaned = clean_ops.clean_transactions(raw, mode)
     written = sink_tables.append_absent(spark, cleaned, clean_path, ["transaction_id"],
                                         schema=cleaned.schema)
@@ -104,7 +104,7 @@ def statement_batch_run(spark: SparkSession, sheet: DataFrame, catalog: DataFram
     takes this input's loaded rows (read back from the staging table) rather
     than the whole raw history, and appends only ids the clean table lacks.
     """
-    use_utc(spark)
+    apply_session_rules(spark)
     load = ingest_statements(spark, sheet, catalog, f"{root}/raw", f"{root}/rejects",
                              f"{root}/staging/statements")
     cleaned = clean_ops.clean_transactions(load.rows)
@@ -124,6 +124,7 @@ def publish_records(spark: SparkSession, files: DataFrame, topic_path: str, quar
     ``mode='overwrite'`` with a per-batch topic folder makes a repeated batch
     replace its own messages instead of adding copies.
     """
+    apply_session_rules(spark)
     record_ops.explode_record_files(files).select(
         "file_path", "element_index", "reason",
         F.when(F.col("reason").isNull(), record_ops.record_to_wire(F.col("element"))).alias("value"),
@@ -145,7 +146,7 @@ def publish_records(spark: SparkSession, files: DataFrame, topic_path: str, quar
 def publish_statement_rows(spark: SparkSession, sheet: DataFrame, topic_path: str,
                            fmt: str = "parquet", **options: str) -> JobReport:
     """Publish every sheet row under its original headers; returns the messages."""
-    use_utc(spark)
+    apply_session_rules(spark)
     messages = stmt_ops.statement_rows_to_wire(sheet)
     published = sink_topics.publish(messages, topic_path, fmt, **options)
     log.info("publish_statement_rows %s", {"messages_published": published})
@@ -157,6 +158,7 @@ def publish_statement_rows(spark: SparkSession, sheet: DataFrame, topic_path: st
 def upsert(spark: SparkSession, writes: DataFrame, table: sink_tables.VersionedTable,
            quarantine_path: str) -> JobReport:
     """Merge a batch of keyed writes into a new version; writes with a null key part go to quarantine."""
+    apply_session_rules(spark)
     null_key = F.lit(False)
     for k in table.key:
         null_key = null_key | F.col(k).isNull()

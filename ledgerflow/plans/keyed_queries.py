@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import summaries
 from ledgerflow.plans import jobs
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
-from ledgerflow.session import new_run_dir, use_utc
+from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sinks.tables import VersionedTable
 from ledgerflow.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def amount_table(root: str) -> VersionedTable:
 
 def upsert_ledger_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ledger write log to a new keyed ledger; returns its newest version."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "upsert_ledger_by_key")
     return jobs.upsert(spark, read_table(spark, sf_dir, "ledger_upserts"),
                        ledger_table(f"{root}/keyed_transactions"), f"{root}/rejects").rows
@@ -31,7 +31,7 @@ def upsert_ledger_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_amounts_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the amount write log to a new keyed amount table; returns its newest version."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "upsert_amounts_by_id")
     return jobs.upsert(spark, read_table(spark, sf_dir, "amount_upserts"),
                        amount_table(f"{root}/keyed_amounts"), f"{root}/rejects").rows
@@ -51,7 +51,7 @@ def insert_values(spark: SparkSession, table: VersionedTable, rows: list[tuple])
 
 def insert_literal_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keyed amount table after the write log, with ('id1', 123.45) inserted last."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "insert_literal_values")
     table = amount_table(f"{root}/keyed_amounts")
     jobs.upsert(spark, read_table(spark, sf_dir, "amount_upserts"), table, f"{root}/rejects")
@@ -59,5 +59,5 @@ def insert_literal_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_key_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return summaries.ledger_key_history(read_table(spark, sf_dir, "ledger_upserts"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import summaries
 from ledgerflow.plans.keyed_queries import amount_table, ledger_table
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
-from ledgerflow.session import new_run_dir, use_utc
+from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import jobs as stream_jobs
@@ -28,7 +28,7 @@ def _table_stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the transaction stream over the retained topic into a new transactions_event table."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "stream_transactions")
     topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_transaction_stream(
@@ -39,7 +39,7 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the test-event stream over the retained topic into a new processed_events table."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "stream_events")
     topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_event_stream(
@@ -55,7 +55,7 @@ def stream_event_counts_per_minute(spark: SparkSession, sf_dir: str) -> DataFram
 
 def stream_upsert_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the ledger write feed, micro-batch by micro-batch, into a new keyed ledger."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "stream_upsert_ledger")
     table = ledger_table(f"{root}/keyed_transactions")
     stream_jobs.run_to_end(stream_jobs.start_upsert_stream(
@@ -66,7 +66,7 @@ def stream_upsert_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_upsert_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the amount write feed, micro-batch by micro-batch, into a new keyed amount table."""
-    use_utc(spark)
+    apply_session_rules(spark)
     root = new_run_dir(spark, "stream_upsert_amounts")
     table = amount_table(f"{root}/keyed_amounts")
     stream_jobs.run_to_end(stream_jobs.start_upsert_stream(

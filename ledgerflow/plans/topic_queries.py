@@ -13,7 +13,7 @@ from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import records as record_ops
 from ledgerflow.plans import jobs
 from ledgerflow.plans.batch_queries import batch_clean_rows
-from ledgerflow.session import new_run_dir, use_utc
+from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sources.tables import read_table, spread
 from ledgerflow.sources.topics import read_topic
@@ -22,17 +22,17 @@ POSITION = ("topic_partition", "msg_offset")
 
 
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return spread(read_topic(spark, sf_dir, glob="transaction_messages.parquet"))
 
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return msg_ops.decode_events_strict(spread(read_topic(spark, sf_dir, glob="event_messages.parquet")))
 
 
 def _record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_utc(spark)
+    apply_session_rules(spark)
     return spread(read_table(spark, sf_dir, "record_files"))
 
 

@@ -15,9 +15,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: every time rule in this library is UTC."""
+def apply_session_rules(spark: SparkSession) -> None:
+    """Session settings every job relies on.
+
+    Every time rule in this library is UTC. A JSON object that repeats a key
+    is still an object: its last value counts, as with a streaming JSON
+    reader, instead of the whole message being treated as malformed.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -98,3 +98,10 @@ def test_json_lines_keep_nulls(spark):
     from ledgerflow.functions.json import to_json_object
     df = spark.createDataFrame([("x", None)], "a string, b double")
     assert json.loads(df.select(to_json_object(F.struct("a", "b")).alias("j")).first().j) == {"a": "x", "b": None}
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    from ledgerflow.session import apply_session_rules
+    apply_session_rules(spark)
+    rows = messages.decode_transactions(_topic(spark, ['{"DEPOSIT AMT": 1, "DEPOSIT AMT": 2}'])).collect()
+    assert len(rows) == 1 and rows[0].deposit_amt == 2.0
