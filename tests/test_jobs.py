@@ -192,3 +192,57 @@ def test_catalog_table_answers_sql(spark, sf0001):
     assert spark.read.parquet(path).count() == 1
     register_views(spark, sf0001, ["amount_upserts"])
     assert spark.sql("SELECT count(*) AS n FROM amount_upserts").first().n > 0
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit so the restarted query replays that micro-batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_ingest_stream_replay_adds_nothing(spark, sf0001):
+    root = _fresh()
+    sheet = read_table(spark, sf0001, "statement_sheet")
+    catalog = read_table(spark, sf0001, "target_catalog")
+    sheet.repartition("source_file").write.partitionBy("source_file").parquet(f"{root}/inbox")
+
+    def run():
+        cells = spark.readStream.schema(sheet.schema).option("maxFilesPerTrigger", "3").parquet(f"{root}/inbox")
+        stream_jobs.run_to_end(stream_jobs.start_statement_ingest_stream(
+            spark, cells, catalog, f"{root}/raw", f"{root}/rej", f"{root}/staging", f"{root}/ck",
+            stream_jobs.AVAILABLE_NOW))
+
+    run()
+    raw_n, rej_n = spark.read.parquet(f"{root}/raw").count(), spark.read.parquet(f"{root}/rej").count()
+    _forget_last_commit(f"{root}/ck")
+    run()
+    assert spark.read.parquet(f"{root}/raw").count() == raw_n
+    assert spark.read.parquet(f"{root}/rej").count() == rej_n
+    assert raw_n + rej_n == sheet.count()
+
+
+def test_upsert_stream_replay_and_restart_keep_the_table(spark, sf0001):
+    root = _fresh()
+    writes = read_table(spark, sf0001, "amount_upserts")
+    for lo, hi in [(0, 100), (100, 250), (250, 10**9)]:
+        writes.where((F.col("write_seq") >= lo) & (F.col("write_seq") < hi)).coalesce(1).write.mode(
+            "append").parquet(f"{root}/feed")
+    table = keyed_queries.amount_table(f"{root}/t")
+
+    def run():
+        feed = spark.readStream.schema(writes.schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/feed")
+        stream_jobs.run_to_end(stream_jobs.start_upsert_stream(
+            spark, feed, table, f"{root}/rej", f"{root}/ck", stream_jobs.AVAILABLE_NOW))
+
+    run()
+    first = table.read(spark)
+    _forget_last_commit(f"{root}/ck")
+    run()
+    again = table.read(spark)
+    batch = keyed_queries.amount_table(f"{_fresh()}/t")
+    batch.merge(spark, writes.where(F.col("id").isNotNull()))
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    assert again.exceptAll(batch.read(spark)).count() == 0 and again.count() == batch.read(spark).count()
