@@ -110,36 +110,44 @@ def export_clean_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def account_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per digits-only account and UTC month of the daily batch's clean rows: rows, withdrawal and deposit totals, balance range."""
     return summaries.account_monthly_summary(batch_clean_rows(spark, sf_dir))
 
 
 def top_accounts_by_withdrawals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten accounts (digits only, non-empty) with the largest total withdrawals in the daily batch's clean rows."""
     return summaries.top_accounts_by_withdrawals(batch_clean_rows(spark, sf_dir))
 
 
 def approx_withdrawal_quantiles_per_account(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each account's positive withdrawals in the daily batch."""
     return summaries.withdrawal_quantiles(batch_clean_rows(spark, sf_dir))
 
 
 def balance_continuity_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loaded sheet rows whose running balance does not follow from the previous row of the workbook."""
     return checks.balance_continuity_breaks(stmt_ops.normalise_statement_rows(_sheet(spark, sf_dir)))
 
 
 def statement_rows_out_of_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loaded sheet rows listed after a later-dated row of the same account cell in the same workbook."""
     return checks.statement_rows_out_of_order(stmt_ops.normalise_statement_rows(_sheet(spark, sf_dir)))
 
 
 def copied_statement_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of workbooks that repeat each other cell for cell (re-exported copies)."""
     return duplicates.copied_files(_sheet(spark, sf_dir))
 
 
 def account_format_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every account text in the sheets and the raw table, with its digits, counts per table and variant count."""
     sheet = _sheet(spark, sf_dir).select(F.col("account_no").alias("account_text"))
     raw = _raw(spark, sf_dir).select(F.col("account_number").alias("account_text"))
     return summaries.account_format_variants(sheet, raw)
 
 
 def duplicate_raw_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of raw rows inserted more than once under different ids by reruns."""
     return duplicates.duplicate_groups(_raw(spark, sf_dir))
 
 
@@ -152,6 +160,7 @@ def dedupe_raw_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cheque_number_reuse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cheque numbers held by two or more distinct transactions of one account, after removing rerun copies."""
     return duplicates.cheque_number_reuse(duplicates.dedupe(_raw(spark, sf_dir)))
 
 

@@ -14,10 +14,12 @@ from ledgerflow.sources.tables import read_table
 
 
 def ledger_table(root: str) -> VersionedTable:
+    """The keyed ledger: latest write per (transaction_date, account_number)."""
     return VersionedTable(root, LEDGER_KEY, "write_seq", LEDGER_VALUES)
 
 
 def amount_table(root: str) -> VersionedTable:
+    """The keyed amount table: latest write per id."""
     return VersionedTable(root, AMOUNT_KEY, "write_seq", AMOUNT_VALUES)
 
 
@@ -59,5 +61,6 @@ def insert_literal_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_key_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per ledger key: write count, first and last write sequence and time, distinct balances."""
     apply_session_rules(spark)
     return summaries.ledger_key_history(read_table(spark, sf_dir, "ledger_upserts"))

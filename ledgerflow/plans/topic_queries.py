@@ -62,38 +62,47 @@ def dead_letter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def message_decode_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per topic partition: messages, decoded, skipped, and the offset range."""
     return summaries.message_decode_summary(msg_ops.classify_messages(_messages(spark, sf_dir)))
 
 
 def redelivered_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Message texts delivered more than once, with the first delivery's position and the copy count."""
     return duplicates.redelivered_messages(_messages(spark, sf_dir))
 
 
 def late_transaction_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages whose event time trails the latest earlier-published event time by more than 15 seconds."""
     return checks.late_messages(spark, stream_rows(spark, sf_dir, POSITION + ("publish_ts",)))
 
 
 def latest_balance_per_account(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account text's balance on its latest-dated streamed row, with that message's position."""
     return summaries.latest_balance_per_account(stream_rows(spark, sf_dir, POSITION + ("publish_ts",)))
 
 
 def account_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per account text and UTC day of the streamed rows: rows, withdrawals, deposits and net flow."""
     return summaries.account_daily_totals(stream_rows(spark, sf_dir))
 
 
 def approx_distinct_accounts_per_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct account texts per month of the streamed rows, with exact row counts."""
     return summaries.approx_distinct_accounts_per_month(stream_rows(spark, sf_dir))
 
 
 def batch_stream_account_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per digits-only account: rows and net flow in the daily batch and in the stream, and their difference."""
     return summaries.batch_stream_reconciliation(batch_clean_rows(spark, sf_dir), stream_rows(spark, sf_dir))
 
 
 def transaction_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Robust z-score of each streamed transaction's net amount within its account, with an anomaly flag."""
     return anomalies.anomaly_scores(stream_rows(spark, sf_dir, POSITION))
 
 
 def event_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per test value of the event stream: rows, distinct timestamps, first and last event time."""
     return summaries.event_delivery_check(_events(spark, sf_dir))
 
 
@@ -105,6 +114,7 @@ def publish_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def record_file_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Record files and array elements that cannot be published, with the reason."""
     return record_ops.record_rejects(record_ops.explode_record_files(_record_files(spark, sf_dir)))
 
 
