@@ -110,7 +110,10 @@ def export_clean_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def account_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per digits-only account and UTC month of the daily batch's clean rows: rows, withdrawal and deposit totals, balance range."""
+    """Per digits-only account and UTC month of the daily batch's clean rows.
+
+    Rows, withdrawal and deposit totals, and the balance range.
+    """
     return summaries.account_monthly_summary(batch_clean_rows(spark, sf_dir))
 
 
