@@ -182,3 +182,9 @@ def statement_rows_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def balance_chain_reconstruction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each account's order recovered from balances: predecessor, chain head and position per row."""
     return chains.balance_chains(spark, stmt_ops.normalise_statement_rows(_sheet(spark, sf_dir)))
+
+
+def rejected_cell_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shapes of the amount cells the load rejects, per column, with counts and an example."""
+    return summaries.rejected_cell_shapes(
+        stmt_ops.rejected_rows(stmt_ops.normalise_statement_rows(_sheet(spark, sf_dir))))

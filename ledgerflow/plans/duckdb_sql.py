@@ -397,6 +397,15 @@ SELECT transaction_date, account_number, count(*) AS n_writes, min(write_seq) AS
   count(DISTINCT balance_amount) AS n_distinct_balances
 FROM ledger_upserts WHERE transaction_date IS NOT NULL AND account_number IS NOT NULL GROUP BY 1, 2"""
 
+REJECTED_CELL_SHAPES = f"""WITH {NORMALISED_STATEMENTS},
+bad AS (
+  SELECT 'withdrawal_amt' AS column_name, withdrawal_amt AS cell FROM normalised WHERE bad_w
+  UNION ALL SELECT 'deposit_amt', deposit_amt FROM normalised WHERE bad_d
+  UNION ALL SELECT 'balance_amt', balance_amt FROM normalised WHERE bad_b)
+SELECT column_name, regexp_replace(regexp_replace(trim(cell), '[0-9]', '9', 'g'), '[A-Za-z]', 'a', 'g') AS cell_shape,
+  count(*) AS n_cells, min(cell) AS example_cell
+FROM bad GROUP BY 1, 2"""
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "ingest_statements": INGEST_STATEMENTS,
@@ -439,4 +448,5 @@ BY_QUERY = {
     "stream_upsert_amounts": UPSERT_AMOUNTS_BY_ID,
     "insert_literal_values": INSERT_LITERAL_VALUES,
     "ledger_key_history": LEDGER_KEY_HISTORY,
+    "rejected_cell_shapes": REJECTED_CELL_SHAPES,
 }

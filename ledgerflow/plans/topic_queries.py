@@ -123,3 +123,8 @@ def record_files_to_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     messages = record_ops.record_messages(record_ops.explode_record_files(_record_files(spark, sf_dir)))
     return msg_ops.decode_transactions(messages)
 
+
+
+def event_time_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per topic partition: quantiles and maximum of publish delay behind event time, and how many exceed 15 s."""
+    return summaries.event_time_delay_profile(stream_rows(spark, sf_dir, ("topic_partition", "publish_ts")))

@@ -45,6 +45,7 @@ QUERIES = {
     "stream_upsert_amounts": stream_queries.stream_upsert_amounts,
     "insert_literal_values": keyed_queries.insert_literal_values,
     "ledger_key_history": keyed_queries.ledger_key_history,
+    "rejected_cell_shapes": batch_queries.rejected_cell_shapes,
 }
 
 

@@ -118,3 +118,22 @@ def test_anomaly_scores_match_brute_force(spark):
             else:
                 assert r.score is None
     assert got[("a", 4)].is_anomaly and not got[("a", 0)].is_anomaly
+
+
+def test_delay_profile_matches_brute_force(spark, sf001):
+    got = {r.topic_partition: r for r in topic_queries.event_time_delay_profile(spark, sf001).collect()}
+    rows = topic_queries.stream_rows(spark, sf001, ("topic_partition", "publish_ts")).where(
+        "transaction_date IS NOT NULL").collect()
+    delays: dict[int, list[int]] = {}
+    for r in rows:
+        ms = (r.publish_ts - r.transaction_date) // dt.timedelta(milliseconds=1)
+        delays.setdefault(r.topic_partition, []).append(ms)
+    assert got.keys() == delays.keys()
+    for p, ds in delays.items():
+        ds.sort()
+        n = len(ds)
+        g = got[p]
+        assert (g.n_rows, g.max_delay_ms, g.n_over_delay) == (n, ds[-1], sum(d > 15000 for d in ds))
+        for q, v in ((0.5, g.p50_delay_ms), (0.9, g.p90_delay_ms), (0.99, g.p99_delay_ms)):
+            ranks = [i + 1 for i, x in enumerate(ds) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= math.ceil(0.01 * n)
