@@ -68,7 +68,7 @@ def append_absent(spark: SparkSession, rows: DataFrame, path: str, key: list[str
     return write_counted(fresh.select(*target.columns), path, "append", fmt)
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^(v|s)=(\d+)$")
 _BUCKET = re.compile(r"^_b=(\d+)$")
 
 
@@ -77,46 +77,60 @@ class VersionedTable:
 
     Rows live under ``root/v=N/_b=K``: bucket K holds the keys whose hash
     falls in it, and version N holds only the buckets that the merge writing
-    N touched. The table is, for every bucket, its newest complete version.
-    A merge reads the touched buckets' newest versions below the version it
-    writes, so readers of older versions are never disturbed, only the
-    touched buckets are rewritten, and repeating a merge (a replayed
-    micro-batch, a rerun) rewrites the same version from the same input.
+    N touched. Every ``snapshot_every`` versions a merge writes a full
+    snapshot ``root/s=N`` of all buckets instead, so finding the table's
+    state never looks further back than the newest snapshot. The table is,
+    for every bucket, its newest complete version. A merge reads the state
+    below the version it writes, so readers of older versions are never
+    disturbed, only touched buckets are rewritten between snapshots, and
+    repeating a merge (a replayed micro-batch, a rerun) rewrites the same
+    version from the same input.
     """
 
-    def __init__(self, root: str, key: list[str], order: str, values: list[str], buckets: int = 16):
+    def __init__(self, root: str, key: list[str], order: str, values: list[str], buckets: int = 16,
+                 snapshot_every: int = 32):
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = order
         self.values = list(values)
         self.buckets = buckets
+        self.snapshot_every = snapshot_every
 
     def bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def path(self, version: int, snapshot: bool = False) -> str:
+        return f"{self.root}/{'s' if snapshot else 'v'}={version:012d}"
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Complete versions, oldest first."""
+    def _complete(self, spark: SparkSession) -> list[tuple[int, bool]]:
+        """(version, is_snapshot) of every complete version, oldest first."""
         out = []
         for name in list_child_dirs(spark, self.root):
             m = _VERSION.match(name)
             if m and path_exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(m.group(1)))
+                out.append((int(m.group(2)), m.group(1) == "s"))
         return sorted(out)
 
+    def versions(self, spark: SparkSession) -> list[int]:
+        """Complete version numbers, oldest first."""
+        return [v for v, _ in self._complete(spark)]
+
+    def _state(self, spark: SparkSession, below: int | None) -> tuple[int | None, list[tuple[int, bool]]]:
+        """The newest snapshot below ``below`` and the versions that count on top of it."""
+        done = [(v, snap) for v, snap in self._complete(spark) if below is None or v < below]
+        snaps = [v for v, snap in done if snap]
+        base = snaps[-1] if snaps else None
+        return base, [(v, snap) for v, snap in done if base is None or v >= base]
+
     def bucket_paths(self, spark: SparkSession, below: int | None = None,
                      only: set[int] | None = None) -> dict[int, str]:
         """Bucket -> folder of its newest version (below ``below``), for ``only`` buckets if given."""
         latest: dict[int, str] = {}
-        for v in self.versions(spark):
-            if below is not None and v >= below:
-                continue
-            for name in list_child_dirs(spark, self.path(v)):
+        for v, snap in self._state(spark, below)[1]:
+            for name in list_child_dirs(spark, self.path(v, snap)):
                 m = _BUCKET.match(name)
                 if m and (only is None or int(m.group(1)) in only):
-                    latest[int(m.group(1))] = f"{self.path(v)}/{name}"
+                    latest[int(m.group(1))] = f"{self.path(v, snap)}/{name}"
         return latest
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
@@ -131,13 +145,18 @@ class VersionedTable:
             version = (vs[-1] + 1) if vs else 1
         cols = self.key + self.values + [self.order]
         fresh = writes.select(*cols)
-        touched = {r._b for r in fresh.select(self.bucket().alias("_b")).distinct().collect()}
-        current = self.bucket_paths(spark, below=version, only=touched)
+        base, _ = self._state(spark, version)
+        snapshot = version - (base if base is not None else 0) >= self.snapshot_every
+        if snapshot:
+            current = self.bucket_paths(spark, below=version)
+        else:
+            touched = {r._b for r in fresh.select(self.bucket().alias("_b")).distinct().collect()}
+            current = self.bucket_paths(spark, below=version, only=touched)
         if current:
             fresh = spark.read.parquet(*current.values()).select(*cols).unionByName(fresh)
         merged = latest_per_key(fresh, self.key, self.order, self.values).withColumn("_b", self.bucket())
         (merged.repartition("_b").write.mode("overwrite").partitionBy("_b")
-         .parquet(self.path(version)))
+         .parquet(self.path(version, snapshot)))
         return version
 
 

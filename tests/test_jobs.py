@@ -246,3 +246,19 @@ def test_upsert_stream_replay_and_restart_keep_the_table(spark, sf0001):
     batch.merge(spark, writes.where(F.col("id").isNotNull()))
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert again.exceptAll(batch.read(spark)).count() == 0 and again.count() == batch.read(spark).count()
+
+
+def test_snapshots_bound_the_versions_read(spark):
+    from ledgerflow.session import list_child_dirs
+    from ledgerflow.sinks.tables import VersionedTable
+    table = VersionedTable(f"{_fresh()}/t", ["id"], "write_seq", ["amount"], buckets=4, snapshot_every=3)
+    schema = "id string, amount double, write_seq bigint"
+    for i in range(1, 8):
+        table.merge(spark, spark.createDataFrame([(f"id{i % 5}", float(i), i)], schema))
+    names = list_child_dirs(spark, table.root)
+    assert "s=000000000003" in names and "s=000000000006" in names and "v=000000000007" in names
+    assert table._state(spark, None)[0] == 6
+    rows = {r.id: (r.amount, r.write_seq) for r in table.read(spark).collect()}
+    assert rows == {"id0": (5.0, 5), "id1": (6.0, 6), "id2": (7.0, 7), "id3": (3.0, 3), "id4": (4.0, 4)}
+    assert {r.id: r.write_seq for r in table.read(spark, below=5).collect()} == {
+        "id1": 1, "id2": 2, "id3": 3, "id4": 4}
