@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,14 +57,17 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     apply_session_rules(spark)
     schema = target_schema(catalog, target_table)
     cols = schema.fieldNames()
-    stmt_ops.normalise_statement_rows(sheet).write.mode("overwrite").parquet(staging_path)
+    obs = Observation()
+    (stmt_ops.normalise_statement_rows(sheet)
+     .observe(obs, F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("rejected"), 1)).alias("bad"))
+     .write.mode("overwrite").parquet(staging_path))
     staged = spark.read.parquet(staging_path)
     kept = stmt_ops.loaded_rows(staged)
     typed = kept.select(*LINEAGE_COLUMNS, *[F.col(f.name).cast(f.dataType).alias(f.name)
                                             for f in schema.fields if f.name in kept.columns])
     conformed = stmt_ops.conform_to_target(typed, cols)
-    totals = staged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("rejected"), 1)).alias("bad")).first()
-    n_read, n_kept = totals.n, totals.n - totals.bad
+    n_read = int(obs.get["n"])
+    n_kept = n_read - int(obs.get["bad"])
     written = sink_tables.append_absent(spark, conformed.select(*[c for c in cols if c in conformed.columns]),
                                         raw_path, ["transaction_id"], schema=schema, n_rows=n_kept)
     quarantined = sink_tables.append_absent(spark, stmt_ops.rejected_rows(staged), quarantine_path,
