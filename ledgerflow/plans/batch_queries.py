@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import json as json_fns
 from ledgerflow.operators import chains, checks, duplicates, summaries
-from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import clean as clean_ops
 from ledgerflow.operators import statements as stmt_ops
 from ledgerflow.plans import jobs
@@ -20,6 +19,8 @@ from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sinks import jdbc
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.topics import read_topic_stream
+from ledgerflow.streaming import jobs as stream_jobs
 
 
 def _sheet(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,8 +175,22 @@ def publish_statement_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def statement_rows_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sheet rows encoded as topic messages and decoded back as the stream decodes them."""
-    return msg_ops.decode_transactions(stmt_ops.statement_rows_to_wire(_sheet(spark, sf_dir)))
+    """Sheet rows published to a new topic folder, then run through the transaction stream.
+
+    Returns the transactions_event table the stream wrote.
+    """
+    root = new_run_dir(spark, "statement_rows_through_topic")
+    jobs.publish_statement_rows(spark, _sheet(spark, sf_dir), f"{root}/topic")
+    return run_transaction_stream(spark, f"{root}/topic", root)
+
+
+def run_transaction_stream(spark: SparkSession, topic_dir: str, root: str) -> DataFrame:
+    """Run the transaction stream over a topic folder until it is drained; returns its table."""
+    topic = read_topic_stream(spark, topic_dir)
+    stream_jobs.run_to_end(stream_jobs.start_transaction_stream(
+        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
+        partitions=spark.sparkContext.defaultParallelism))
+    return spark.read.parquet(f"{root}/transactions_event")
 
 
 

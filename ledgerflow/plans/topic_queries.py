@@ -12,7 +12,7 @@ from ledgerflow.operators import anomalies, checks, duplicates, summaries
 from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import records as record_ops
 from ledgerflow.plans import jobs
-from ledgerflow.plans.batch_queries import batch_clean_rows
+from ledgerflow.plans.batch_queries import batch_clean_rows, run_transaction_stream
 from ledgerflow.session import new_run_dir, apply_session_rules
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sources.tables import read_table, spread
@@ -119,9 +119,14 @@ def record_file_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def record_files_to_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Record files encoded as topic messages and decoded back as the stream decodes them."""
-    messages = record_ops.record_messages(record_ops.explode_record_files(_record_files(spark, sf_dir)))
-    return msg_ops.decode_transactions(messages)
+    """Record files published to a new topic folder, then run through the transaction stream.
+
+    Returns the transactions_event table the stream wrote.
+    """
+    root = new_run_dir(spark, "record_files_to_transactions")
+    jobs.publish_records(spark, _record_files(spark, sf_dir), f"{root}/topic", f"{root}/rejects",
+                         f"{root}/staging")
+    return run_transaction_stream(spark, f"{root}/topic", root)
 
 
 
