@@ -53,11 +53,24 @@ def link_predecessors(rows: DataFrame) -> DataFrame:
         _cents(F.col("balance_amount") - F.col("deposit_amount") + F.col("withdrawal_amount")).alias("_key"),
         order.alias("_ord"), F.lit(1).alias("_side"), F.struct("source_file", "sheet_row").alias("_me"))
     # Within a key, sort by (date, file, row) with predecessors before successors of the same
-    # position, and carry the last predecessor seen: an as-of match.
-    w = (Window.partitionBy("account", "_key").orderBy("_ord", "_side")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = as_pred.unionByName(as_succ).withColumn(
-        "_pred", F.last(F.when(F.col("_side") == 0, F.col("_me")), ignorenulls=True).over(w))
+    # position, and carry the last predecessor seen: an as-of match. It runs in two levels so
+    # that a key with very many rows never fills one window: within each day of the key, and
+    # from the latest predecessor of the key's earlier days (one row per key and day).
+    both = as_pred.unionByName(as_succ).withColumn("_day", F.to_date(F.col("_ord.transaction_date")))
+    key = ["account", "_key"]
+    in_day = (Window.partitionBy(*key, "_day").orderBy("_ord", "_side")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    day_last = (both.groupBy(*key, "_day")
+                .agg(F.max(F.when(F.col("_side") == 0, F.struct("_ord", "_me"))).alias("_last")))
+    earlier_days = day_last.select(
+        *key, "_day",
+        F.last(F.col("_last._me"), ignorenulls=True).over(
+            Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"))
+    seen = (both.withColumn("_within", F.last(F.when(F.col("_side") == 0, F.col("_me")), ignorenulls=True)
+                            .over(in_day))
+            .join(earlier_days, [*key, "_day"], "left")
+            .withColumn("_pred", F.coalesce(F.col("_within"), F.col("_before"))))
     wanted = seen.where((F.col("_side") == 1) & F.col("_pred").isNotNull()
                         & (F.col("_pred") != F.col("_me")))
     # A predecessor keeps only its earliest successor.
