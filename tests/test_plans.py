@@ -46,3 +46,11 @@ def test_top_accounts_is_a_bounded_take(spark, sf0001):
 def test_reports_aggregate_before_the_shuffle(spark, sf0001):
     plan = _plan(topic_queries.account_daily_totals(spark, sf0001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_spread_leaves_split_inputs_alone(spark, sf0001):
+    from ledgerflow.sources.tables import spread
+    small = read_table(spark, sf0001, "statement_sheet")
+    assert spread(small, 8).rdd.getNumPartitions() == 8
+    wide = small.repartition(16)
+    assert spread(wide, 8) is wide
