@@ -262,3 +262,16 @@ def test_snapshots_bound_the_versions_read(spark):
     assert rows == {"id0": (5.0, 5), "id1": (6.0, 6), "id2": (7.0, 7), "id3": (3.0, 3), "id4": (4.0, 4)}
     assert {r.id: r.write_seq for r in table.read(spark, below=5).collect()} == {
         "id1": 1, "id2": 2, "id3": 3, "id4": 4}
+
+
+def test_append_fills_target_columns_the_rows_lack(spark):
+    from ledgerflow.sinks.tables import append_absent
+    from pyspark.sql import types as T
+    path = f"{_fresh()}/t"
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.DoubleType()),
+                           T.StructField("loaded_by", T.StringType())])
+    rows = spark.createDataFrame([("a", 1.0)], "k string, v double")
+    assert append_absent(spark, rows, path, ["k"], schema=schema) == 1
+    assert append_absent(spark, spark.createDataFrame([("b", 2.0)], "k string, v double"), path, ["k"]) == 1
+    got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert got == [("a", 1.0, None), ("b", 2.0, None)]
