@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import summaries
 from ledgerflow.plans.keyed_queries import amount_table, ledger_table
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
-from ledgerflow.session import new_run_dir, apply_session_rules
+from ledgerflow.session import apply_session_rules, new_run_dir
+from ledgerflow.sinks.tables import VersionedTable
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import jobs as stream_jobs
@@ -48,9 +49,25 @@ def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/processed_events")
 
 
+def minute_count_table(root: str) -> VersionedTable:
+    """Running counts per (minute, test value), added up micro-batch by micro-batch."""
+    return VersionedTable(root, ["window_start", "test_data"], "batch_id", ["n_events"], combine="sum")
+
+
 def stream_event_counts_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per-minute event counts over everything the event stream wrote, late events included."""
-    return summaries.event_counts_per_minute(stream_events(spark, sf_dir))
+    """Per whole UTC minute of the event stream: events and distinct test values, late events included.
+
+    The stream keeps running counts per (minute, test value); the result sums
+    them per minute.
+    """
+    apply_session_rules(spark)
+    root = new_run_dir(spark, "stream_event_counts_per_minute")
+    table = minute_count_table(f"{root}/minute_counts")
+    topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
+    stream_jobs.run_to_end(stream_jobs.start_minute_count_stream(
+        spark, topic, table, f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
+        partitions=spark.sparkContext.defaultParallelism))
+    return summaries.minute_totals(table.read(spark))
 
 
 def stream_upsert_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:

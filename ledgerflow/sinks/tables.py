@@ -94,13 +94,16 @@ class VersionedTable:
     """
 
     def __init__(self, root: str, key: list[str], order: str, values: list[str], buckets: int = 16,
-                 snapshot_every: int = 32):
+                 snapshot_every: int = 32, combine: str = "latest"):
+        if combine not in ("latest", "sum"):
+            raise ValueError(f"unknown combine rule {combine!r}")
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = order
         self.values = list(values)
         self.buckets = buckets
         self.snapshot_every = snapshot_every
+        self.combine = combine
 
     def bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
@@ -160,7 +163,12 @@ class VersionedTable:
             current = self.bucket_paths(spark, below=version, only=touched)
         if current:
             fresh = spark.read.parquet(*current.values()).select(*cols).unionByName(fresh)
-        merged = latest_per_key(fresh, self.key, self.order, self.values).withColumn("_b", self.bucket())
+        if self.combine == "sum":
+            merged = fresh.groupBy(*self.key).agg(*[F.sum(v).alias(v) for v in self.values],
+                                                  F.max(self.order).alias(self.order))
+        else:
+            merged = latest_per_key(fresh, self.key, self.order, self.values)
+        merged = merged.select(*cols).withColumn("_b", self.bucket())
         (merged.repartition("_b").write.mode("overwrite").partitionBy("_b")
          .parquet(self.path(version, snapshot)))
         return version

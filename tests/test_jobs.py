@@ -275,3 +275,30 @@ def test_append_fills_target_columns_the_rows_lack(spark):
     assert append_absent(spark, spark.createDataFrame([("b", 2.0)], "k string, v double"), path, ["k"]) == 1
     got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert got == [("a", 1.0, None), ("b", 2.0, None)]
+
+
+def test_minute_count_stream_counts_late_events_once(spark, sf0001):
+    from ledgerflow.operators import summaries
+    from ledgerflow.plans.stream_queries import minute_count_table
+    root = _fresh()
+    topic = read_table(spark, sf0001, "event_messages")
+    # deliver the newest third first, so the older events arrive late in later batches
+    cut = topic.approxQuantile("msg_offset", [0.33, 0.66], 0.0)
+    parts = [topic.where(F.col("msg_offset") >= cut[1]),
+             topic.where((F.col("msg_offset") >= cut[0]) & (F.col("msg_offset") < cut[1])),
+             topic.where(F.col("msg_offset") < cut[0])]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/topic")
+    table = minute_count_table(f"{root}/counts")
+
+    def run():
+        stream = read_topic_stream(spark, f"{root}/topic", max_files_per_trigger=1)
+        stream_jobs.run_to_end(stream_jobs.start_minute_count_stream(
+            spark, stream, table, f"{root}/ck", stream_jobs.AVAILABLE_NOW))
+
+    run()
+    _forget_last_commit(f"{root}/ck")
+    run()
+    got = summaries.minute_totals(table.read(spark))
+    want = summaries.event_counts_per_minute(messages.decode_events_strict(topic))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
