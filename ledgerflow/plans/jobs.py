@@ -68,8 +68,7 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     conformed = stmt_ops.conform_to_target(typed, cols)
     n_read = int(obs.get["n"])
     n_kept = n_read - int(obs.get["bad"])
-    written = sink_tables.append_absent(spark, conformed.select(*[c for c in cols if c in conformed.columns]),
-                                        raw_path, ["transaction_id"], schema=schema, n_rows=n_kept)
+    written = _append_by_file(spark, conformed, raw_path, f"{raw_path}.files", schema, n_kept)
     quarantined = sink_tables.append_absent(spark, stmt_ops.rejected_rows(staged), quarantine_path,
                                             LINEAGE_COLUMNS, schema=REJECT_SCHEMA)
     counts = {"rows_read": n_read, "rows_loaded": n_kept, "rows_rejected": n_read - n_kept,
@@ -78,6 +77,34 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     return JobReport(conformed, counts)
 
 
+def _append_by_file(spark: SparkSession, rows: DataFrame, raw_path: str, manifest_path: str,
+                    schema: T.StructType, n_rows: int) -> int:
+    """Append loaded rows to the raw table without re-reading its ids for files never seen.
+
+    Ids are fixed by (source_file, sheet_row), so rows of a file this table
+    has never been sent cannot be in it. The batch's file names go into a
+    manifest beside the table before any row is written; only rows of files
+    already in the manifest (reruns, or a run that stopped part way) are
+    checked against the table's ids.
+    """
+    files = rows.select("source_file").distinct()
+    seen = None
+    if sink_tables.path_exists(spark, manifest_path):
+        seen = spark.read.parquet(manifest_path).join(files, "source_file", "left_semi").distinct().checkpoint()
+    sink_tables.write_counted(files if seen is None else files.join(seen, "source_file", "left_anti"),
+                              manifest_path, "append")
+    cols = [c for c in schema.fieldNames() if c in rows.columns]
+    if seen is None or seen.limit(1).count() == 0:
+        return sink_tables.append_absent(spark, rows.select(*cols), raw_path, ["transaction_id"],
+                                         schema=schema, n_rows=n_rows)
+    if seen.count() <= sink_tables.BROADCAST_KEY_LIMIT:
+        seen = F.broadcast(seen)
+    fresh = rows.join(seen, "source_file", "left_anti").select(*cols)
+    again = rows.join(seen, "source_file", "left_semi").select(*cols)
+    written = sink_tables.write_counted(sink_tables.shaped(fresh, schema), raw_path, "append")
+    return written + sink_tables.append_absent(spark, again, raw_path, ["transaction_id"])
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The schema (logged) and ``n`` untruncated rows with the smallest ids, as a repeatable sample."""
     log.info("schema:\n%s", df.schema.treeString())
@@ -103,17 +130,18 @@ def clean_transactions(spark: SparkSession, raw: DataFrame, clean_path: str,
 def statement_batch_run(spark: SparkSession, sheet: DataFrame, catalog: DataFrame, root: str) -> JobReport:
     """The daily batch: statements -> raw table -> clean table, safe to rerun.
 
-    ``root`` holds raw/, clean/, rejects/ and a staging folder. The clean step
-    takes this input's loaded rows (read back from the staging table) rather
-    than the whole raw history, and appends only ids the clean table lacks.
+    ``root`` holds raw/, clean/, rejects/, the two tables' loaded-file
+    manifests and a staging folder. The clean step takes this input's loaded
+    rows (read back from the staging table) rather than the whole raw history,
+    and appends only ids the clean table lacks.
     """
     apply_session_rules(spark)
     load = ingest_statements(spark, sheet, catalog, f"{root}/raw", f"{root}/rejects",
                              f"{root}/staging/statements")
     cleaned = clean_ops.clean_transactions(load.rows)
-    table_cols = [c for c in cleaned.columns if c not in LINEAGE_COLUMNS]
-    written = sink_tables.append_absent(spark, cleaned.select(*table_cols), f"{root}/clean",
-                                        ["transaction_id"], schema=cleaned.select(*table_cols).schema)
+    table_schema = cleaned.select(*[c for c in cleaned.columns if c not in LINEAGE_COLUMNS]).schema
+    written = _append_by_file(spark, cleaned, f"{root}/clean", f"{root}/clean.files", table_schema,
+                              load.counts["rows_loaded"])
     counts = dict(load.counts, clean_rows_written=written)
     log.info("statement_batch_run %s", counts)
     return JobReport(cleaned, counts)

@@ -61,13 +61,13 @@ def append_absent(spark: SparkSession, rows: DataFrame, path: str, key: list[str
     ``schema``'s column order when given), even when there are no rows.
     """
     if not path_exists(spark, path):
-        return write_counted(_shaped(rows, schema or rows.schema), path, "append", fmt)
+        return write_counted(shaped(rows, schema or rows.schema), path, "append", fmt)
     target = spark.read.format(fmt).load(path)
     fresh = absent_rows(spark, rows, target, key, n_rows)
-    return write_counted(_shaped(fresh, target.schema), path, "append", fmt)
+    return write_counted(shaped(fresh, target.schema), path, "append", fmt)
 
 
-def _shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """``rows`` with exactly the columns of ``schema``, in its order; columns it lacks are null."""
     have = set(rows.columns)
     return rows.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)

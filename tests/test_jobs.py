@@ -302,3 +302,20 @@ def test_minute_count_stream_counts_late_events_once(spark, sf0001):
     got = summaries.minute_totals(table.read(spark))
     want = summaries.event_counts_per_minute(messages.decode_events_strict(topic))
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_load_after_a_stop_between_manifest_and_rows_writes_each_row_once(spark, sf0001):
+    root = _fresh()
+    sheet = read_table(spark, sf0001, "statement_sheet")
+    catalog = read_table(spark, sf0001, "target_catalog")
+    files = sheet.select("source_file").distinct()
+    # a run that recorded its files and wrote only the rows of the first half of them, then stopped
+    files.write.parquet(f"{root}/raw.files")
+    first_half = sheet.where(F.xxhash64("source_file") % 2 == 0)
+    partial = jobs.ingest_statements(spark, first_half, catalog, f"{root}/raw", f"{root}/rej", f"{root}/s0")
+    assert partial.counts["rows_written"] > 0
+    report = jobs.ingest_statements(spark, sheet, catalog, f"{root}/raw", f"{root}/rej", f"{root}/s1")
+    raw = spark.read.parquet(f"{root}/raw")
+    assert raw.count() == report.counts["rows_loaded"]
+    assert raw.select("transaction_id").distinct().count() == raw.count()
+    assert partial.counts["rows_written"] + report.counts["rows_written"] == raw.count()
