@@ -94,9 +94,13 @@ def _append_by_file(spark: SparkSession, rows: DataFrame, raw_path: str, manifes
     sink_tables.write_counted(files if seen is None else files.join(seen, "source_file", "left_anti"),
                               manifest_path, "append")
     cols = [c for c in schema.fieldNames() if c in rows.columns]
-    if seen is None or seen.limit(1).count() == 0:
+    if seen is None:
+        # No manifest yet: the table (if any) may hold rows of untracked files, so check ids.
         return sink_tables.append_absent(spark, rows.select(*cols), raw_path, ["transaction_id"],
                                          schema=schema, n_rows=n_rows)
+    if seen.limit(1).count() == 0:
+        # Every file is new to this table: none of its rows can be there already.
+        return sink_tables.write_counted(sink_tables.shaped(rows, schema), raw_path, "append")
     if seen.count() <= sink_tables.BROADCAST_KEY_LIMIT:
         seen = F.broadcast(seen)
     fresh = rows.join(seen, "source_file", "left_anti").select(*cols)

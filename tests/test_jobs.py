@@ -319,3 +319,19 @@ def test_load_after_a_stop_between_manifest_and_rows_writes_each_row_once(spark,
     assert raw.count() == report.counts["rows_loaded"]
     assert raw.select("transaction_id").distinct().count() == raw.count()
     assert partial.counts["rows_written"] + report.counts["rows_written"] == raw.count()
+
+
+def test_new_files_skip_the_id_check_and_old_files_do_not(spark, sf0001):
+    root = _fresh()
+    sheet = read_table(spark, sf0001, "statement_sheet")
+    catalog = read_table(spark, sf0001, "target_catalog")
+    day1 = sheet.where(F.xxhash64("source_file") % 2 == 0)
+    day2 = sheet.where(F.xxhash64("source_file") % 2 != 0)
+    r1 = jobs.ingest_statements(spark, day1, catalog, f"{root}/raw", f"{root}/rej", f"{root}/s1")
+    r2 = jobs.ingest_statements(spark, day2, catalog, f"{root}/raw", f"{root}/rej", f"{root}/s2")
+    r3 = jobs.ingest_statements(spark, sheet, catalog, f"{root}/raw", f"{root}/rej", f"{root}/s3")
+    assert r1.counts["rows_written"] + r2.counts["rows_written"] == r3.counts["rows_loaded"]
+    assert r3.counts["rows_written"] == 0
+    raw = spark.read.parquet(f"{root}/raw")
+    assert raw.count() == raw.select("transaction_id").distinct().count() == r3.counts["rows_loaded"]
+    assert spark.read.parquet(f"{root}/raw.files").count() == sheet.select("source_file").distinct().count()
