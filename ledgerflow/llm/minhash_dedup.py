@@ -133,8 +133,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     classes = written(sketches.where("n_shingles > 0").groupBy(*same)
                       .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets")), "classes")
     shared = shared_buckets(classes.select(F.explode("buckets").alias("bucket"), "id"))
+    sizes = classes.select("id", F.col("n_shingles").alias("size"))
     held = written(texts.join(shared.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    linked = link_in_stars(shared, lambda pairs: confirm_texts(pairs, held))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        """Sets whose sizes differ too much can't be alike, so their texts need not travel."""
+        sized = pairs.join(sizes, "id").join(sizes.toDF("hub", "hub_size"), "hub")
+        close = 100 * F.least("size", "hub_size") >= MIN_PERCENT * F.greatest("size", "hub_size")
+        return confirm_texts(sized.where(close).select("hub", "id"), held)
+
+    linked = link_in_stars(shared, confirm)
     named = written(classes.drop("buckets").join(linked, "id", "left")
                     .select(*same, F.coalesce("component", "id").alias("component_id")), "classes")
     found = sketches.select("id", *same).join(named, same, "left")
