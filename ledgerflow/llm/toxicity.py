@@ -26,7 +26,7 @@ from ledgerflow.sources.tables import read_table, spread
 START_BYTES = 4
 GRADES = 3
 #: Labelled texts to learn from, at most about so many.
-TRAINING_TEXTS = 8000
+TRAINING_TEXTS = 5000
 #: Evidence that a feature must give to get a weight (chi-squared, one degree of freedom), and texts that have it.
 MIN_EVIDENCE, MIN_TEXTS = 25.0, 5
 #: Pull of the weights towards zero.
