@@ -115,6 +115,17 @@ def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
     return covered[:-1].cumsum() > 0
 
 
+def _unique_words(words: list[str], repeated: np.ndarray) -> str:
+    """The block without its repeated words; a short stretch that a run only reaches into stays."""
+    if repeated.all():
+        return ""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(int), [0]])))
+    for start, stop in zip(edges[::2], edges[1::2]):
+        if stop - start < RUN_WORDS:
+            repeated[start:stop] = False
+    return " ".join(w for w, r in zip(words, repeated) if not r)
+
+
 def main_texts(pages: list[list[tuple[str, bool]]]) -> list[tuple[str, int]]:
     """(text, words in runs that other pages repeat) of pages of one host, given their blocks."""
     streams = ["\n".join(text for text, _ in page).encode() for page in pages]
@@ -131,7 +142,7 @@ def main_texts(pages: list[list[tuple[str, bool]]]) -> list[tuple[str, int]]:
             for text, inside in page:
                 words = text.split(" ")
                 if not inside:
-                    text = " ".join(w for w, r in zip(words, own[word:word + len(words)]) if not r)
+                    text = _unique_words(words, own[word:word + len(words)].copy())
                 word += len(words)
                 kept.append(text)
             out.append(("\n".join(filter(None, kept)), shared))
@@ -185,7 +196,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     # At most a thousand hosts can hold over a thousandth of the pages each; only they are split.
-    share = max(1, hosted.count() // 1000)
+    share = max(STREAM_PAGES, hosted.count() // 1000)
     large = written(hosted.groupBy("host").count().where(F.col("count") > share), "large-hosts")
     parts = F.coalesce(F.ceil(F.col("count") / share), F.lit(1))
     dealt = spread(hosted).join(F.broadcast(large), "host", "left").withColumn(
