@@ -48,7 +48,7 @@ def statement_date_or_epoch(cell: Column) -> Column:
 
 def number_text_to_millis(text: Column) -> Column:
     """Whole milliseconds from number text (fraction dropped toward zero), else null."""
-    t = F.trim(text)
+    t = F.regexp_replace(F.trim(text), r"^([+-]?[0-9]+)\.[0-9]*$", "$1")
     return F.when(t.rlike(NUMBER_PATTERN),
                   t.try_cast("decimal(38,6)").try_cast("bigint"))
 

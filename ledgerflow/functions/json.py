@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions.dates import NUMBER_PATTERN
 
@@ -14,8 +15,14 @@ def key_path(key: str) -> str:
 
 
 def parse(text: Column) -> Column:
-    """Parsed JSON as a variant; SQL null for null, empty or invalid text."""
-    return F.try_parse_json(text)
+    """Parsed JSON as a variant; SQL null for null, empty or invalid text.
+
+    The parser stops after the first value. Text after it can't be valid both as
+    part of a list and as part of an object, so the value must parse in both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -37,6 +44,18 @@ def field_text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, key_path(key), "string")
 
 
+def object_texts(text: Column, keys: list[str]) -> Column:
+    """Struct of the keys' values in a JSON object text: strings as decoded, other values as written."""
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return F.from_json(text, fields, {"allowSingleQuotes": "false"})
+
+
+def is_number(v: Column, key: str) -> Column:
+    """True when the key holds a JSON number, is null or is absent."""
+    kind = F.schema_of_variant(F.try_variant_get(v, key_path(key), "variant"))
+    return F.coalesce(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)"), F.lit(True))
+
+
 def is_number_text(text: Column) -> Column:
     return F.coalesce(F.trim(text).rlike(NUMBER_PATTERN), F.lit(False))
 

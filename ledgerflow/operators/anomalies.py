@@ -11,6 +11,17 @@ from ledgerflow.session import shared_root
 MAD_SCALE = 1.4826
 
 
+#: Keys that an account's rows are spread over when they meet its summary.
+SPREAD = 64
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join each account's one summary row to its rows, spread so that a busy account fills no single task."""
+    salted = rows.withColumn("_part", F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(SPREAD)))
+    copies = summary.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
+    return salted.join(copies, ["account_no", "_part"]).drop("_part")
+
+
 def anomaly_scores(decoded: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each transaction's net amount within its account.
 
@@ -30,11 +41,11 @@ def anomaly_scores(decoded: DataFrame, threshold: float = 3.5, accuracy: int = 1
     med = (rows.groupBy("account_no")
            .agg(F.count(F.lit(1)).alias("account_rows"),
                 F.percentile_approx("net_amount", 0.5, accuracy).alias("account_median")))
-    dev = rows.join(med, "account_no").withColumn(
+    dev = _with_summary(rows, med).withColumn(
         "_abs_dev", F.abs(F.col("net_amount") - F.col("account_median")))
     mad = dev.groupBy("account_no").agg(
         F.percentile_approx("_abs_dev", 0.5, accuracy).alias("account_mad"))
-    scored = dev.join(mad, "account_no")
+    scored = _with_summary(dev, mad)
     spread = F.col("account_mad") * F.lit(MAD_SCALE)
     score = (F.when(spread > 0, F.col("_abs_dev") / spread)
              .when(F.col("account_rows") >= 3,

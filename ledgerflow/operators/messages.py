@@ -39,15 +39,22 @@ def message_reason(value: Column, parsed: Column) -> Column:
             .when(~value.rlike(_OBJECT_START), F.lit(NOT_OBJECT)))
 
 
-def _key_texts(messages: DataFrame, keys: list[str], keep: tuple[str, ...], objects_only: bool) -> DataFrame:
-    """Parse once; give each wanted key's text (plus an object flag when not filtering)."""
+def _key_texts(messages: DataFrame, keys: list[str], keep: tuple[str, ...], objects_only: bool,
+               numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Each wanted key's text, of objects only or with a flag that tells objects.
+
+    The flag also asks that the keys ``numbers`` hold JSON numbers or nothing.
+    """
     parsed = messages.select(*keep, F.col("value"), json.parse(F.col("value")).alias(_PARSED))
     v = F.col(_PARSED)
     is_obj = v.isNotNull() & F.coalesce(F.col("value").rlike(_OBJECT_START), F.lit(False))
-    fields = [json.field_text(v, k).alias(k) for k in keys]
+    texts = json.object_texts(F.col("value"), keys)
     if objects_only:
-        return parsed.select(*keep, F.inline(F.when(is_obj, F.array(F.struct(*fields)))))
-    return parsed.select(*keep, is_obj.alias(_OBJECT), *fields)
+        return parsed.select(*keep, F.inline(F.when(is_obj, F.array(texts))))
+    for key in numbers:
+        is_obj = is_obj & json.is_number(v, key)
+    return parsed.select(*keep, is_obj.alias(_OBJECT), texts.alias("_texts")).select(
+        *keep, _OBJECT, *[F.col("_texts").getField(k).alias(k) for k in keys])
 
 
 def _number(text: Column) -> Column:
@@ -118,12 +125,12 @@ def decode_events_strict(messages: DataFrame) -> DataFrame:
     skipped; any other value must be a JSON object.
     """
     texts = _key_texts(messages.where(F.col("value").isNotNull()), ["test_data", "event_timestamp"], (),
-                       objects_only=False)
+                       objects_only=False, numbers=("test_data", "event_timestamp"))
     typed = texts.select(
         _col(_OBJECT), _col("test_data"), _col("event_timestamp"),
         dates.number_text_to_millis(_col("event_timestamp")).alias("_ms"))
     td, ts = _col("test_data"), _col("event_timestamp")
-    td_ok = td.isNull() | td.rlike(r"^-?[0-9]{1,10}$")
+    td_ok = td.isNull() | (td.rlike(r"^-?[0-9]{1,10}$") & td.try_cast("int").isNotNull())
     ts_ok = ts.isNull() | F.col("_ms").between(dates.MIN_TIMESTAMP_MILLIS, dates.MAX_TIMESTAMP_MILLIS)
     return typed.select(
         _strict(_col(_OBJECT) & td_ok, td.try_cast("int"), "malformed test event").alias("test_data"),

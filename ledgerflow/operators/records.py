@@ -35,11 +35,11 @@ def explode_record_files(files: DataFrame) -> DataFrame:
     is parsed into its own value, so a file's size is bounded only by what one
     task can hold as text.
     """
-    parsed = files.select("file_path", "content", F.from_json(
-        F.col("content"), "array<variant>", STRICT_JSON).alias("_arr"))
+    valid = json.parse(F.col("content")).isNotNull()
+    parsed = files.select("file_path", "content", valid.alias("_valid")).select(
+        "*", F.when(F.col("_valid"), F.from_json(F.col("content"), "array<variant>", STRICT_JSON)).alias("_arr"))
     arr = F.col("_arr")
-    valid = F.get_json_object(F.col("content"), "$").isNotNull()
-    file_reason = F.when(valid, F.lit(NOT_ARRAY)).otherwise(F.lit(NOT_JSON))
+    file_reason = F.when(F.col("_valid"), F.lit(NOT_ARRAY)).otherwise(F.lit(NOT_JSON))
     items = F.when(arr.isNull(), F.array(F.struct(
         F.lit(None).cast("int").alias("i"), F.lit(None).cast("variant").alias("e"),
         file_reason.alias("reason"))))

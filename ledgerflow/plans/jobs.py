@@ -8,6 +8,7 @@ append with the target's key so that rerunning a job adds nothing.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,12 +88,16 @@ def _append_by_file(spark: SparkSession, rows: DataFrame, raw_path: str, manifes
     already in the manifest (reruns, or a run that stopped part way) are
     checked against the table's ids.
     """
+    load = uuid.uuid4().hex
     files = rows.select("source_file").distinct()
     seen = None
     if sink_tables.path_exists(spark, manifest_path):
-        seen = spark.read.parquet(manifest_path).join(files, "source_file", "left_semi").distinct().checkpoint()
-    sink_tables.write_counted(files if seen is None else files.join(seen, "source_file", "left_anti"),
-                              manifest_path, "append")
+        # What this load itself adds to the manifest does not count as seen.
+        seen = (spark.read.schema("source_file string, load_id string").parquet(manifest_path)
+                .where(F.col("load_id").isNull() | (F.col("load_id") != load)).select("source_file")
+                .join(files, "source_file", "left_semi").distinct())
+    fresh_files = files if seen is None else files.join(seen, "source_file", "left_anti")
+    sink_tables.write_counted(fresh_files.withColumn("load_id", F.lit(load)), manifest_path, "append")
     cols = [c for c in schema.fieldNames() if c in rows.columns]
     if seen is None:
         # No manifest yet: the table (if any) may hold rows of untracked files, so check ids.
@@ -109,6 +114,16 @@ def _append_by_file(spark: SparkSession, rows: DataFrame, raw_path: str, manifes
     return written + sink_tables.append_absent(spark, again, raw_path, ["transaction_id"])
 
 
+def _unfinished_files(spark: SparkSession, loaded: str, done: str) -> bool:
+    """Whether a file of the manifest ``loaded`` is missing from the manifest ``done``."""
+    if not sink_tables.path_exists(spark, loaded):
+        return False
+    files = spark.read.parquet(loaded)
+    if not sink_tables.path_exists(spark, done):
+        return not files.isEmpty()
+    return not files.join(spark.read.parquet(done), "source_file", "left_anti").isEmpty()
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """The schema (logged) and ``n`` untruncated rows with the smallest ids, as a repeatable sample."""
     log.info("schema:\n%s", df.schema.treeString())
@@ -136,16 +151,23 @@ def statement_batch_run(spark: SparkSession, sheet: DataFrame, catalog: DataFram
 
     ``root`` holds raw/, clean/, rejects/, the two tables' loaded-file
     manifests and a staging folder. The clean step takes this input's loaded
-    rows (read back from the staging table) rather than the whole raw history,
-    and appends only ids the clean table lacks.
+    rows rather than the whole raw history, and appends only ids the clean table
+    lacks. Files whose rows reached the clean table are noted in clean.done; if
+    an earlier run stopped before that, the raw table is cleaned as a whole.
     """
     apply_session_rules(spark)
+    stranded = _unfinished_files(spark, f"{root}/raw.files", f"{root}/clean.done")
     load = ingest_statements(spark, sheet, catalog, f"{root}/raw", f"{root}/rejects",
                              f"{root}/staging/statements")
     cleaned = clean_ops.clean_transactions(load.rows)
     table_schema = cleaned.select(*[c for c in cleaned.columns if c not in LINEAGE_COLUMNS]).schema
     written = _append_by_file(spark, cleaned, f"{root}/clean", f"{root}/clean.files", table_schema,
                               load.counts["rows_loaded"])
+    if stranded:
+        written += clean_transactions(spark, spark.read.parquet(f"{root}/raw"), f"{root}/clean",
+                                      show_preview=False).counts["rows_written"]
+    done = spark.read.parquet(f"{root}/raw.files") if stranded else cleaned
+    done.select("source_file").distinct().write.mode("append").parquet(f"{root}/clean.done")
     counts = dict(load.counts, clean_rows_written=written)
     log.info("statement_batch_run %s", counts)
     return JobReport(cleaned, counts)

@@ -33,8 +33,7 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_transactions")
     topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_transaction_stream(
-        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
-        partitions=spark.sparkContext.defaultParallelism))
+        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/transactions_event")
 
 
@@ -44,8 +43,7 @@ def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_events")
     topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_event_stream(
-        topic, f"{root}/processed_events", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
-        partitions=spark.sparkContext.defaultParallelism))
+        topic, f"{root}/processed_events", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/processed_events")
 
 
@@ -65,8 +63,7 @@ def stream_event_counts_per_minute(spark: SparkSession, sf_dir: str) -> DataFram
     table = minute_count_table(f"{root}/minute_counts")
     topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
     stream_jobs.run_to_end(stream_jobs.start_minute_count_stream(
-        spark, topic, table, f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW,
-        partitions=spark.sparkContext.defaultParallelism))
+        spark, topic, table, f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return summaries.minute_totals(table.read(spark))
 
 

@@ -75,6 +75,9 @@ def shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 _VERSION = re.compile(r"^(v|s)=(\d+)$")
+_NOTE = re.compile(r"^buckets=(\d+)$")
+#: Tasks that may write one bucket of a keyed table.
+WRITERS = 16
 _BUCKET = re.compile(r"^_b=(\d+)$")
 
 
@@ -105,6 +108,17 @@ class VersionedTable:
         self.snapshot_every = snapshot_every
         self.combine = combine
 
+    def _open(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Take the bucket count that the table was created with; a new table notes its own.
+
+        The note is an empty table with the table's columns, named for the count.
+        """
+        noted = [m.group(1) for m in map(_NOTE.match, list_child_dirs(spark, self.root)) if m]
+        if noted:
+            self.buckets = int(noted[0])
+        else:
+            rows.limit(0).write.mode("ignore").parquet(f"{self.root}/buckets={self.buckets}")
+
     def bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
@@ -145,6 +159,8 @@ class VersionedTable:
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
         """The table (or its state below version ``below``), or None before the first merge."""
         paths = list(self.bucket_paths(spark, below).values())
+        if not paths and self._state(spark, below)[1]:
+            paths = [f"{self.root}/{name}" for name in list_child_dirs(spark, self.root) if _NOTE.match(name)]
         return spark.read.parquet(*paths) if paths else None
 
     def merge(self, spark: SparkSession, writes: DataFrame, version: int | None = None) -> int:
@@ -154,6 +170,7 @@ class VersionedTable:
             version = (vs[-1] + 1) if vs else 1
         cols = self.key + self.values + [self.order]
         fresh = writes.select(*cols)
+        self._open(spark, fresh)
         base, _ = self._state(spark, version)
         snapshot = version - (base if base is not None else 0) >= self.snapshot_every
         if snapshot:
@@ -169,7 +186,9 @@ class VersionedTable:
         else:
             merged = latest_per_key(fresh, self.key, self.order, self.values)
         merged = merged.select(*cols).withColumn("_b", self.bucket())
-        (merged.repartition("_b").write.mode("overwrite").partitionBy("_b")
+        # Several tasks write one bucket, so a merge is not held to one task for each.
+        share = F.pmod(F.xxhash64(*self.key, F.lit("share")), F.lit(WRITERS))
+        (merged.repartition("_b", share).write.mode("overwrite").partitionBy("_b")
          .parquet(self.path(version, snapshot)))
         return version
 

@@ -33,7 +33,7 @@ def read_topic(spark: SparkSession, path: str, glob: str | None = None,
 
 
 def read_topic_stream(spark: SparkSession, path: str, glob: str | None = None,
-                      fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                      fmt: str = "parquet", max_files_per_trigger: int | None = 1000,
                       **options: str) -> DataFrame:
     """The topic as an unbounded stream, starting from the oldest message.
 
