@@ -18,7 +18,7 @@ SPREAD = 64
 def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Join each account's one summary row to its rows, spread so that a busy account fills no single task."""
     salted = rows.withColumn("_part", F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(SPREAD)))
-    copies = summary.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
+    copies = summary.withColumn("_part", F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")))
     return salted.join(copies, ["account_no", "_part"]).drop("_part")
 
 

@@ -40,15 +40,19 @@ def message_reason(value: Column, parsed: Column) -> Column:
 
 
 def _key_texts(messages: DataFrame, keys: list[str], keep: tuple[str, ...], objects_only: bool,
-               numbers: tuple[str, ...] = ()) -> DataFrame:
+               verbatim: list[str] | None = None, numbers: tuple[str, ...] = ()) -> DataFrame:
     """Each wanted key's text, of objects only or with a flag that tells objects.
 
-    The flag also asks that the keys ``numbers`` hold JSON numbers or nothing.
+    Values of the keys ``verbatim`` keep their text as written; others, read as
+    numbers later, keep all their digits. The flag also asks that the keys
+    ``numbers`` hold JSON numbers or nothing.
     """
     parsed = messages.select(*keep, F.col("value"), json.parse(F.col("value")).alias(_PARSED))
     v = F.col(_PARSED)
     is_obj = v.isNotNull() & F.coalesce(F.col("value").rlike(_OBJECT_START), F.lit(False))
-    texts = json.object_texts(F.col("value"), keys)
+    written = json.object_texts(F.col("value"), verbatim) if verbatim else None
+    texts = F.struct(*[(written.getField(k) if k in (verbatim or ()) else json.field_text(v, k)).alias(k)
+                       for k in keys])
     if objects_only:
         return parsed.select(*keep, F.inline(F.when(is_obj, F.array(texts))))
     for key in numbers:
@@ -71,7 +75,8 @@ def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
     or numeric string, fraction dropped, years 1-9999); amounts are numbers
     or numeric strings, else 0.0.
     """
-    texts = _key_texts(messages, [k for k, _ in WIRE_KEYS], keep, objects_only=True)
+    texts = _key_texts(messages, [k for k, _ in WIRE_KEYS], keep, objects_only=True,
+                       verbatim=["Account No", "TRANSACTION DETAILS", "CHQ.NO."])
     typed = texts.select(
         *keep, _col("Account No"), _col("TRANSACTION DETAILS"), _col("CHQ.NO."),
         dates.number_text_to_millis(_col("DATE")).alias("_date_ms"),
@@ -144,7 +149,7 @@ def decode_wide_strict(messages: DataFrame) -> DataFrame:
     As for test events, a message without a value (a tombstone) is skipped.
     """
     texts = _key_texts(messages.where(F.col("value").isNotNull()), [k for k, _ in WIDE_WIRE_KEYS], (),
-                       objects_only=False)
+                       objects_only=False, verbatim=[k for k, kind in WIDE_WIRE_KEYS if kind == "string"])
     cols = []
     for key, kind in WIDE_WIRE_KEYS:
         text = _col(key)

@@ -105,3 +105,25 @@ def test_repeated_key_keeps_the_last_value(spark):
     apply_session_rules(spark)
     rows = messages.decode_transactions(_topic(spark, ['{"DEPOSIT AMT": 1, "DEPOSIT AMT": 2}'])).collect()
     assert len(rows) == 1 and rows[0].deposit_amt == 2.0
+
+
+def test_text_after_the_first_value_is_malformed(spark):
+    tails = ["{} trash", "{}}", "{}{}", "{},{}", '{}, "a": {}', "{}]", "[{}][{}]", "{'a': 1}"]
+    assert messages.decode_transactions(_topic(spark, tails)).isEmpty()
+    assert {r.reason for r in messages.dead_letters(_topic(spark, tails)).collect()} == {"not_json"}
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(tails)], "file_path string, content string")
+    assert {r.reason for r in records.explode_record_files(files).collect()} == {"not_json"}
+
+
+def test_other_values_keep_their_text_and_fractions_are_dropped(spark):
+    value = '{"CHQ.NO.": 873.0, "TRANSACTION DETAILS": {"a": 1.0}, "DATE": 1498694400123.9999999}'
+    row = messages.decode_transactions(_topic(spark, [value])).first()
+    assert (row.chq_no, row.transaction_details) == ("873.0", '{"a":1.0}')
+    assert row.transaction_date == dt.datetime(2017, 6, 29, 0, 0, 0, 123000)
+
+
+@pytest.mark.parametrize("value", ['{"test_data":"10","event_timestamp":1}', '{"test_data":9999999999}',
+                                   '{"test_data":10,"event_timestamp":"1"}', '{"test_data":10}} x'])
+def test_strict_events_refuse_wrong_kinds(spark, value):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        messages.decode_events_strict(_topic(spark, [value])).collect()

@@ -335,3 +335,37 @@ def test_new_files_skip_the_id_check_and_old_files_do_not(spark, sf0001):
     raw = spark.read.parquet(f"{root}/raw")
     assert raw.count() == raw.select("transaction_id").distinct().count() == r3.counts["rows_loaded"]
     assert spark.read.parquet(f"{root}/raw.files").count() == sheet.select("source_file").distinct().count()
+
+
+def test_keyed_table_keeps_its_bucket_count_and_may_be_empty(spark):
+    from ledgerflow.sinks.tables import VersionedTable
+    root, schema = f"{_fresh()}/t", "id string, amount double, write_seq bigint"
+    VersionedTable(root, ["id"], "write_seq", ["amount"], buckets=8).merge(spark, spark.createDataFrame([], schema))
+    again = VersionedTable(root, ["id"], "write_seq", ["amount"], buckets=16)
+    assert again.read(spark).count() == 0
+    for turn in range(2):
+        again.merge(spark, spark.createDataFrame([(f"id{i}", 1.0, i + 100 * turn) for i in range(50)], schema))
+    assert again.buckets == 8 and again.read(spark).count() == 50
+
+
+def test_next_batch_cleans_what_a_stopped_run_left(spark, sf0001):
+    root = _fresh()
+    sheet = read_table(spark, sf0001, "statement_sheet")
+    catalog = read_table(spark, sf0001, "target_catalog")
+    first = sheet.agg(F.min("source_file")).first()[0]
+    # Only the first of the two writes happened.
+    jobs.ingest_statements(spark, sheet.where(F.col("source_file") == first), catalog, f"{root}/raw",
+                           f"{root}/rejects", f"{root}/staging")
+    jobs.statement_batch_run(spark, sheet.where(F.col("source_file") != first), catalog, root)
+    raw, clean = spark.read.parquet(f"{root}/raw"), spark.read.parquet(f"{root}/clean")
+    assert raw.count() == clean.count() > 0
+    assert raw.select("transaction_id").exceptAll(clean.select("transaction_id")).isEmpty()
+
+
+def test_batches_run_without_a_checkpoint_folder(sf0001, tmp_path):
+    """In a Python of its own, as this session has such a folder."""
+    import subprocess
+    import sys
+    run = [sys.executable, "-m", "ledgerflow", "batch", "--tables", sf0001, "--out", f"{tmp_path}/out"]
+    for _ in range(2):
+        assert subprocess.run(run, capture_output=True, timeout=300).returncode == 0
