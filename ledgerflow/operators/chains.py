@@ -47,13 +47,14 @@ def link_predecessors(rows: DataFrame) -> DataFrame:
     order = F.struct("transaction_date", "source_file", "sheet_row")
     as_pred = distinct.select(
         "account", _cents(F.col("balance_amount")).alias("_key"), order.alias("_ord"),
-        F.lit(0).alias("_side"), F.struct("source_file", "sheet_row").alias("_me"))
+        F.lit(1).alias("_side"), F.struct("source_file", "sheet_row").alias("_me"))
     as_succ = distinct.select(
         "account",
         _cents(F.col("balance_amount") - F.col("deposit_amount") + F.col("withdrawal_amount")).alias("_key"),
-        order.alias("_ord"), F.lit(1).alias("_side"), F.struct("source_file", "sheet_row").alias("_me"))
-    # Within a key, sort by (date, file, row) with predecessors before successors of the same
-    # position, and carry the last predecessor seen: an as-of match. It runs in two levels so
+        order.alias("_ord"), F.lit(0).alias("_side"), F.struct("source_file", "sheet_row").alias("_me"))
+    # Within a key, sort by (date, file, row) with successors before predecessors of the same
+    # position, so that a row without movement never finds itself, and carry the last
+    # predecessor seen: an as-of match. It runs in two levels so
     # that a key with very many rows never fills one window: within each day of the key, and
     # from the latest predecessor of the key's earlier days (one row per key and day).
     both = as_pred.unionByName(as_succ).withColumn("_day", F.to_date(F.col("_ord.transaction_date")))
@@ -61,18 +62,17 @@ def link_predecessors(rows: DataFrame) -> DataFrame:
     in_day = (Window.partitionBy(*key, "_day").orderBy("_ord", "_side")
               .rowsBetween(Window.unboundedPreceding, -1))
     day_last = (both.groupBy(*key, "_day")
-                .agg(F.max(F.when(F.col("_side") == 0, F.struct("_ord", "_me"))).alias("_last")))
+                .agg(F.max(F.when(F.col("_side") == 1, F.struct("_ord", "_me"))).alias("_last")))
     earlier_days = day_last.select(
         *key, "_day",
         F.last(F.col("_last._me"), ignorenulls=True).over(
             Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
-    seen = (both.withColumn("_within", F.last(F.when(F.col("_side") == 0, F.col("_me")), ignorenulls=True)
+    seen = (both.withColumn("_within", F.last(F.when(F.col("_side") == 1, F.col("_me")), ignorenulls=True)
                             .over(in_day))
             .join(earlier_days, [*key, "_day"], "left")
             .withColumn("_pred", F.coalesce(F.col("_within"), F.col("_before"))))
-    wanted = seen.where((F.col("_side") == 1) & F.col("_pred").isNotNull()
-                        & (F.col("_pred") != F.col("_me")))
+    wanted = seen.where((F.col("_side") == 0) & F.col("_pred").isNotNull())
     # A predecessor keeps only its earliest successor.
     by_pred = Window.partitionBy("account", "_pred").orderBy("_ord")
     links = (wanted.withColumn("_rank", F.row_number().over(by_pred)).where(F.col("_rank") == 1)
@@ -82,14 +82,14 @@ def link_predecessors(rows: DataFrame) -> DataFrame:
     return distinct.join(links, ["source_file", "sheet_row"], "left")
 
 
-def chain_positions(spark: SparkSession, linked: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_positions(spark: SparkSession, linked: DataFrame) -> DataFrame:
     """Add chain_head_file, chain_head_row and chain_position (0 at the head) by pointer jumping.
 
     Every row keeps a pointer up its chain and the distance it covers. Each
     round replaces the pointer by the pointer of the row it points to and adds
-    that row's distance; a row whose pointer reaches a finished row is
-    finished too. The state is checkpointed each round (under the session's
-    checkpoint folder), so the plan never grows with the number of rounds.
+    that row's distance; a row whose pointer reaches a chain's head is finished
+    and set aside. Only unfinished rows look for the next pointer, and only they
+    are checkpointed in a round (under the session's checkpoint folder).
     """
     shared_root(spark)
     me = F.struct("source_file", "sheet_row")
@@ -98,21 +98,17 @@ def chain_positions(spark: SparkSession, linked: DataFrame, max_rounds: int = 64
     state = linked.select(me.alias("_id"), pred.alias("_up"),
                           F.when(pred.isNull(), me).alias("_head"),
                           F.when(pred.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("_dist"))
-    for _ in range(max_rounds):
-        state = state.checkpoint()
-        if state.where(F.col("_up").isNotNull()).limit(1).count() == 0:
-            break
-        other = state.select(F.col("_id").alias("_u_id"), F.col("_up").alias("_u_up"),
-                             F.col("_head").alias("_u_head"), F.col("_dist").alias("_u_dist"))
-        done = F.col("_up").isNull()
-        state = (state.join(other, F.col("_up") == F.col("_u_id"), "left")
-                 .select("_id",
-                         F.when(done, F.lit(None)).otherwise(F.col("_u_up")).alias("_up"),
-                         F.when(done, F.col("_head")).otherwise(F.col("_u_head")).alias("_head"),
-                         F.when(done, F.col("_dist")).otherwise(F.col("_dist") + F.col("_u_dist")).alias("_dist")))
-    else:
-        raise RuntimeError(f"balance chains longer than 2**{max_rounds} rows")
-    positions = state.select(F.col("_id.source_file").alias("source_file"),
+    state = state.checkpoint()
+    finished, pending = state.where("_up is null"), state.where("_up is not null")
+    while not pending.isEmpty():
+        known = finished.union(pending).select(F.col("_id").alias("_u_id"), F.col("_up").alias("_u_up"),
+                                               F.col("_head").alias("_u_head"), F.col("_dist").alias("_u_dist"))
+        moved = (pending.join(known, F.col("_up") == F.col("_u_id"))
+                 .select("_id", F.col("_u_up").alias("_up"), F.col("_u_head").alias("_head"),
+                         (F.col("_dist") + F.col("_u_dist")).alias("_dist"))
+                 .checkpoint())
+        finished, pending = finished.union(moved.where("_up is null")), moved.where("_up is not null")
+    positions = finished.select(F.col("_id.source_file").alias("source_file"),
                              F.col("_id.sheet_row").alias("sheet_row"),
                              F.col("_head.source_file").alias("chain_head_file"),
                              F.col("_head.sheet_row").alias("chain_head_row"),

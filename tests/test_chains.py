@@ -56,3 +56,14 @@ def test_broken_balance_starts_a_new_chain(spark):
     got = {r.sheet_row: (r.chain_head_row, r.chain_position)
            for r in chains.balance_chains(spark, spark.createDataFrame(rows, COLS)).collect()}
     assert got == {2: (2, 0), 3: (2, 1), 4: (4, 0), 5: (4, 1)}
+
+
+def test_rows_without_movement_stay_in_their_chain(spark):
+    rows = [("f", 2, "1", dt.datetime(2024, 1, 1), 0.0, 10.0, 10.0, True, False),
+            ("f", 3, "1", dt.datetime(2024, 1, 2), 0.0, 0.0, 10.0, True, False),
+            ("f", 4, "1", dt.datetime(2024, 1, 2), 0.0, 0.0, 10.0, True, False),
+            ("f", 5, "1", dt.datetime(2024, 1, 3), 4.0, 0.0, 6.0, True, False)]
+    # The third row repeats the second cell for cell, so it counts as a copy of it.
+    got = {r.sheet_row: (r.predecessor_row, r.chain_head_row, r.chain_position)
+           for r in chains.balance_chains(spark, spark.createDataFrame(rows, COLS)).collect()}
+    assert got == {2: (None, 2, 0), 3: (2, 2, 1), 5: (3, 2, 2)}
