@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import written
 
+#: Hubs that a bucket of several components draws in the second round.
+HUBS = 8
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every end of the links (a, b); component is the smallest id reachable.
@@ -45,29 +48,36 @@ def link_in_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     """Components of the items that share buckets and pass ``confirm``.
 
     ``shared`` comes from ``shared_buckets``; ``confirm`` takes candidate pairs
-    (hub, id) and returns those that really are alike. A bucket's members are only compared with
-    one hub, so pairs grow with the members, not with their square. In the first
-    round the hub is the smallest id, which most buckets of a group share. In later
-    rounds every bucket that still holds several components draws another hub, and
-    members of other components are compared with it; it ends when a whole round
-    links nothing more.
+    (hub, id), hub < id, and returns those that really are alike. A bucket's members
+    are compared with a hub (a star), so pairs grow with the members. In the first
+    round the hub is the smallest id, which most buckets of a group share. A hub then
+    leaves the bucket, and every bucket that still holds several components draws
+    others: ``HUBS`` in the second round, twice as many in each later one. It ends
+    when no such bucket is left or a whole round links nothing more.
     """
-    links = written(confirm(shared.where("id != hub").select("hub", "id").distinct())
-                    .select(F.col("hub").alias("a"), F.col("id").alias("b")), "confirmed")
-    shared = shared.select("bucket", "id")
-    turn = 0
+    pairs = written(shared.where("id != hub").select("hub", "id").distinct(), "pairs")
+    met, links = pairs, written(confirm(pairs), "confirmed")
+    members = shared.where("id != hub").select("bucket", "id")
+    draws = HUBS
     while True:
-        turn += 1
-        labels = components(links)
-        held = written(shared.join(labels, "id", "left")
+        labels = components(links.toDF("a", "b"))
+        held = written(members.join(labels, "id", "left")
                        .select("bucket", "id", F.coalesce("component", "id").alias("component")), "held")
-        drawn = F.min(F.struct(F.xxhash64("id", "bucket", F.lit(turn)).alias("draw"), "id", "component"))
-        hubs = written(held.groupBy("bucket")
-                       .agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn.alias("hub"))
-                       .where("low < high")
+        split = (held.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("bucket"))
+        slot = F.pmod(F.xxhash64("id", "bucket", F.lit("slot")), F.lit(draws)).alias("slot")
+        hubs = written(held.join(split, "bucket").groupBy("bucket", slot)
+                       .agg(F.min(F.struct(F.xxhash64("bucket", "id").alias("draw"), "id", "component")).alias("hub"))
                        .select("bucket", F.col("hub.id").alias("hub"), F.col("hub.component").alias("of")), "hubs")
-        pairs = held.join(hubs, "bucket").where("component != of").select("hub", "id").distinct()
-        more = written(confirm(pairs).select(F.col("hub").alias("a"), F.col("id").alias("b")), "confirmed")
+        open_members = held.join(hubs, "bucket")
+        pairs = written(open_members.where("component != of")
+                        .select(F.least("hub", "id").alias("hub"), F.greatest("hub", "id").alias("id")).distinct()
+                        .join(met, ["hub", "id"], "left_anti"), "pairs")
+        more = written(confirm(pairs), "confirmed")
         if more.isEmpty():
             return labels
-        links = links.union(more)
+        met, links = met.union(pairs), links.union(more)
+        left = held.join(hubs.select("bucket").distinct(), "bucket", "left_semi")
+        members = (left.join(hubs.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti")
+                   .select("bucket", "id"))
+        draws *= 2

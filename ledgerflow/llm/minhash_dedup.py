@@ -8,8 +8,9 @@ if their sets have a Jaccard similarity of 0.8 or more.
 2. One hash per run deals a set into bins; the smallest hash of each bin is the
    signature. An empty bin borrows from a bin that a second hash picks for it.
 3. Five bins make a band, equal bands a bucket. Each bucket compares its members
-   with one hub (a star), so candidates grow with the documents.
-4. Candidates are confirmed on their full sets.
+   with a hub (a star), so candidates grow with the documents.
+4. Candidates whose signatures differ far more than chance allows are dropped; the
+   others are confirmed on their full sets.
 
 With 24 bands of 5 bins, two documents at similarity 0.8 miss every shared
 bucket with a chance of 7 in 100,000. Null ids are not allowed; a null or
@@ -32,8 +33,10 @@ from ledgerflow.sources.tables import read_table, spread
 
 BANDS, ROWS = 24, 5
 MIN_PERCENT = 80
-#: A hub's candidates are dealt to so many groups, each compared in one task.
-HUB_GROUPS = 64
+#: A hub's candidates are dealt to groups of about so many, each compared in one task.
+GROUP_SIZE = 64
+#: Standard deviations by which the share of equal bins may fall short of the similarity.
+SIGMAS = 5.5
 
 _BINS = BANDS * ROWS
 _BOUNDS = (np.arange(_BINS, dtype=np.float64) / _BINS * 2.0**64).astype(np.uint64)
@@ -78,12 +81,32 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not counts:
             continue
         keys = np.array(keys, np.uint64).view(np.int64)
-        buckets = bands(np.array(signatures))
+        signatures = np.array(signatures)
+        buckets = bands(signatures)
+        marks = mixed(signatures).astype(np.uint8)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * BANDS),
                                          pa.array(buckets.ravel()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), lists],
-            ["id", "n_shingles", "key1", "key2", "buckets"])
+            [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), lists,
+             pa.array([m.tobytes() for m in marks], pa.binary())],
+            ["id", "n_shingles", "key1", "key2", "buckets", "marks"])
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sizes and marks (one byte for each bin) allow the similarity asked for.
+
+    Sets smaller than the number of bins fill fewer bins, so their share of equal bins varies more.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, _BINS)
+                for c in ("marks", "hub_marks"))
+        sizes = np.sort([np.asarray(batch.column(c)) for c in ("n_shingles", "hub_shingles")], 0)
+        least = MIN_PERCENT / 100
+        spread_of_share = np.sqrt(least * (1 - least) / np.minimum(sizes[0], _BINS))
+        kept = (100 * sizes[0] >= MIN_PERCENT * sizes[1]) & ((a == b).mean(1) >= least - SIGMAS * spread_of_share)
+        yield batch.select(["hub", "id"]).filter(pa.array(kept))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +134,9 @@ def confirm_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     A hub's text travels once to each group of its candidates, and a task holds one hub at a time.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(HUB_GROUPS)).alias("part")
-    pairs = written(pairs.select("hub", part, "id"), "candidates")
+    groups = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
+    part = F.pmod(F.xxhash64("id"), "groups").alias("part")
+    pairs = written(pairs.join(groups, "hub").select("hub", part, "id"), "candidates")
     wanted = (pairs.withColumn("role", F.lit(1))
               .union(pairs.select("hub", "part", F.col("hub").alias("id"), F.lit(0)).distinct()))
     rows = wanted.join(texts, "id").select("hub", "part", "role", "id", "text")
@@ -128,22 +152,25 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = written(spread(texts).mapInArrow(
-        _sketches, "id long, n_shingles long, key1 long, key2 long, buckets array<long>"), "sketches")
+        _sketches, "id long, n_shingles long, key1 long, key2 long, buckets array<long>, marks binary"),
+        "sketches")
     same = ["n_shingles", "key1", "key2"]
     classes = written(sketches.where("n_shingles > 0").groupBy(*same)
-                      .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets")), "classes")
+                      .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"),
+                           F.first("marks").alias("marks")), "classes")
     shared = shared_buckets(classes.select(F.explode("buckets").alias("bucket"), "id"))
-    sizes = classes.select("id", F.col("n_shingles").alias("size"))
-    held = written(texts.join(shared.select("id").distinct(), "id", "left_semi"), "candidate-texts")
+    # A written list of ids alone is small enough to broadcast for long, so that no other texts travel.
+    wanted = written(shared.select("id").distinct(), "candidate-ids")
+    marked = written(classes.join(wanted, "id", "left_semi").select("id", "n_shingles", "marks"), "marks")
+    held = written(texts.join(wanted, "id", "left_semi"), "candidate-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        """Sets whose sizes differ too much can't be alike, so their texts need not travel."""
-        sized = pairs.join(sizes, "id").join(sizes.toDF("hub", "hub_size"), "hub")
-        close = 100 * F.least("size", "hub_size") >= MIN_PERCENT * F.greatest("size", "hub_size")
-        return confirm_texts(sized.where(close).select("hub", "id"), held)
+        """Signatures rule out most false candidates, so their texts need not travel."""
+        both = pairs.join(marked, "id").join(marked.toDF("hub", "hub_shingles", "hub_marks"), "hub")
+        return confirm_texts(written(both.mapInArrow(_plausible, "hub long, id long"), "plausible"), held)
 
     linked = link_in_stars(shared, confirm)
-    named = written(classes.drop("buckets").join(linked, "id", "left")
+    named = written(classes.drop("buckets", "marks").join(linked, "id", "left")
                     .select(*same, F.coalesce("component", "id").alias("component_id")), "classes")
     found = sketches.select("id", *same).join(named, same, "left")
     return found.select(F.col("id").alias(id_column), "n_shingles",
