@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ledgerflow.session import new_run_dir
 
 
+#: Rows of one number each that are sent whole to every executor, about 100 MB there.
+BROADCAST_ROWS = 4_000_000
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The frame, written to the shared folder and read back.
 
@@ -19,6 +23,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """A written one-column table of numbers, marked for broadcast if it has at most BROADCAST_ROWS rows.
+
+    Spares the other side of the join its shuffle; a longer table is joined by shuffling both.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def running_total(df: DataFrame, group: list[str], coarse: list[str], fine: list[str],
                   amount: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier rows of the group.
