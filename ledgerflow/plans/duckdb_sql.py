@@ -407,6 +407,31 @@ SELECT column_name, regexp_replace(regexp_replace(trim(cell), '[0-9]', '9', 'g')
 FROM bad GROUP BY 1, 2"""
 
 # Query name -> SQL stating its result.
+LEDGER_VERSION_HISTORY = """
+SELECT transaction_date, account_number, transaction_details, cheque_number, withdrawal_amount, deposit_amount,
+  balance_amount, write_seq AS from_seq,
+  lead(write_seq) OVER (PARTITION BY transaction_date, account_number ORDER BY write_seq) AS to_seq
+FROM ledger_upserts WHERE transaction_date IS NOT NULL AND account_number IS NOT NULL"""
+
+ACCOUNT_DAILY_BALANCES = f"""WITH {DECODED_MESSAGES},
+dated AS (SELECT *, CAST(transaction_date AS DATE) AS d FROM decoded
+  WHERE account_no IS NOT NULL AND epoch_ms(transaction_date) <> 0),
+days AS (SELECT account_no, CAST(unnest(range(min(d), max(d) + 1, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM dated GROUP BY account_no),
+closing AS (SELECT account_no, d, balance_amt, count(*) OVER (PARTITION BY account_no, d) AS n FROM dated
+  QUALIFY row_number() OVER (PARTITION BY account_no, d
+    ORDER BY transaction_date DESC, publish_ts DESC, topic_partition DESC, msg_offset DESC) = 1)
+SELECT days.account_no, day, balance_amt AS closing_balance, CASE WHEN d = day THEN n ELSE 0 END AS n_rows
+FROM days ASOF JOIN closing ON days.account_no = closing.account_no AND day >= d"""
+
+DATA_AVAILABILITY_BY_DAY = f"""WITH {BATCH_CLEAN}, {DECODED_MESSAGES},
+seen AS (SELECT CAST(transaction_date AS DATE) AS d, 1 AS b, 0 AS s FROM batch_clean
+    WHERE epoch_ms(transaction_date) <> 0
+  UNION ALL SELECT CAST(transaction_date AS DATE), 0, 1 FROM decoded WHERE epoch_ms(transaction_date) <> 0),
+days AS (SELECT CAST(unnest(range(min(d), max(d) + 1, INTERVAL 1 DAY)) AS DATE) AS day FROM seen)
+SELECT day, CAST(coalesce(sum(b), 0) AS BIGINT) AS batch_rows, CAST(coalesce(sum(s), 0) AS BIGINT) AS stream_rows
+FROM days LEFT JOIN seen ON d = day GROUP BY day"""
+
 BY_QUERY = {
     "ingest_statements": INGEST_STATEMENTS,
     "ingest_statements_legacy_target": INGEST_STATEMENTS_LEGACY_TARGET,
@@ -448,5 +473,8 @@ BY_QUERY = {
     "stream_upsert_amounts": UPSERT_AMOUNTS_BY_ID,
     "insert_literal_values": INSERT_LITERAL_VALUES,
     "ledger_key_history": LEDGER_KEY_HISTORY,
+    "ledger_version_history": LEDGER_VERSION_HISTORY,
+    "account_daily_balances": ACCOUNT_DAILY_BALANCES,
+    "data_availability_by_day": DATA_AVAILABILITY_BY_DAY,
     "rejected_cell_shapes": REJECTED_CELL_SHAPES,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import summaries
+from ledgerflow.operators import calendar, summaries
 from ledgerflow.plans import jobs
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
 from ledgerflow.session import new_run_dir, apply_session_rules
@@ -64,3 +64,9 @@ def ledger_key_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per ledger key: write count, first and last write sequence and time, distinct balances."""
     apply_session_rules(spark)
     return summaries.ledger_key_history(read_table(spark, sf_dir, "ledger_upserts"))
+
+
+def ledger_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value the keyed ledger held, with the writes between which it was current."""
+    apply_session_rules(spark)
+    return calendar.ledger_version_history(read_table(spark, sf_dir, "ledger_upserts"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import anomalies, checks, duplicates, summaries
+from ledgerflow.operators import anomalies, calendar, checks, duplicates, summaries
 from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import records as record_ops
 from ledgerflow.plans import jobs
@@ -81,6 +81,16 @@ def latest_balance_per_account(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.latest_balance_per_account(stream_rows(spark, sf_dir, POSITION + ("publish_ts",)))
 
 
+def account_daily_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each account text's end-of-day balance for every day between its first and last streamed row."""
+    return calendar.account_daily_balances(stream_rows(spark, sf_dir, POSITION + ("publish_ts",)))
+
+
+def data_availability_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows that the daily batch and the stream hold for every calendar day, days without data included."""
+    return calendar.data_availability_by_day(batch_clean_rows(spark, sf_dir), stream_rows(spark, sf_dir))
+
+
 def account_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per account text and UTC day of the streamed rows: rows, withdrawals, deposits and net flow."""
     return summaries.account_daily_totals(stream_rows(spark, sf_dir))

@@ -45,6 +45,9 @@ QUERIES = {
     "stream_upsert_amounts": stream_queries.stream_upsert_amounts,
     "insert_literal_values": keyed_queries.insert_literal_values,
     "ledger_key_history": keyed_queries.ledger_key_history,
+    "ledger_version_history": keyed_queries.ledger_version_history,
+    "account_daily_balances": topic_queries.account_daily_balances,
+    "data_availability_by_day": topic_queries.data_availability_by_day,
     "rejected_cell_shapes": batch_queries.rejected_cell_shapes,
 }
 
