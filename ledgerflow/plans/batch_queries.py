@@ -74,6 +74,13 @@ def statement_batch_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.rows
 
 
+def workbooks_to_clean_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored workbook files through new raw and clean tables; returns the clean rows with lineage."""
+    root = new_run_dir(spark, "workbooks_to_clean_table")
+    files = read_table(spark, sf_dir, "statement_workbooks").withColumnRenamed("file_path", "path")
+    return jobs.workbooks_to_clean_table(spark, files, read_table(spark, sf_dir, "target_catalog"), root).rows
+
+
 def clean_raw_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the raw table into a new clean table (signed amounts); returns the table."""
     root = new_run_dir(spark, "clean_raw_transactions")

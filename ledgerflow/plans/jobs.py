@@ -23,7 +23,8 @@ from ledgerflow.session import apply_session_rules
 from ledgerflow.sinks import tables as sink_tables
 from ledgerflow.sinks import topics as sink_topics
 from ledgerflow.sources.tables import target_schema
-from ledgerflow.sources.workbooks import read_workbooks
+from ledgerflow.sources.workbooks import (UNREADABLE_SCHEMA, decode_workbooks, read_workbooks,
+                                          unreadable_workbooks)
 
 log = logging.getLogger("ledgerflow")
 
@@ -173,6 +174,18 @@ def statement_batch_run(spark: SparkSession, sheet: DataFrame, catalog: DataFram
     return JobReport(cleaned, counts)
 
 
+def workbooks_to_clean_table(spark: SparkSession, files: DataFrame, catalog: DataFrame, root: str) -> JobReport:
+    """Workbooks given as (path, content) -> raw table -> clean table, safe to rerun.
+
+    See ``statement_batch_run``; files that cannot be read are listed in ``unreadable``.
+    """
+    unreadable = sink_tables.append_absent(spark, unreadable_workbooks(files), f"{root}/unreadable",
+                                           ["source_file"], schema=UNREADABLE_SCHEMA)
+    report = statement_batch_run(spark, decode_workbooks(files), catalog, root)
+    report.counts["unreadable_files_written"] = unreadable
+    return report
+
+
 def publish_records(spark: SparkSession, files: DataFrame, topic_path: str, quarantine_path: str,
                     staging_path: str, fmt: str = "parquet", mode: str = "append",
                     **options: str) -> JobReport:

@@ -35,6 +35,8 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 _ROW_TAG = "{%s}row" % _NS["m"]
+UNREADABLE_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+                                  T.StructField("reason", T.StringType())])
 # Rows per Arrow batch handed back to Spark.
 BATCH_ROWS = 10_000
 
@@ -131,6 +133,7 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iterfind("m:si", _NS)]
         dated = _date_styles(zf)
+        number = 0
         with zf.open(sheet_path) as sheet:
             for _, row in ElementTree.iterparse(sheet, events=("end",)):
                 if row.tag != _ROW_TAG:
@@ -144,7 +147,7 @@ def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     text = _cell_text(c, shared, dated, date1904)
                     if text is not None:
                         cells[col] = text
-                number = int(row.get("r"))
+                number = int(row.get("r", number + 1))
                 row.clear()
                 if cells:
                     yield number, cells
@@ -164,6 +167,16 @@ def workbook_rows(path: str, content: bytes, headers: dict[str, str]) -> Iterato
         yield out
 
 
+def reading_error(content: bytes) -> str | None:
+    """Why a file cannot be read as a workbook to its end; None if it can."""
+    try:
+        for _ in decode_first_sheet(content):
+            pass
+    except Exception as error:  # damaged archives and sheets fail in many ways
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
 def _decoder(headers: dict[str, str], schema_names: list[str], batch_rows: int):
     arrow_schema = pa.schema([("source_file", pa.string()), ("sheet_row", pa.int64())]
                              + [(n, pa.string()) for n in schema_names[2:]])
@@ -173,6 +186,8 @@ def _decoder(headers: dict[str, str], schema_names: list[str], batch_rows: int):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
+                if reading_error(content):
+                    continue
                 chunk = []
                 for r in workbook_rows(path, content, headers):
                     chunk.append({n: r.get(n) for n in schema_names})
@@ -184,20 +199,40 @@ def _decoder(headers: dict[str, str], schema_names: list[str], batch_rows: int):
     return decode
 
 
-def _decode_files(files: DataFrame, headers: dict[str, str], batch_rows: int = BATCH_ROWS) -> DataFrame:
+def _reading_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        errors = [reading_error(content) for content in batch.column("content").to_pylist()]
+        found = pa.RecordBatch.from_arrays([batch.column("path"), pa.array(errors, pa.string())],
+                                           ["source_file", "reason"])
+        yield found.filter(found.column("reason").is_valid())
+
+
+def unreadable_workbooks(files: DataFrame) -> DataFrame:
+    """(source_file, reason) of the files (path, content) that cannot be read as workbooks."""
+    return files.select("path", "content").mapInArrow(_reading_errors, UNREADABLE_SCHEMA)
+
+
+def decode_workbooks(files: DataFrame, headers: dict[str, str] = SHEET_HEADERS,
+                     batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Statement rows of the workbooks given as (path, content)."""
     names = STATEMENT_SHEET_SCHEMA.fieldNames()
     return files.select("path", "content").mapInArrow(_decoder(headers, names, batch_rows),
                                                       STATEMENT_SHEET_SCHEMA)
 
 
-def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
-                   headers: dict[str, str] = SHEET_HEADERS, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Every workbook under ``folder`` as statement rows; a folder without one is an error."""
+def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Path and content of every workbook under ``folder``; a folder without one is an error."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder))
     if files.select("path").limit(1).count() == 0:
         raise FileNotFoundError(f"no workbook matching {glob!r} under {folder}")
-    return _decode_files(files, headers, batch_rows)
+    return files
+
+
+def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx",
+                   headers: dict[str, str] = SHEET_HEADERS, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Every workbook under ``folder`` as statement rows; unreadable files give none."""
+    return decode_workbooks(workbook_files(spark, folder, glob), headers, batch_rows)
 
 
 def read_workbooks_stream(spark: SparkSession, folder: str, glob: str = "*.xlsx",
@@ -208,4 +243,4 @@ def read_workbooks_stream(spark: SparkSession, folder: str, glob: str = "*.xlsx"
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _decode_files(reader.load(folder), headers)
+    return decode_workbooks(reader.load(folder), headers)

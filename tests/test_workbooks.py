@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from ledgerflow.operators import statements
-from ledgerflow.sources.workbooks import read_workbooks
+from ledgerflow.plans import jobs
+from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.workbooks import read_workbooks, workbook_files
 from tests.xlsx_files import write_xlsx
 
 HEADER = ["Account No", "DATE", "TRANSACTION DETAILS", "CHQ.NO.", "VALUE DATE",
@@ -120,3 +122,24 @@ def test_large_sheet_comes_back_in_bounded_batches(spark):
     assert len(got) == 1000
     assert sorted(r.sheet_row for r in got) == list(range(2, 1002))
     assert {r.account_no for r in got} == {str(i) for i in range(1000)}
+
+
+def test_workbooks_reach_the_clean_table_past_a_damaged_file(spark, sf0001):
+    folder, root = _folder(), tempfile.mkdtemp(prefix="ledgerflow-clean-")
+    write_xlsx(os.path.join(folder, "good.xlsx"), [
+        HEADER,
+        ["409000611074'", ("date", 45292.5), "TRF FROM ACME", 873, None, 100.5, None, -1000, ".", None],
+        ["12", None, "bad amount", None, None, "ten", None, None, None, None]])
+    with open(os.path.join(folder, "damaged.xlsx"), "wb") as f:  # made up: no archive at all
+        f.write(b"not a workbook")
+    for run in range(2):
+        report = jobs.workbooks_to_clean_table(spark, workbook_files(spark, folder),
+                                               read_table(spark, sf0001, "target_catalog"), root)
+        assert report.counts["unreadable_files_written"] == 1 - run
+        assert (report.counts["rows_read"], report.counts["rows_rejected"]) == (2, 1)
+        row, = spark.read.parquet(f"{root}/clean").collect()
+        assert (row.account_number, row.transaction_date, row.transaction_details, row.cheque_number) == (
+            "409000611074", dt.datetime(2024, 1, 1, 12), "TRF FROM ACME", "873")
+        assert (row.withdrawal_amount, row.deposit_amount, row.balance_amount) == (100.5, 0.0, -1000.0)
+        assert spark.read.parquet(f"{root}/raw").count() == 1
+    assert "damaged.xlsx" in spark.read.parquet(f"{root}/unreadable").first().source_file
