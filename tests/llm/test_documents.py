@@ -60,6 +60,29 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert component[3] == 1 and component[9] == 8
 
 
+def test_links_between_copies_that_are_unlike_their_hub(spark, monkeypatch):
+    """Copies of one text with different edits, most pairs near the limit; also with buckets split into blocks."""
+    rng = random.Random(5)
+    base, copies = prose(9, 150).split(), {}
+    for i in range(60):
+        words_of_copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 6)):
+            words_of_copy[at] = f"edit{i}x{at}"
+        copies[i] = " ".join(words_of_copy)
+    sets = {i: {tuple(t.split()[k:k + 4]) for k in range(147)} for i, t in copies.items()}
+    component = {i: i for i in sets}
+    for _ in range(6):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    assert len(set(component.values())) > 1
+    for members in (2048, 40):
+        monkeypatch.setattr(minhash_dedup, "BLOCK_MEMBERS", members)
+        found = minhash_dedup.near_duplicates(frame(spark, copies)).collect()
+        assert {r.doc_id: r.component_id for r in found} == component
+
+
 def test_quality_counts_match_plain_python(spark, texts):
     found = {r.doc_id: r for r in quality_rules.judge_quality(frame(spark, texts)).collect()}
     for i, text in texts.items():
