@@ -7,7 +7,9 @@ Vectors are linked if their cosine is 0.95 or more, in double precision.
    dimensions and decodes each block to its nearest point of the E8 lattice; the
    three points name a cell. A vector also enters three neighbouring cells, in
    which one block takes the nearest point of the lattice's other half instead.
-3. Each cell compares its members with one hub; confirmed links give components.
+3. Each cell compares its members with one hub; links give components. Members of a
+   cell that still lie in different components are all compared with each other,
+   first on vectors rounded to one byte for each number, within that error.
 4. All links lie inside components, so exact link counts come from comparing the
    members of each component, in blocks that bound what a task holds.
 
@@ -18,14 +20,14 @@ are null or zero, or hold null or non-finite components, link with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import link_in_stars, shared_buckets
+from ledgerflow.llm.components import link_members, shared_buckets
 from ledgerflow.llm.tables import written
 from ledgerflow.llm.wordhash import mixed
 from ledgerflow.sources.tables import read_table, spread
@@ -122,6 +124,43 @@ def _link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(block)
 
 
+def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors as whole numbers up to 127, one byte each."""
+    for batch in batches:
+        marks = [np.rint(u * (127 / np.abs(u).max())).astype(np.int8).tobytes()
+                 for u in map(np.asarray, (row.values for row in batch.column("unit")))]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(map(len, marks), pa.int64()), pa.array(marks, pa.binary())],
+            ["id", "size", "marks"])
+
+
+def _perhaps_near(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether the rounded vectors allow the cosine asked for."""
+    sizes = block.column("size").to_numpy()
+    width = int(sizes.max())
+    marks = b"".join(m.ljust(width, b"\0") for m in block.column("marks").to_pylist())
+    vectors = np.frombuffer(marks, np.int8).reshape(-1, width).astype(np.float32)
+    length = np.linalg.norm(vectors, axis=1)
+    vectors /= length[:, None]
+    # Rounding moves each number by one half at most, which turns a vector by no more than this angle.
+    turned = np.arcsin(np.minimum(1, np.sqrt(sizes) / 2 / length))
+
+    def near(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        widest = np.minimum(np.pi, np.arccos(MIN_COSINE) + turned[rows, None] + turned[others])
+        return (vectors[rows] @ vectors[others].T >= np.cos(widest) - 1e-5) & (sizes[rows, None] == sizes[others])
+    return near
+
+
+def _near(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether vectors have the cosine asked for."""
+    unit = block.column("unit").combine_chunks()
+    sizes = np.diff(np.asarray(unit.offsets))
+    vectors = np.zeros((len(sizes), sizes.max()))
+    vectors[np.arange(sizes.max()) < sizes[:, None]] = np.asarray(unit.flatten())
+    return lambda rows, others: ((vectors[rows] @ vectors[others].T >= MIN_COSINE)
+                                 & (sizes[rows, None] == sizes[others]))
+
+
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
@@ -142,14 +181,14 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
         "wide", lambda x: x / F.col("norm")).alias("unit")), "vector-classes")
     units = classes.select("id", "unit")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        hubs = units.select(F.col("id").alias("hub"), F.col("unit").alias("hub_unit"))
-        return (pairs.join(hubs, "hub").join(units, "id")
-                .where((F.size("unit") == F.size("hub_unit"))
-                       & (_dot(F.col("unit"), F.col("hub_unit")) >= MIN_COSINE)).select("hub", "id"))
-
     members = spread(units).mapInArrow(_members, "bucket long, id long").distinct()
-    linked = link_in_stars(shared_buckets(members), confirm)
+    shared = shared_buckets(members)
+    hubs = units.select(F.col("id").alias("hub"), F.col("unit").alias("hub_unit"))
+    links = written(shared.where("id != hub").select("hub", "id").distinct().join(hubs, "hub").join(units, "id")
+                    .where((F.size("unit") == F.size("hub_unit"))
+                           & (_dot(F.col("unit"), F.col("hub_unit")) >= MIN_COSINE)).select("hub", "id"), "confirmed")
+    marked = written(units.mapInArrow(_rounded, "id long, size long, marks binary"), "marks")
+    linked = link_members(shared, links, marked, units, _perhaps_near, _near)
     sides = written(linked.groupBy("component").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("sides")), "sides")
     blocks = (linked.join(sides, "component")
               .withColumn("side", F.pmod(F.xxhash64("id"), "sides").cast("int"))

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from ledgerflow.llm import embedding_dedup, html_text, url_filter
+from ledgerflow.llm import components, embedding_dedup, html_text, url_filter
 
 
 def test_addresses(spark):
@@ -82,3 +82,29 @@ def test_vector_links_match_brute_force(spark):
     assert links.sum() >= 0.99 * (linked.sum() - n) and (links <= linked.sum(1) - 1).all()
     assert np.mean([found[i].component_id == component[i] for i in range(n)]) > 0.97
     assert all(found[i].n_links == 0 and found[i].kept for i in range(n, len(rows)))
+
+
+def test_all_links_of_crowded_cells(spark, monkeypatch):
+    """Many vectors of one region that are unlike each other, and a few pairs; also with cells split into blocks."""
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=64)
+    centre /= np.linalg.norm(centre)
+    vectors = centre + rng.normal(size=(1500, 64)) * 0.42 / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = rng.normal(size=(3, 64))
+    aside -= (aside * vectors[-3:]).sum(1, keepdims=True) * vectors[-3:]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.vstack([vectors, 0.955 * vectors[-3:] + math.sqrt(1 - 0.955**2) * aside])
+    vectors = vectors.astype(np.float32).astype(float)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells = [set(c) for c in embedding_dedup.cells(unit).tolist()]
+    linked = [(a, b) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1)).tolist() if cells[a] & cells[b]]
+    component = np.arange(len(unit))
+    for a, b in linked:
+        component[component == max(component[a], component[b])] = min(component[a], component[b])
+    assert 0 < len(linked) < 10
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    for members in (2048, 50):
+        monkeypatch.setattr(components, "BLOCK_MEMBERS", members)
+        found = {r.vec_id: r.component_id for r in embedding_dedup.near_vectors(rows).collect()}
+        assert [found[i] for i in range(len(unit))] == component.tolist()
