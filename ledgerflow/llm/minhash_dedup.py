@@ -13,8 +13,8 @@ if their sets have a Jaccard similarity of 0.8 or more.
    others are confirmed on their full sets.
 5. A star misses links between members that are unlike its hub. So a bucket that
    still holds several components compares them inside one task, which returns at
-   most one link for each member. Very large buckets are dealt anew to blocks of
-   bounded size until a round links nothing more.
+   most one link for each member. Very large buckets are dealt to blocks of bounded
+   size, and blocks are compared with each other.
 
 With 24 bands of 5 bins, two documents at similarity 0.8 miss every shared
 bucket with a chance of 7 in 100,000. Null ids are not allowed; a null or
@@ -23,15 +23,14 @@ wordless text has an empty set and links with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components, shared_buckets
+from ledgerflow.llm.components import link_members, shared_buckets
 from ledgerflow.llm.tables import broadcast_if_small, written
 from ledgerflow.llm.wordhash import mixed, shingle_sets
 from ledgerflow.sources.tables import read_table, spread
@@ -40,8 +39,6 @@ BANDS, ROWS = 24, 5
 MIN_PERCENT = 80
 #: A hub's candidates are dealt to groups of about so many, each compared in one task.
 GROUP_SIZE = 64
-#: Members and shingles of a bucket that one task compares at once.
-BLOCK_MEMBERS, BLOCK_SHINGLES = 2048, 4_000_000
 #: Standard deviations by which the share of equal bins may fall short of the similarity.
 SIGMAS = 5.5
 
@@ -124,43 +121,10 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["hub", "id"]).filter(pa.array(kept))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each (bucket, block), which follow one another."""
-    held, last = [], None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        bucket, block = (np.asarray(batch.column(c)) for c in ("bucket", "block"))
-        cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
-        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
-            if held and last != (bucket[start], block[start]):
-                yield pa.Table.from_batches(held)
-                held = []
-            last = bucket[start], block[start]
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _outside(component: np.ndarray) -> np.ndarray:
-    """Members outside the largest component; each pair across components has one of them."""
-    names, at, counts = np.unique(component, return_inverse=True, return_counts=True)
-    return np.flatnonzero(at != counts.argmax())
-
-
-def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of a block that may be similar to a member of another component."""
-    for block in _blocks(batches):
-        component, sizes = (block.column(c).to_numpy() for c in ("component", "n_shingles"))
-        marks = _mark_rows(block.column("marks"))
-        outside = _outside(component)
-        kept = np.zeros(len(component), bool)
-        for rows in np.array_split(outside, len(outside) * len(marks) * _BINS // 2**24 + 1):
-            near = _alike(marks[rows, None], marks, sizes[rows, None], sizes) & (component[rows, None] != component)
-            kept |= near.any(0)
-            kept[rows] |= near.any(1)
-        if kept.any():
-            yield from block.select(["bucket", "block", "id", "component"]).filter(pa.array(kept)).to_batches()
+def _perhaps_similar(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether sizes and marks allow the similarity asked for."""
+    sizes, marks = block.column("size").to_numpy(), _mark_rows(block.column("marks"))
+    return lambda rows, others: _alike(marks[rows, None], marks[others], sizes[rows, None], sizes[others])
 
 
 def common_shingles(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
@@ -180,24 +144,15 @@ def common_shingles(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     return common
 
 
-def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (hub, id) that join the components of a block, none of them superfluous."""
-    for block in _blocks(batches):
-        ids, component = (block.column(c).to_numpy() for c in ("id", "component"))
-        sets = list(shingle_sets(block.column("text").combine_chunks()))
-        sizes = np.array([len(s) for s in sets])
-        outside = _outside(component)
-        common = common_shingles(sets, outside).astype(np.int64)
-        near = ((100 * common >= MIN_PERCENT * (sizes[outside, None] + sizes - common))
-                & (component[outside, None] != component))
-        joined, links = component.copy(), []
-        for row, linked in zip(outside, near):
-            for other in np.flatnonzero(linked):
-                if joined[row] != joined[other]:
-                    joined[joined == joined[other]] = joined[row]
-                    links.append(sorted((int(ids[row]), int(ids[other]))))
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["hub", "id"])
+def _similar(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether full sets are similar enough."""
+    sets = list(shingle_sets(block.column("text").combine_chunks()))
+    sizes = np.array([len(s) for s in sets])
+
+    def similar(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        common = common_shingles(sets, rows)[:, others].astype(np.int64)
+        return 100 * common >= MIN_PERCENT * (sizes[rows, None] + sizes[others] - common)
+    return similar
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,38 +190,6 @@ def confirm_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_confirmed, "hub long, id long"))
 
 
-def link_components(shared: DataFrame, links: DataFrame, marked: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, component) after linking all components that meet in a bucket and have similar members.
-
-    ``shared`` has the members (bucket, id) of buckets, ``links`` the confirmed pairs
-    (hub, id) so far, ``marked`` (id, n_shingles, marks) and ``texts`` (id, text).
-    """
-    members = written(shared.select("bucket", "id").join(marked.select("id", "n_shingles"), "id"), "members")
-    turn = 0
-    while True:
-        labels = components(links.toDF("a", "b"))
-        held = written(members.join(labels, "id", "left")
-                       .select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "held")
-        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
-        split = written(held.groupBy("bucket")
-                        .agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
-                        .where((F.col("low") < F.col("high")) & ((F.col("blocks") > 1) | F.lit(turn == 0)))
-                        .select("bucket", "blocks"), "split")
-        block = F.pmod(F.xxhash64("id", "bucket", F.lit(turn)), "blocks").alias("block")
-        dealt = (held.join(split, "bucket").select("bucket", block, "id", "component")
-                 .join(marked, "id").repartition("bucket", "block").sortWithinPartitions("bucket", "block"))
-        undecided = written(dealt.mapInArrow(_undecided, "bucket long, block long, id long, component long"),
-                            "undecided")
-        more = written(undecided.join(texts, "id").repartition("bucket", "block")
-                       .sortWithinPartitions("bucket", "block").mapInArrow(_block_links, "hub long, id long"),
-                       "block-links")
-        if more.isEmpty():
-            return labels
-        links, turn = links.union(more), turn + 1
-        if split.where("blocks > 1").isEmpty():
-            return components(links.toDF("a", "b"))
-
-
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every document.
 
@@ -289,7 +212,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     both = pairs.join(marked, "id").join(marked.toDF("hub", "hub_shingles", "hub_marks"), "hub")
     plausible = written(both.mapInArrow(_plausible, "hub long, id long"), "plausible")
     links = written(confirm_texts(plausible, held), "confirmed")
-    linked = link_components(shared, links, marked, held)
+    linked = link_members(shared, links, marked.withColumnRenamed("n_shingles", "size"), held,
+                          _perhaps_similar, _similar)
     named = written(classes.drop("buckets", "marks").join(linked, "id", "left")
                     .select(*same, F.coalesce("component", "id").alias("component_id")), "classes")
     found = sketches.select("id", *same).join(named, same, "left")

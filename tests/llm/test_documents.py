@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerflow.llm import language_id, minhash_dedup, mixing, packing, quality_rules, token_counts, toxicity
+from ledgerflow.llm import (components, language_id, minhash_dedup, mixing, packing, quality_rules, token_counts,
+                            toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = "stone river lamp green walk seven paper cloud music table north bread candle garden silver window".split()
@@ -77,8 +78,8 @@ def test_links_between_copies_that_are_unlike_their_hub(spark, monkeypatch):
                 if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     component[a] = component[b] = min(component[a], component[b])
     assert len(set(component.values())) > 1
-    for members in (2048, 40):
-        monkeypatch.setattr(minhash_dedup, "BLOCK_MEMBERS", members)
+    for members in (2048, 40, 4):
+        monkeypatch.setattr(components, "BLOCK_MEMBERS", members)
         found = minhash_dedup.near_duplicates(frame(spark, copies)).collect()
         assert {r.doc_id: r.component_id for r in found} == component
 
