@@ -39,8 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    return _without_rejected(docs, near_duplicates(docs))
+    """One document of each group of near duplicates by runs of five words, that with the smallest id."""
+    return _without_rejected(docs, near_duplicates(docs, shingle_words=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate documents by one-permutation hashing.
 
-A text is the set of its distinct runs of four words (words are runs of
+A text is the set of its distinct runs of a few words (words are runs of
 characters other than white space; A-Z count as a-z). Two documents are linked
 if their sets have a Jaccard similarity of 0.8 or more.
 
@@ -24,6 +24,7 @@ wordless text has an empty set and links with nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import link_members, shared_buckets
 from ledgerflow.llm.tables import broadcast_if_small, written
-from ledgerflow.llm.wordhash import mixed, shingle_sets
+from ledgerflow.llm.wordhash import SHINGLE_WORDS, mixed, shingle_sets
 from ledgerflow.sources.tables import read_table, spread
 
 BANDS, ROWS = 24, 5
@@ -75,10 +76,10 @@ def bands(signatures: np.ndarray) -> np.ndarray:
     return mixed((rows * _ROW).sum(-1, dtype=np.uint64) + _BAND).view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, keys, signatures = [], [], []
-        for s in shingle_sets(batch.column("text")):
+        for s in shingle_sets(batch.column("text"), shingle_words):
             counts.append(len(s))
             keys.append((s.sum(dtype=np.uint64), mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
             signatures.append(signature(s) if len(s) else np.zeros(_BINS, np.uint64))
@@ -144,9 +145,9 @@ def common_shingles(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     return common
 
 
-def _similar(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+def _similar(shingle_words: int, block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Whether full sets are similar enough."""
-    sets = list(shingle_sets(block.column("text").combine_chunks()))
+    sets = list(shingle_sets(block.column("text").combine_chunks(), shingle_words))
     sizes = np.array([len(s) for s in sets])
 
     def similar(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -155,13 +156,13 @@ def _similar(block: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     return similar
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (hub, part, role): the hub's own row (role 0) comes before its candidates."""
     held, own = None, None
     for batch in batches:
         hubs, ids = [], []
         rows = zip(batch.column("hub").to_pylist(), batch.column("id").to_pylist(),
-                   batch.column("role").to_pylist(), shingle_sets(batch.column("text")))
+                   batch.column("role").to_pylist(), shingle_sets(batch.column("text"), shingle_words))
         for hub, i, role, s in rows:
             if role == 0:
                 held, own = hub, s
@@ -175,7 +176,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hubs, pa.int64()), pa.array(ids, pa.int64())], ["hub", "id"])
 
 
-def confirm_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm_texts(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """The (hub, id) pairs whose full sets are similar enough; ``texts`` has (id, text).
 
     A hub's text travels once to each group of its candidates, and a task holds one hub at a time.
@@ -187,18 +188,19 @@ def confirm_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
               .union(pairs.select("hub", "part", F.col("hub").alias("id"), F.lit(0)).distinct()))
     rows = wanted.join(texts, "id").select("hub", "part", "role", "id", "text")
     return (rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role")
-            .mapInArrow(_confirmed, "hub long, id long"))
+            .mapInArrow(partial(_confirmed, shingle_words), "hub long, id long"))
 
 
-def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id, kept) for every document.
+def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(id, n_shingles, component_id, kept) for every document, compared by runs of ``shingle_words`` words.
 
     ``component_id`` is the smallest id that links reach and ``kept`` marks that
     document. Repeated ids give repeated rows.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = written(spread(texts).mapInArrow(
-        _sketches, "id long, n_shingles long, key1 long, key2 long, buckets array<long>, marks binary"),
+        partial(_sketches, shingle_words), "id long, n_shingles long, key1 long, key2 long, buckets array<long>, marks binary"),
         "sketches")
     same = ["n_shingles", "key1", "key2"]
     classes = written(sketches.where("n_shingles > 0").groupBy(*same)
@@ -211,9 +213,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     pairs = written(shared.where("id != hub").select("hub", "id").distinct(), "pairs")
     both = pairs.join(marked, "id").join(marked.toDF("hub", "hub_shingles", "hub_marks"), "hub")
     plausible = written(both.mapInArrow(_plausible, "hub long, id long"), "plausible")
-    links = written(confirm_texts(plausible, held), "confirmed")
+    links = written(confirm_texts(plausible, held, shingle_words), "confirmed")
     linked = link_members(shared, links, marked.withColumnRenamed("n_shingles", "size"), held,
-                          _perhaps_similar, _similar)
+                          _perhaps_similar, partial(_similar, shingle_words))
     named = written(classes.drop("buckets", "marks").join(linked, "id", "left")
                     .select(*same, F.coalesce("component", "id").alias("component_id")), "classes")
     found = sketches.select("id", *same).join(named, same, "left")
@@ -224,4 +226,4 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)

@@ -14,13 +14,14 @@ SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 #: Bytes of text worked on at once; bounds the memory of a task.
 BLOCK_BYTES = 1 << 20
+#: Words of a run where a caller names no other number.
 SHINGLE_WORDS = 4
 
 _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PLACE = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+_PLACE_SEED = 20240502
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -78,22 +79,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, start_bytes: int = 0) ->
     return out
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """For every text its distinct runs of four words as sorted 64-bit hashes.
+def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For every text its distinct runs of ``size`` words as sorted 64-bit hashes.
 
-    A text with one to three words has one run, all its words; one without words has none.
+    A text with fewer words has one run, all its words; one without words has none.
     """
+    places = np.random.default_rng(_PLACE_SEED).integers(1, 2**63, size, dtype=np.uint64) | np.uint64(1)
     for _, data, offsets in text_blocks(column):
         words, counts = word_hashes(data, offsets)
-        runs = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
-        for i, place in enumerate(_PLACE):
+        runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
+        for i, place in enumerate(places):
             runs += words[i:i + len(runs)] * place
         runs = mixed(runs)
         ends = np.cumsum(counts)
         for end, n in zip(ends.tolist(), counts.tolist()):
-            if n >= SHINGLE_WORDS:
-                yield np.unique(runs[end - n:end - SHINGLE_WORDS + 1])
+            if n >= size:
+                yield np.unique(runs[end - n:end - size + 1])
             elif n:
-                yield mixed((words[end - n:end] * _PLACE[:n]).sum(keepdims=True, dtype=np.uint64) + np.uint64(n))
+                yield mixed((words[end - n:end] * places[:n]).sum(keepdims=True, dtype=np.uint64) + np.uint64(n))
             else:
                 yield np.zeros(0, np.uint64)

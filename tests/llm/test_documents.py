@@ -84,6 +84,15 @@ def test_links_between_copies_that_are_unlike_their_hub(spark, monkeypatch):
         assert {r.doc_id: r.component_id for r in found} == component
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    """Six scattered edits in 250 words leave a similarity above 0.8 on four words and below it on five."""
+    base = [f"w{i}" for i in range(250)]
+    edited = [f"edit{i}" if i % 40 == 20 else w for i, w in enumerate(base)]
+    documents = frame(spark, {1: " ".join(base), 2: " ".join(edited)})
+    assert minhash_dedup.near_duplicates(documents).where("kept").count() == 1
+    assert corpus_pipeline.drop_near_duplicates(spark, documents, "").count() == 2
+
+
 def test_quality_counts_match_plain_python(spark, texts):
     found = {r.doc_id: r for r in quality_rules.judge_quality(frame(spark, texts)).collect()}
     for i, text in texts.items():
