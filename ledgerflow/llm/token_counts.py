@@ -23,6 +23,8 @@ from ledgerflow.sources.tables import read_table, spread
 CACHE_COLUMNS = "tokenizer string, content binary, n_tokens long"
 #: Texts encoded at once, and their characters: bounds a task's memory.
 BATCH_TEXTS, BATCH_CHARACTERS = 64, 200_000
+#: Digests that are sent whole to every executor, about 100 MB there.
+BROADCAST_CONTENTS = 1_000_000
 
 
 @cache
@@ -81,10 +83,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
                  else spark.createDataFrame([], CACHE_COLUMNS))
         return table.where(F.col("tokenizer") == version).select("content", "n_tokens")
 
-    # The smallest id stands for a content; its text is fetched by id, so copies' texts stay where they are.
-    missing = written(digests.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-                      .join(stored(), "content", "left_anti"), "misses")
-    texts = documents.select("doc_id", text.alias("text")).join(missing, "doc_id").select("content", "text")
+    missing = written(digests.select("content").distinct().join(stored(), "content", "left_anti"), "misses")
+    texts = documents.select(F.unhex(F.sha2(text, 256)).alias("content"), text.alias("text"))
+    if missing.count() <= BROADCAST_CONTENTS:
+        # Texts with stored counts then stay where they are.
+        texts = texts.join(F.broadcast(missing), "content", "left_semi")
+    texts = (texts.groupBy("content").agg(F.first("text").alias("text")).join(missing, "content", "left_semi")
+             .select("content", "text"))
     (texts.mapInArrow(_encoder(tokenizer_path), "content binary, n_tokens long")
      .select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache_path))
     counts = written(stored().groupBy("content").agg(F.min("n_tokens").alias("n_tokens")), "counts")

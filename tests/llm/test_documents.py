@@ -208,6 +208,14 @@ def test_token_counts_reuse_the_cache(spark, texts, tmp_path):
         assert spark.read.parquet(cache).count() == len({t or "" for t in rows.values()})
 
 
+def test_token_counts_of_missing_and_repeated_ids(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(None, "one two three", "en", "a", 0), (1, "one", "en", "a", 0), (1, prose(1, 50), "en", "a", 0)]
+    found = token_counts.count_tokens(spark.createDataFrame(rows, SCHEMA), path, f"{tmp_path}/cache").collect()
+    count = token_counts._tokenizer(path)
+    assert sorted((r.n_bytes, r.n_tokens) for r in found) == sorted((len(r[1]), *count([r[1]])) for r in rows)
+
+
 def test_empty_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
