@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.minhash_dedup import near_duplicates
 from ledgerflow.llm.mixing import mix_sources
-from ledgerflow.llm.packing import pack, word_count
+from ledgerflow.llm.packing import pack
 from ledgerflow.llm.quality_rules import judge_quality
 from ledgerflow.llm.tables import written
+from ledgerflow.llm.token_counts import new_counts
 from ledgerflow.llm.toxicity import score_toxicity
 from ledgerflow.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Batches of documents of similar length, filled in the order in which the files hold the documents."""
     stored = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
                          F.col("_metadata.row_index").alias("row"))
-    return pack(stored, word_count(F.col("text")), order=["file", "row"])
+    return pack(new_counts(stored, ("doc_id", "file", "row")), F.col("n_tokens"), order=["file", "row"])
 
 
 STAGES = [

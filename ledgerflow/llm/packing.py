@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.tables import running_total, written
+from ledgerflow.llm.token_counts import new_counts
 from ledgerflow.sources.tables import read_table
 
 BUCKETS = 16
@@ -83,5 +84,5 @@ def pack(documents: DataFrame, lengths: Column, order: list[str] | None = None,
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Length buckets and batches of the ``documents`` table, with words as tokens."""
-    return pack(read_table(spark, folder, "documents"), word_count(F.col("text")))
+    """Length buckets and batches of the ``documents`` table."""
+    return pack(new_counts(read_table(spark, folder, "documents")), F.col("n_tokens"))

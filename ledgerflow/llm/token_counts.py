@@ -62,8 +62,9 @@ def _encoder(path: str):
     return encoded
 
 
-def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) for every document.
+def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str,
+                 columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The given columns, n_bytes and n_tokens for every document.
 
     ``tokenizer_path`` is a .json or .model file that every executor can read;
     ``cache_path`` is the folder of the stored counts, made on first use. Only one
@@ -74,8 +75,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     with open(tokenizer_path, "rb") as file:
         version = hashlib.file_digest(file, "sha256").hexdigest()
     text = F.coalesce("text", F.lit(""))
-    digests = written(spread(documents.select("doc_id", "text")).select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+    digests = written(spread(documents.select(*columns, "text")).select(
+        *columns, F.octet_length(text).cast("long").alias("n_bytes"),
         F.unhex(F.sha2(text, 256)).alias("content")), "digests")
 
     def stored() -> DataFrame:
@@ -93,14 +94,18 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     (texts.mapInArrow(_encoder(tokenizer_path), "content binary, n_tokens long")
      .select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache_path))
     counts = written(stored().groupBy("content").agg(F.min("n_tokens").alias("n_tokens")), "counts")
-    return digests.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
+    return digests.join(counts, "content").select(*columns, "n_bytes", "n_tokens")
 
 
-def document_tokens(spark: SparkSession, folder: str, context: int = 1024) -> DataFrame:
-    """Tokens of every document of the ``documents`` table, with a cache of this run's own.
+def new_counts(documents: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``count_tokens`` with a cache of this run's own.
 
     The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = count_tokens(read_table(spark, folder, "documents"), path, new_run_dir(spark, "token-cache"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > context)
+    return count_tokens(documents, path, new_run_dir(documents.sparkSession, "token-cache"), columns)
+
+
+def document_tokens(spark: SparkSession, folder: str, context: int = 1024) -> DataFrame:
+    """Tokens of every document of the ``documents`` table."""
+    return new_counts(read_table(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > context)

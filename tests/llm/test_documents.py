@@ -194,6 +194,17 @@ def test_batches_keep_the_budget(spark, texts):
         assert len(places) == 1 or len(places) * padded <= 300
 
 
+def test_batches_are_measured_in_tokens(spark, tmp_path):
+    """A long text without spaces is one word but many tokens."""
+    texts = {1: "river" * 400, 2: prose(1, 30)}
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    count = token_counts._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {i: count([t])[0] for i, t in texts.items()}
+    assert {r.doc_id: r.n_tokens for r in packing.packed_documents(spark, str(tmp_path)).collect()} == want
+    stored = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.n_tokens for r in corpus_pipeline.pack_batches(spark, stored, "").collect()} == want
+
+
 def test_token_counts_reuse_the_cache(spark, texts, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
