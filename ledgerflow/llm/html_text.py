@@ -2,18 +2,18 @@
 
 Markup gives the blocks of a page, those inside its article, and those that are
 plainly not text of the page (menus, footers, adverts, forms, scripts, comments).
-The words of the remaining blocks of many pages of one host are joined into one
-stream, whose suffixes are sorted by their first eight words. Neighbours that
-agree there are repeated runs; runs found on two or more pages are boilerplate.
-Outside an article their words go and unique runs stay. An article keeps what it
-shares with other pages, such as a copied passage, and a page that is repeated as a
-whole is a copy and keeps its text.
+Every run of eight words of the remaining blocks gets a key, and equal keys of all
+pages of a host meet. Runs found on two or more pages are boilerplate. Outside an
+article their words go and unique runs stay. An article keeps what it shares with
+other pages, such as a copied passage, and a page whose whole text another page of
+the host holds too is a copy and keeps it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -21,15 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import written
-from ledgerflow.llm.wordhash import word_hashes
+from ledgerflow.llm.tables import broadcast_if_small, written
+from ledgerflow.llm.wordhash import mixed, text_blocks, word_hashes
 from ledgerflow.sources.tables import read_table, spread
 
 RUN_WORDS = 8
-#: Pages of a host whose words are sorted together.
-STREAM_PAGES, STREAM_CHARACTERS = 256, 4_000_000
-#: Share of a page's words in repeated runs from which it counts as a copy of another page.
-COPY_SHARE = 0.8
+_PLACE = np.random.default_rng(11).integers(1, 2**63, RUN_WORDS, dtype=np.uint64) | np.uint64(1)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
 _RAW = frozenset(["script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"])
@@ -88,30 +85,22 @@ def blocks(html: str) -> list[tuple[str, bool]]:
                 skipping, skipped = name, 1
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which words of a stream lie in runs of RUN_WORDS words found on two or more pages.
+def text_keys(host: str, words: np.ndarray) -> np.ndarray:
+    """Keys of a page's text, given its hashed words: one for the whole, then one for each run of RUN_WORDS words."""
+    whole, salt = (np.frombuffer(blake2b(x, digest_size=8).digest(), np.uint64)
+                   for x in (host.encode() + b"\n" + words.tobytes(), host.encode()))
+    runs = np.zeros(max(0, len(words) - RUN_WORDS + 1), np.uint64)
+    for i, place in enumerate(_PLACE):
+        runs += words[i:i + len(runs)] * place
+    return np.concatenate([whole, mixed(mixed(runs) + salt)]).view(np.int64)
 
-    ``page`` numbers the words' pages and rises. Sorting suffixes by 1, 2, 4 and then
-    8 words takes one sort of pairs of ranks for each doubling.
-    """
-    covered = np.zeros(len(words) + 1, np.int64)
-    if len(words) < RUN_WORDS:
-        return covered[:-1] > 0
-    rank = np.unique(words, return_inverse=True)[1]
-    size = 1
-    while size < RUN_WORDS:
-        rank = np.unique(rank[:-size] * len(words) + rank[size:], return_inverse=True)[1]
-        size *= 2
-    inside = np.flatnonzero(page[:len(rank)] == page[RUN_WORDS - 1:])
-    suffixes = inside[np.argsort(rank[inside], kind="stable")]
-    if not len(suffixes):
-        return covered[:-1] > 0
-    first = np.flatnonzero(np.append(True, np.diff(rank[suffixes]) != 0))
-    last = np.append(first[1:], len(suffixes)) - 1
-    shared = page[suffixes[first]] != page[suffixes[last]]
-    starts = suffixes[np.repeat(shared, last - first + 1)]
+
+def repeated_words(repeated_runs: np.ndarray, n: int) -> np.ndarray:
+    """Which of a page's ``n`` words lie in repeated runs, given for each run whether it is one."""
+    covered = np.zeros(n + 1, np.int64)
+    starts = np.flatnonzero(repeated_runs)
     covered[starts] += 1
-    np.subtract.at(covered, starts + RUN_WORDS, 1)
+    covered[starts + RUN_WORDS] -= 1
     return covered[:-1].cumsum() > 0
 
 
@@ -126,29 +115,16 @@ def _unique_words(words: list[str], repeated: np.ndarray) -> str:
     return " ".join(w for w, r in zip(words, repeated) if not r)
 
 
-def main_texts(pages: list[list[tuple[str, bool]]]) -> list[tuple[str, int]]:
-    """(text, words in runs that other pages repeat) of pages of one host, given their blocks."""
-    streams = ["\n".join(text for text, _ in page).encode() for page in pages]
-    offsets = np.concatenate([[0], np.cumsum([len(s) for s in streams])]).astype(np.int64)
-    hashes, counts = word_hashes(np.frombuffer(b"".join(streams), np.uint8), offsets)
-    repeated = repeated_words(hashes, np.repeat(np.arange(len(pages)), counts))
-    out, at = [], 0
-    for page, n in zip(pages, counts.tolist()):
-        own = repeated[at:at + n]
-        at += n
-        shared = int(own.sum())
-        if 0 < shared < COPY_SHARE * n and not all(inside for _, inside in page):
-            kept, word = [], 0
-            for text, inside in page:
-                words = text.split(" ")
-                if not inside:
-                    text = _unique_words(words, own[word:word + len(words)].copy())
-                word += len(words)
-                kept.append(text)
-            out.append(("\n".join(filter(None, kept)), shared))
-        else:
-            out.append(("\n".join(text for text, _ in page), shared))
-    return out
+def main_text(page: list[tuple[str, bool]], repeated: np.ndarray) -> str:
+    """The text of a page's blocks without the repeated words outside its article."""
+    kept, word = [], 0
+    for text, inside in page:
+        words = text.split(" ")
+        if not inside:
+            text = _unique_words(words, repeated[word:word + len(words)].copy())
+        word += len(words)
+        kept.append(text)
+    return "\n".join(filter(None, kept))
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,34 +133,44 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
             found = [[{"text": t, "inside": i} for t, i in blocks(h.as_py() or "")] for h in part.column("html")]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "url", "host", "part")),
-                                              pa.array(found, kind)], ["page_id", "url", "host", "part", "blocks"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "url", "host")),
+                                              pa.array(found, kind)], ["page_id", "url", "host", "blocks"])
 
 
-def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages sorted by host and part; a few hundred of them at a time form a stream."""
-    held: list[tuple] = []
-    size = 0
+def _keyed(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[str, bool]], np.ndarray]]:
+    """(blocks, keys of the text) of every page."""
+    pages = [[(b["text"], b["inside"]) for b in page] for page in batch.column("blocks").to_pylist()]
+    texts = pa.array(["\n".join(text for text, _ in page) for page in pages], pa.large_string())
+    rows = zip(pages, batch.column("host").to_pylist())
+    for _, data, offsets in text_blocks(texts):
+        words, counts = word_hashes(data, offsets)
+        for own in np.split(words, np.cumsum(counts)[:-1]):
+            page, host = next(rows)
+            yield page, text_keys(host, own)
 
-    def done() -> pa.RecordBatch:
-        texts = main_texts([row[3] for row in held])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([row[1] for row in held], pa.int64()), pa.array([row[2] for row in held], pa.string()),
-             pa.array([t for t, _ in texts], pa.string()), pa.array([n for _, n in texts], pa.int64())],
-            ["page_id", "url", "text", "n_repeated"])
 
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = zip(batch.column("host").to_pylist(), batch.column("part").to_pylist())
-        for key, page, url, found in zip(keys, batch.column("page_id").to_pylist(), batch.column("url").to_pylist(),
-                                         batch.column("blocks")):
-            if held and (held[0][0] != key or len(held) >= STREAM_PAGES or size >= STREAM_CHARACTERS):
-                yield done()
-                held, size = [], 0
-            texts = [(b["text"], b["inside"]) for b in found.as_py()]
-            held.append((key, page, url, texts))
-            size += sum(len(t) for t, _ in texts)
-    if held:
-        yield done()
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            keys = [np.unique(k) for _, k in _keyed(part)]
+            pages = np.repeat(np.asarray(part.column("page")), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(pages)], ["key", "page"])
+
+
+def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            texts, counts = [], []
+            for (page, keys), shared in zip(_keyed(part), part.column("shared").to_pylist()):
+                found = np.isin(keys, np.array(shared or [], np.int64))
+                repeated = repeated_words(found[1:], sum(text.count(" ") + 1 for text, _ in page))
+                counts.append(int(repeated.sum()))
+                texts.append("\n".join(text for text, _ in page) if found[0] else main_text(page, repeated))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
+                ["page_id", "url", "text", "n_repeated"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -195,16 +181,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    # At most a thousand hosts can hold over a thousandth of the pages each; only they are split.
-    share = max(STREAM_PAGES, hosted.count() // 1000)
-    large = written(hosted.groupBy("host").count().where(F.col("count") > share), "large-hosts")
-    parts = F.coalesce(F.ceil(F.col("count") / share), F.lit(1))
-    dealt = spread(hosted).join(F.broadcast(large), "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id"), parts).cast("int"))
-    parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(
-        _parsed, "page_id long, url string, host string, part int, blocks array<struct<text: string, inside: boolean>>")
-    texts = (parsed.repartition("host", "part").sortWithinPartitions("host", "part")
-             .mapInArrow(_cleaned, "page_id long, url string, text string, n_repeated long"))
+    parsed = written(spread(hosted).mapInArrow(
+        _parsed, "page_id long, url string, host string, blocks array<struct<text: string, inside: boolean>>")
+        .withColumn("page", F.monotonically_increasing_id()), "page-blocks")
+    keys = parsed.select("page", "host", "blocks").mapInArrow(_keys, "key long, page long")
+    repeated = written(keys.groupBy("key").agg(F.min("page").alias("low"), F.max("page").alias("high"))
+                       .where("low < high").select("key"), "repeated-keys")
+    shared = (keys.join(broadcast_if_small(repeated), "key", "left_semi")
+              .groupBy("page").agg(F.collect_list("key").alias("shared")))
+    texts = parsed.join(shared, "page", "left").select("page_id", "url", "host", "blocks", "shared").mapInArrow(
+        _cleaned, "page_id long, url string, text string, n_repeated long")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
 
 

@@ -41,7 +41,10 @@ def test_repeated_runs_match_brute_force():
         if any(page[i] != page[j] and (words[i:i + size] == words[j:j + size]).all() for j in runs):
             want[i:i + size] = True
     assert want.any() and not want.all()
-    assert (html_text.repeated_words(words, page) == want).all()
+    keys = [html_text.text_keys("h.org", words[page == p])[1:] for p in range(6)]
+    for p, own in enumerate(keys):
+        others = np.concatenate([k for q, k in enumerate(keys) if q != p])
+        assert (html_text.repeated_words(np.isin(own, others), (page == p).sum()) == want[page == p]).all()
 
 
 def test_page_text(spark):
@@ -61,6 +64,21 @@ def test_page_text(spark):
                      6: "open bold"}
 
 
+def test_rare_boilerplate_of_a_large_host_and_menus_of_short_pages(spark):
+    """Two of 3000 pages share a notice, and two short pages a menu that is most of their text."""
+    notice = "this offer ends soon so ask our staff about it today"
+    menu = " ".join(f"section{i}" for i in range(40))
+    own = {i: " ".join(f"w{i}x{k}" for k in range(12)) for i in range(3000)}
+    rows = [(i, "http://h.org/", f"<p>{text}</p>" + (f"<div>{notice}</div>" if i in (5, 2900) else ""))
+            for i, text in own.items()]
+    rows += [(i, "http://h.org/", f"<div>{menu}</div><p>short page {i}</p>") for i in (3000, 3001)]
+    rows += [(i, "http://h.org/", "<p>one text that two pages of the host hold as a whole</p>") for i in (3002, 3003)]
+    found = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == own | {i: f"short page {i}" for i in (3000, 3001)} | {
+        i: "one text that two pages of the host hold as a whole" for i in (3002, 3003)}
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
