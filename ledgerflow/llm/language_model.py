@@ -170,13 +170,9 @@ def _list_pairs(shared, buckets: int) -> Callable:
 
 def _gathered(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(key of first and second word, text, part) of all pairs in the table's rows."""
-    keys, texts, parts = [], [], []
-    for start, n, packed in zip(*(table.column(c).to_pylist() for c in ("first_row", "n_pairs", "pairs"))):
-        pairs = _unpack(packed, n)
-        keys.append(pairs["first"].astype(np.int64) << 32 | pairs["second"])
-        texts.append(pairs["text"] + np.int64(start))
-        parts.append(pairs["part"])
-    return tuple(np.concatenate(c) for c in (keys, texts, parts))
+    pairs = np.concatenate([_unpack(packed, n) for n, packed in
+                            zip(table.column("n_pairs").to_pylist(), table.column("pairs").to_pylist())])
+    return pairs["first"].astype(np.int64) << 32 | pairs["second"], pairs["text"], pairs["part"]
 
 
 def context_bucket(count: np.ndarray) -> np.ndarray:
@@ -238,9 +234,21 @@ def pair_logs(keys: np.ndarray, pairs: np.ndarray, words: Words, weights: np.nda
     return np.log10(np.maximum(likelihood, 1e-300) / len(words.total))
 
 
-def _text_sums(texts: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
-    rows, which = np.unique(texts, return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(which, logs, len(rows)))], ["row", "score"])
+def _text_sums(table: pa.Table | pa.RecordBatch, texts: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+    """For each row of packed pairs the sums of its texts, in one list: as many rows leave a task as came."""
+    ends = np.cumsum(table.column("n_pairs").to_pylist())[:-1]
+    sums = [np.bincount(t, v) for t, v in zip(np.split(texts, ends), np.split(logs, ends))]
+    return pa.RecordBatch.from_arrays([pa.array(table.column("first_row").to_pylist(), pa.int64()),
+                                       pa.array(sums, pa.list_(pa.float64()))], ["first_row", "sums"])
+
+
+def _added(table: pa.Table) -> pa.Table:
+    """(row, score) of the texts gathered together, from the lists of their sums."""
+    lists = [np.asarray(s.values) for s in table.column("sums")]
+    scores = np.zeros(max(map(len, lists)))
+    for sums in lists:
+        scores[:len(sums)] += sums
+    return pa.table({"row": table.column("first_row")[0].as_py() + np.arange(len(scores)), "score": scores})
 
 
 def _vocabulary(counts: DataFrame) -> tuple[Words, dict[str, int], dict[str, int]]:
@@ -331,17 +339,18 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
         known, logs = common_logs.value
         for batch in batches:
             if batch.num_rows:
-                keys, rows, _ = _gathered(batch)
-                yield _text_sums(rows, logs[np.searchsorted(known, keys)])
+                keys, texts, _ = _gathered(batch)
+                yield _text_sums(batch, texts, logs[np.searchsorted(known, keys)])
 
     def bucket_sums(table: pa.Table) -> pa.Table:
-        keys, rows, parts = _gathered(table)
+        keys, texts, parts = _gathered(table)
         distinct, which, counted, weighed = _summed(keys, parts)
-        return pa.Table.from_batches([_text_sums(rows, pair_logs(distinct, counted + weighed, shared.value, weights)[which])])
+        logs = pair_logs(distinct, counted + weighed, shared.value, weights)
+        return pa.Table.from_batches([_text_sums(table, texts, logs[which])])
 
-    sums = (staying.mapInArrow(common_sums, "row long, score double")
-            .unionByName(moving.applyInArrow(bucket_sums, "row long, score double"))
-            .groupBy("row").agg(F.sum("score").alias("score")))
+    sums = (staying.mapInArrow(common_sums, "first_row long, sums array<double>")
+            .unionByName(moving.applyInArrow(bucket_sums, "first_row long, sums array<double>"))
+            .groupBy("first_row").applyInArrow(_added, "row long, score double"))
     scored = listed.where("row is not null").drop("first_row", "bucket", "n_pairs", "pairs")
     count = F.coalesce(F.col("counted") + F.col("weighed"), F.lit(0))
     rare_sums = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
