@@ -432,7 +432,72 @@ days AS (SELECT CAST(unnest(range(min(d), max(d) + 1, INTERVAL 1 DAY)) AS DATE)
 SELECT day, CAST(coalesce(sum(b), 0) AS BIGINT) AS batch_rows, CAST(coalesce(sum(s), 0) AS BIGINT) AS stream_rows
 FROM days LEFT JOIN seen ON d = day GROUP BY day"""
 
+STREAM_BALANCE_GAPS = f"""WITH {NORMALISED_STATEMENTS},
+kept AS (SELECT source_file, sheet_row, regexp_replace(account_number, '[^0-9]', '', 'g') AS account_number,
+    withdrawal_amount, deposit_amount, balance_amount FROM loaded
+  WHERE {_is_dec('balance_amt')} AND regexp_replace(account_number, '[^0-9]', '', 'g') <> ''),
+followed AS (SELECT *, lag(source_file) OVER w AS previous_file, lag(sheet_row) OVER w AS previous_row,
+    lag(balance_amount) OVER w + deposit_amount - withdrawal_amount AS expected_balance
+  FROM kept WINDOW w AS (PARTITION BY account_number ORDER BY source_file, sheet_row))
+SELECT source_file, sheet_row, account_number, previous_file, previous_row, expected_balance, balance_amount
+FROM followed WHERE abs(balance_amount - expected_balance) > 0.005"""
+
+FIRST_DELIVERIES = f"""{DECODED_MESSAGES},
+repeated AS (SELECT topic_partition, msg_offset, publish_ts - lag(publish_ts) OVER (PARTITION BY value
+    ORDER BY publish_ts, topic_partition, msg_offset) <= INTERVAL 1 HOUR AS again FROM transaction_messages),
+delivered AS (SELECT decoded.* FROM decoded JOIN repeated USING (topic_partition, msg_offset)
+  WHERE again IS NOT TRUE)"""
+
+STREAM_FIRST_DELIVERIES = f"WITH {FIRST_DELIVERIES} SELECT topic_partition, msg_offset, {_EVENT_COLS} FROM delivered"
+
+RECURRING_PAYMENTS = f"""WITH {FIRST_DELIVERIES},
+days AS (SELECT DISTINCT account_no, withdrawal_amt AS amount, CAST(transaction_date AS DATE) AS day FROM delivered
+  WHERE account_no <> '' AND withdrawal_amt > 0 AND epoch_us(transaction_date) <> 0),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY account_no, amount ORDER BY day) AS gap FROM days)
+SELECT account_no, amount, count(*) AS n_days, CAST(median(gap) AS DOUBLE) AS interval_days, min(day) AS first_day,
+  max(day) AS last_day
+FROM gaps GROUP BY account_no, amount
+HAVING count(*) >= 3 AND median(gap) >= 7 AND max(gap) - median(gap) <= 3 AND median(gap) - min(gap) <= 3"""
+
+TRANSACTION_DETAIL_TEMPLATES = f"""WITH {DECODED_MESSAGES},
+texts AS (SELECT row_number() OVER () AS id, withdrawal_amt, deposit_amt,
+    list_filter(regexp_split_to_array(lower(transaction_details), '[ \\t\\r\\n/-]+'), lambda w: w <> '') AS words
+  FROM decoded WHERE transaction_details IS NOT NULL),
+fixed AS (SELECT word FROM (SELECT DISTINCT id, unnest(words) AS word FROM texts) GROUP BY word
+  HAVING count(*) >= 0.01 * (SELECT count(*) FROM texts)),
+placed AS (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+marked AS (SELECT id, place, CASE WHEN word IN (SELECT word FROM fixed) THEN word ELSE '*' END AS mark FROM placed),
+merged AS (SELECT *, mark = '*' AND lag(mark) OVER (PARTITION BY id ORDER BY place) = '*' AS again FROM marked),
+named AS (SELECT id, string_agg(mark, ' ' ORDER BY place) AS template FROM merged WHERE again IS NOT TRUE GROUP BY id)
+SELECT coalesce(template, '') AS template, count(*) AS n_rows, sum(withdrawal_amt) AS total_withdrawal,
+  sum(deposit_amt) AS total_deposit
+FROM texts LEFT JOIN named USING (id) GROUP BY 1"""
+
+ACCOUNT_ACTIVITY_SESSIONS = f"""WITH {DECODED_MESSAGES},
+dated AS (SELECT *, coalesce(transaction_date - lag(transaction_date) OVER (PARTITION BY account_no ORDER BY transaction_date)
+    >= INTERVAL 24 HOURS, true) AS begins FROM decoded WHERE account_no IS NOT NULL AND epoch_us(transaction_date) <> 0),
+numbered AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY account_no ORDER BY transaction_date
+    ROWS UNBOUNDED PRECEDING) AS session FROM dated)
+SELECT account_no, min(transaction_date) AS first_at, max(transaction_date) AS last_at, count(*) AS n_rows,
+  sum(withdrawal_amt) AS total_withdrawal, sum(deposit_amt) AS total_deposit
+FROM numbered GROUP BY account_no, session"""
+
+#: Exact numbers, of which the query gives estimates.
+ACCOUNTS_BY_TWO_MONTHS = f"""WITH {DECODED_MESSAGES},
+active AS (SELECT DISTINCT account_no, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM decoded
+  WHERE account_no IS NOT NULL AND epoch_us(transaction_date) <> 0),
+sizes AS (SELECT month, count(*) AS n FROM active GROUP BY month),
+common AS (SELECT a.month AS month, b.month AS later_month, count(*) AS n FROM active a JOIN active b USING (account_no)
+  WHERE a.month < b.month GROUP BY 1, 2)
+SELECT a.month, b.month AS later_month, coalesce(common.n, 0) AS both, a.n + b.n - coalesce(common.n, 0) AS either
+FROM sizes a JOIN sizes b ON a.month < b.month LEFT JOIN common ON common.month = a.month AND later_month = b.month"""
+
 BY_QUERY = {
+    "stream_balance_gaps": STREAM_BALANCE_GAPS,
+    "stream_first_deliveries": STREAM_FIRST_DELIVERIES,
+    "recurring_payments": RECURRING_PAYMENTS,
+    "transaction_detail_templates": TRANSACTION_DETAIL_TEMPLATES,
+    "account_activity_sessions": ACCOUNT_ACTIVITY_SESSIONS,
     "ingest_statements": INGEST_STATEMENTS,
     "ingest_statements_legacy_target": INGEST_STATEMENTS_LEGACY_TARGET,
     "split_rejected_statement_rows": SPLIT_REJECTED_STATEMENT_ROWS,

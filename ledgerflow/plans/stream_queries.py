@@ -37,6 +37,23 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/transactions_event")
 
 
+def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the transaction stream without redelivered messages into a new table; rows keep their position."""
+    root = new_run_dir(spark, "stream_first_deliveries")
+    topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
+    stream_jobs.run_to_end(stream_jobs.start_first_delivery_stream(
+        topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
+    return spark.read.parquet(f"{root}/transactions_event")
+
+
+def stream_balance_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream all statement rows past their accounts' last balances; returns the rows that don't follow."""
+    root = new_run_dir(spark, "stream_balance_gaps")
+    stream_jobs.run_to_end(stream_jobs.start_balance_gap_stream(
+        _table_stream(spark, sf_dir, "statement_sheet"), f"{root}/gaps", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
+    return spark.read.parquet(f"{root}/gaps")
+
+
 def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the test-event stream over the retained topic into a new processed_events table."""
     apply_session_rules(spark)

@@ -7,8 +7,10 @@ and the stream agree row for row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.operators import anomalies, calendar, checks, duplicates, summaries
+from ledgerflow.functions.dates import epoch
+from ledgerflow.operators import anomalies, calendar, checks, duplicates, patterns, summaries, transfers
 from ledgerflow.operators import messages as msg_ops
 from ledgerflow.operators import records as record_ops
 from ledgerflow.plans import jobs
@@ -143,3 +145,38 @@ def record_files_to_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_time_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per topic partition: quantiles and maximum of publish delay behind event time, and how many exceed 15 s."""
     return summaries.event_time_delay_profile(stream_rows(spark, sf_dir, ("topic_partition", "publish_ts")))
+
+
+def first_delivery_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the transaction stream without redelivered messages writes, from the retained topic (no writes)."""
+    return msg_ops.decode_transactions(duplicates.first_deliveries(_messages(spark, sf_dir)), POSITION)
+
+
+def transfer_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Withdrawals of the streamed rows with the equal deposits they became in another account within 72 hours."""
+    return transfers.match_transfers(first_delivery_rows(spark, sf_dir).where(F.col("transaction_date") != epoch()))
+
+
+def circular_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transfers whose money comes back to the account it left, with the earliest return."""
+    return transfers.returning_transfers(transfer_pairs(spark, sf_dir))
+
+
+def recurring_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Equal withdrawals that leave an account at a steady interval, such as rent and instalments."""
+    return patterns.recurring_payments(first_delivery_rows(spark, sf_dir))
+
+
+def transaction_detail_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Kinds of transaction details by the words they share, with rows and amounts of each."""
+    return patterns.detail_templates(stream_rows(spark, sf_dir))
+
+
+def account_activity_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bursts of activity of each account, which quiet days separate."""
+    return patterns.activity_sessions(stream_rows(spark, sf_dir))
+
+
+def account_retention_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated accounts active in both and in either of every two months."""
+    return patterns.retention_by_month(stream_rows(spark, sf_dir))

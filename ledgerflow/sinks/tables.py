@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import list_child_dirs, path_exists
+from ledgerflow.session import list_child_dirs, new_run_dir, path_exists
 
 # Above this many new keys, the rerun guard shuffles both sides instead of
 # broadcasting the new keys into a scan of the target.
@@ -35,6 +35,13 @@ def write_counted(df: DataFrame, path: str | None, mode: str = "append", fmt: st
     return int(obs.get.get("rows", 0) or 0)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written under the shared folder and read back: later steps neither repeat nor lose the work."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def absent_rows(spark: SparkSession, rows: DataFrame, target: DataFrame, key: list[str],
                 n_rows: int | None = None) -> DataFrame:
     """Rows whose key is not yet in ``target``: the rerun guard of every append.

@@ -8,6 +8,11 @@ from ledgerflow.plans import batch_queries, keyed_queries, duckdb_sql, stream_qu
 from tests.compare import assert_same_rows
 
 QUERIES = {
+    "stream_balance_gaps": stream_queries.stream_balance_gaps,
+    "stream_first_deliveries": stream_queries.stream_first_deliveries,
+    "recurring_payments": topic_queries.recurring_payments,
+    "transaction_detail_templates": topic_queries.transaction_detail_templates,
+    "account_activity_sessions": topic_queries.account_activity_sessions,
     "ingest_statements": batch_queries.ingest_statements,
     "ingest_statements_legacy_target": batch_queries.ingest_statements_legacy_target,
     "split_rejected_statement_rows": batch_queries.split_rejected_statement_rows,
