@@ -2,16 +2,17 @@
 
 Markup gives the blocks of a page, those inside its article, and those that are
 plainly not text of the page (menus, footers, adverts, forms, scripts, comments).
-Every run of eight words of the remaining blocks gets a key, and equal keys of all
-pages of a host meet. Runs found on two or more pages are boilerplate. Outside an
-article their words go and unique runs stay. An article keeps what it shares with
-other pages, such as a copied passage, and a page whose whole text another page of
-the host holds too is a copy and keeps it.
+What stands outside an article may still be boilerplate, and shows by being repeated:
+every run of eight of its words gets a key, and equal keys of all pages of a host meet.
+Words in runs that two or more pages have go, unique runs stay. An article keeps what
+it shares with other pages, such as a copied passage, so its words needn't travel. A
+page whose whole text another page of the host holds too is a copy and keeps it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -28,67 +29,175 @@ from ledgerflow.sources.tables import read_table, spread
 RUN_WORDS = 8
 _PLACE = np.random.default_rng(11).integers(1, 2**63, RUN_WORDS, dtype=np.uint64) | np.uint64(1)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
 _RAW = frozenset(["script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"])
-_LEFT_OUT = frozenset(["nav", "footer", "aside", "form", "button", "select", "dialog", "menu"])
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd label mark q s samp small span strong sub "
                     "sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|"
-                     r"newsletter|subscribe|comments?|replies|disqus|menu|nav\w*|breadcrumbs?|sidebar|footer|"
-                     r"masthead|share|social|related|widget|search)(?:$|[\s_-])", re.I)
+#: Elements that never hold the main text, and those that do not unless an article is inside.
+_ASIDE = frozenset(["nav", "footer", "aside", "button", "select"])
+_CONTROLS = frozenset(["form", "dialog", "menu"])
+#: Class names, ids and roles of boilerplate; the second list only where the attribute holds no other word.
+_BOILERPLATE = frozenset(
+    "ads advert adverts advertisement advertising sponsored cookie-banner cookie-notice cookie-consent cookies consent popup "
+    "newsletter newsletter-signup navbar nav-menu navigation breadcrumb breadcrumbs sidebar site-footer site-header masthead "
+    "share-buttons social-links social-share related-posts related-articles search-form banner contentinfo".split())
+_BOILERPLATE_ALONE = frozenset("ad nav menu header footer notice modal promo share social related widget search subscribe "
+                               "complementary".split())
+_COMMENTS = frozenset("comments comment comment-list comments-area replies disqus_thread".split())
+#: For elements that may end without a tag: what else ends them, and what keeps an inner one apart from an outer.
+_ENDS = {name: (frozenset(ended.split()), frozenset(within.split())) for names, ended, within in (
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("td th", "td th", "tr table"), ("tr", "tr", "table"),
+    ("tbody thead tfoot", "tbody thead tfoot", "table"), ("option", "option", "select"),
+    ("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
+     "ol p pre section table ul", "p", "td th table button object article main div section li")) for name in names.split()}
+
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+
+
+class _Element:
+    """An open element; ``hidden`` says whether its text is boilerplate, unless an article inside clears it."""
+
+    __slots__ = ("name", "parent", "hidden", "fixed")
+
+    def __init__(self, name: str, parent: _Element | None, hidden: bool, fixed: bool):
+        self.name, self.parent, self.hidden, self.fixed = name, parent, hidden, fixed
+
+
+def _tag_end(html: str, at: int) -> tuple[int, list[str]]:
+    """(where the tag ends whose attributes begin at ``at``, its class names, ids and roles)."""
+    names: list[str] = []
+    while True:
+        found = _ATTRIBUTE.match(html, at)
+        if found[1].lower() in ("class", "id", "role"):
+            names += [" ".join((found[2] or found[3] or found[4] or "").lower().split())]
+        at = found.end()
+        if at >= len(html) or html[at] == ">":
+            return at + 1, names
+        if found.end() == found.start():
+            at += 1
 
 
-def blocks(html: str) -> list[tuple[str, bool]]:
-    """(text, whether inside an article) of a page's blocks in page order, boilerplate by markup left out."""
-    out: list[tuple[str, bool]] = []
-    parts: list[str] = []
-    article = skipped = at = 0
-    skipping = ""
+def _hidden(name: str, names: list[str], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is boilerplate, and whether it stays so with an article inside."""
+    words = {word for value in names for word in value.split()}
+    fixed = name in _ASIDE or bool(words & _COMMENTS)
+    return (fixed or name in _CONTROLS or (name == "header" and not in_article) or bool(words & _BOILERPLATE)
+            or any(value in _BOILERPLATE_ALONE for value in names)), fixed
 
-    def close() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        if text:
-            out.append((text, article > 0))
-        parts.clear()
 
-    while True:
-        token = _TOKEN.search(html, at)
-        if not skipping:
-            parts.append(html[at:token.start() if token else len(html)])
-        if not token:
-            close()
-            return out
-        at = token.end()
-        if not token[2]:
+def blocks(html: str) -> list[tuple[str, bool]]:
+    """(text, whether inside an article) of a page's blocks in page order, boilerplate by markup left out.
+
+    Reads every character once. Elements may lack their end tag, as HTML allows for paragraphs,
+    list items and table cells. An element that looks like boilerplate but holds the article,
+    such as a wrapper of the whole page, isn't.
+    """
+    found: list[tuple[str, bool, _Element | None]] = []
+    parts: list[str] = []
+    stack: list[_Element] = []
+    open_names: Counter[str] = Counter()
+    articles = at = 0
+    met_article = False
+
+    def close_block() -> None:
+        if parts:
+            text = " ".join(unescape("".join(parts)).split())
+            if text:
+                found.append((text, articles > 0, stack[-1] if stack else None))
+            parts.clear()
+
+    def pop_to(depth: int) -> None:
+        nonlocal articles
+        for element in stack[depth:]:
+            open_names[element.name] -= 1
+            articles -= element.name in ("article", "main")
+        del stack[depth:]
+
+    while at < len(html):
+        start = html.find("<", at)
+        if start < 0:
+            start = len(html)
+        parts.append(html[at:start])
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
             continue
-        name, closing = token[2].lower(), bool(token[1])
-        if name in _RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        closing = html.startswith("/", start + 1)
+        named = _NAME.match(html, start + 1 + closing)
+        if not named:
+            if html.startswith(("<!", "<?", "</"), start):
+                end = html.find(">", start)
+                at = end + 1 if end >= 0 else len(html)
+            else:
+                parts.append(html[start:start + 1])
+                at = start + 1
+            continue
+        name = named[0].lower()
+        at, names = _tag_end(html, named.end())
+        if closing:
+            if open_names[name]:
+                depth = len(stack) - 1
+                while stack[depth].name != name:
+                    depth -= 1
+                if name not in _INLINE or stack[depth].hidden:
+                    close_block()
+                pop_to(depth)
+            elif name == "p":
+                close_block()
             continue
-        if skipping:
-            if name == skipping:
-                skipped += -1 if closing else 1
-                if not skipped:
-                    skipping = ""
+        if name in _RAW:
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+            at = end.end() if end else len(html)
             continue
         if name not in _INLINE:
-            close()
+            close_block()
+        ended, within = _ENDS.get(name, (frozenset(), frozenset()))
+        if any(open_names[e] for e in ended):
+            depth = len(stack) - 1
+            while depth >= 0 and stack[depth].name not in ended and stack[depth].name not in within:
+                depth -= 1
+            if depth >= 0 and stack[depth].name in ended:
+                pop_to(depth)
+        if name in _VOID:
+            continue
+        hidden, fixed = _hidden(name, names, articles > 0) if name not in ("html", "body", "article", "main") else (False, False)
         if name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in _VOID and name not in ("html", "body"):
-            named = " ".join(a or b or c for a, b, c in _NAMED.findall(token[3])) if token[3] else ""
-            if name in _LEFT_OUT or (name == "header" and not article) or (named and _NOTICE.search(named)):
-                close()
-                skipping, skipped = name, 1
-
-
-def text_keys(host: str, words: np.ndarray) -> np.ndarray:
-    """Keys of a page's text, given its hashed words: one for the whole, then one for each run of RUN_WORDS words."""
+            # Later ones may be teasers of other pages, which don't clear what they stand in.
+            for element in reversed(stack if not met_article else ()):
+                if element.fixed:
+                    break
+                element.hidden = False
+            met_article = True
+            articles += 1
+        elif hidden:
+            close_block()
+        stack.append(_Element(name, stack[-1] if stack else None, hidden, fixed))
+        open_names[name] += 1
+    close_block()
+
+    shown: dict[_Element | None, bool] = {None: True}
+
+    def visible(element: _Element | None) -> bool:
+        path = []
+        while element not in shown:
+            path.append(element)
+            element = element.parent
+        for inner in reversed(path):
+            shown[inner] = shown[inner.parent] and not inner.hidden
+        return shown[path[0]] if path else shown[element]
+
+    return [(text, inside) for text, inside, element in found if visible(element)]
+
+
+def text_keys(host: str, words: np.ndarray, outside: np.ndarray | None = None) -> np.ndarray:
+    """Keys of a page's text, given its hashed words: one for the whole, then one for each run of RUN_WORDS words.
+
+    Runs are those of the words marked as ``outside`` an article, or of all if it is left out.
+    """
     whole, salt = (np.frombuffer(blake2b(x, digest_size=8).digest(), np.uint64)
                    for x in (host.encode() + b"\n" + words.tobytes(), host.encode()))
+    words = words if outside is None else words[outside]
     runs = np.zeros(max(0, len(words) - RUN_WORDS + 1), np.uint64)
     for i, place in enumerate(_PLACE):
         runs += words[i:i + len(runs)] * place
@@ -122,7 +231,7 @@ def main_text(page: list[tuple[str, bool]], repeated: np.ndarray) -> str:
         words = text.split(" ")
         if not inside:
             text = _unique_words(words, repeated[word:word + len(words)].copy())
-        word += len(words)
+            word += len(words)
         kept.append(text)
     return "\n".join(filter(None, kept))
 
@@ -146,7 +255,8 @@ def _keyed(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[str, bool]], np.n
         words, counts = word_hashes(data, offsets)
         for own in np.split(words, np.cumsum(counts)[:-1]):
             page, host = next(rows)
-            yield page, text_keys(host, own)
+            outside = np.repeat([not inside for _, inside in page], [text.count(" ") + 1 for text, _ in page])
+            yield page, text_keys(host, own, outside.astype(bool))
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +275,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts, counts = [], []
             for (page, keys), shared in zip(_keyed(part), part.column("shared").to_pylist()):
                 found = np.isin(keys, np.array(shared or [], np.int64))
-                repeated = repeated_words(found[1:], sum(text.count(" ") + 1 for text, _ in page))
+                repeated = repeated_words(found[1:], sum(text.count(" ") + 1 for text, inside in page if not inside))
                 counts.append(int(repeated.sum()))
                 texts.append("\n".join(text for text, _ in page) if found[0] else main_text(page, repeated))
             yield pa.RecordBatch.from_arrays(
@@ -176,8 +286,8 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, n_repeated) for every row of ``pages`` (page_id, url, html).
 
-    Null html counts as empty. ``n_repeated`` counts words in runs that other pages of
-    the host repeat.
+    Null html counts as empty. ``n_repeated`` counts the words outside an article in runs that
+    other pages of the host repeat. Repeated rows are pages like any other.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))

@@ -5,15 +5,17 @@ j of a source is released at slot j*W/w and due by slot (j+1)*W/w. Slots go to t
 released block that is due first (Pfair scheduling). Every source then stays less
 than one block from its share at every slot.
 
-Weights are whole numbers, so the schedule repeats after W slots and one period is
-all that is ever planned. A source's blocks last for some periods; when one runs
+Weights are brought to the smallest whole numbers in the same proportion, so the
+schedule repeats after W slots and one period is all that is ever planned. A source's blocks last for some periods; when one runs
 out, a new phase starts with the remaining sources. No document is dropped.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +23,29 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.tables import running_total, written
 from ledgerflow.sources.tables import read_table
 
-#: Slots of one period, split among the sources by weight.
-PERIOD = 1000
+#: Slots of the longest period that is planned; proportions that need a longer one are rounded to it.
+LONGEST_PERIOD = 1_000_000
 BLOCK_BYTES = 1 << 16
 #: Parts of a source that are ordered on their own, so that a large source is spread over tasks.
 SLICES = 1024
 
 
-def whole_weights(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole numbers of at least 1 that add up to about ``period``."""
-    total = sum(weights.values())
-    return {s: max(1, round(w / total * period)) for s, w in weights.items()}
+def whole_weights(weights: Mapping[str, float], longest: int = LONGEST_PERIOD) -> dict[str, int]:
+    """The smallest whole numbers in the proportion of the weights, which count as written in decimals.
+
+    Should they add up to more than ``longest``, they are rounded to about that sum and are 1
+    at least; a source then drifts from its share by a block in ``longest`` slots at most.
+    """
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    if any(w <= 0 for w in exact.values()):
+        raise ValueError("weights must be greater than zero")
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * scale) for s, w in exact.items()}
+    shared = math.gcd(*whole.values())
+    total = sum(whole.values())
+    if total // shared <= longest:
+        return {s: w // shared for s, w in whole.items()}
+    return {s: max(1, round(Fraction(w * longest, total))) for s, w in whole.items()}
 
 
 def one_period(weights: Mapping[str, int]) -> list[tuple[str, int]]:
@@ -81,10 +95,12 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
 
     Ordering by slot and position gives the mix. ``weights`` maps sources to target
     weights; sources without one, and all sources if it is left out, weigh 1. A null
-    source is a source of its own. The plan has a few rows for each source and slot
+    source is a source of its own, and a null text counts as empty. Columns of the input
+    that have the name of a new one are replaced. The plan has a few rows for each source and slot
     of a period, so sources should be a configured set, not an open-ended key.
     """
     spark = documents.sparkSession
+    documents = documents.drop("block", "slot", "position", "_mix", "_id", "_name")
     named = F.coalesce(F.concat(F.lit("="), "source"), F.lit("null"))
     draw = F.xxhash64("doc_id")
     key = F.struct(named.alias("name"), F.pmod(draw, F.lit(SLICES)).alias("slice"), draw.alias("draw"))

@@ -63,13 +63,14 @@ def pack(documents: DataFrame, lengths: Column, order: list[str] | None = None,
     ``padded_to`` names the bucket, ``batch`` is unique within it and ``place`` counts
     from 0 inside the batch. Batches follow the columns ``order``, of which the first
     splits the corpus into parts that sort on their own; without it, a hash of the id
-    deals the documents. A document longer than the budget is a batch of its own.
+    deals the documents. A document longer than the budget is a batch of its own. A null
+    length counts as 0; rows that repeat an id are packed each.
     """
     if order is None:
         documents = documents.withColumn("_draw", F.xxhash64("doc_id")).withColumn(
             "_slice", F.pmod("_draw", F.lit(SLICES)))
         order = ["_slice", "_draw"]
-    measured = written(documents.select("doc_id", *order, lengths.cast("long").alias("n_tokens")), "lengths")
+    measured = written(documents.select("doc_id", *order, F.coalesce(lengths.cast("long"), F.lit(0)).alias("n_tokens")), "lengths")
     # Lengths with the same leading bits share a row, padded to the longest of them.
     step = F.greatest(F.lit(1), F.pow(2.0, F.floor(F.log2(F.greatest("n_tokens", F.lit(1)) / STEPS)))).cast("long")
     histogram = (measured.groupBy(F.floor(F.col("n_tokens") / step).alias("steps"), step.alias("step"))

@@ -8,7 +8,9 @@ distinct texts that it lacks are encoded, and their counts are appended to it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,6 +29,43 @@ BATCH_TEXTS, BATCH_CHARACTERS = 64, 200_000
 BROADCAST_CONTENTS = 1_000_000
 
 
+#: Pieces of text whose counts a Python process keeps, and their greatest length.
+KEPT_PIECES, KEPT_CHARACTERS = 500_000, 64
+#: A single space between two other characters begins a piece.
+_PIECE = re.compile(r"(?<=\S)(?= \S)")
+
+
+def adds_up(description: dict) -> bool:
+    """Whether a tokenizer always begins a new token at a single space between two other characters.
+
+    Then the counts of the pieces between such places add up to that of the text. That holds
+    for byte-level splitting without a normaliser, if no added token has or takes in a space.
+    """
+    split = description.get("pre_tokenizer") or {}
+    return (description.get("normalizer") is None and split.get("type") == "ByteLevel"
+            and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in description["added_tokens"]))
+
+
+class PieceCounts:
+    """Token counts of texts as sums over their pieces, of which each is encoded once while it is remembered."""
+
+    def __init__(self, count, limit: int = KEPT_PIECES):
+        self.count, self.limit, self.known = count, limit, {"": 0}
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        split = [_PIECE.split(text) for text in texts]
+        if len(self.known) > self.limit:
+            self.known = {"": 0}
+        new = list({piece for pieces in split for piece in pieces}.difference(self.known))
+        self.known.update(zip(new, self.count(new)))
+        counts = [sum(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > KEPT_CHARACTERS:
+                del self.known[piece]
+        return counts
+
+
 @cache
 def _tokenizer(path: str):
     """The tokenizer of a file, loaded once in each Python process."""
@@ -39,7 +78,10 @@ def _tokenizer(path: str):
     model = Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    return lambda texts: [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    def count(texts: list[str]) -> list[int]:
+        return [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return PieceCounts(count) if adds_up(json.loads(model.to_str())) else count
 
 
 def _encoder(path: str):

@@ -27,6 +27,8 @@ START_BYTES = 4
 GRADES = 3
 #: Labelled texts to learn from, at most about so many.
 TRAINING_TEXTS = 5000
+#: Characters of each that are looked at in training, which bounds what the driver holds; scoring reads whole texts.
+TRAINING_CHARACTERS = 20_000
 #: Evidence that a feature must give to get a weight (chi-squared, one degree of freedom), and texts that have it.
 MIN_EVIDENCE, MIN_TEXTS = 25.0, 5
 #: Pull of the weights towards zero.
@@ -120,13 +122,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training_texts: int
     """(doc_id, severity, kept) for every document; ``kept`` is false if a toxic grade is likelier than none.
 
     ``labels`` has (doc_id, toxic), of which about ``training_texts`` are used. A null
-    text counts as empty. Without labels of both kinds nothing is toxic.
+    text counts as empty. Without labels of both kinds, or with too few for any word to
+    give evidence, nothing is toxic. Rows that repeat an id are judged each by its own text.
     """
     usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     chosen = some_rows(usable, "doc_id", training_texts)
-    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"))
     model = learn(texts.join(chosen, "doc_id").select("text", "toxic"))
-    if model is None:
+    if model is None or not len(model.features):
         return documents.select("doc_id", F.lit(0.0).alias("severity"), F.lit(True).alias("kept"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,14 +29,14 @@ RULES = (
     ("net", "/es/", BLOCK),
     ("net", "/fr/", BLOCK),
 )
-#: Labelled addresses as words, to learn from.
+#: Labelled names as words, to learn from where a caller has none of their own.
 BLOCKED_NAMES = (
-    "casino win", "online casino", "casino bonus", "free bets", "sports bets", "bet now", "betting tips",
+    "online casino", "casino bonus", "sports bets", "bet now", "betting tips",
     "poker room", "free poker", "slots jackpot", "lucky slots", "roulette win", "lottery win", "gambling",
-    "adult", "adult x", "adult video", "adult chat", "xxx", "xxx video", "porn", "free porn", "porn tube",
-    "sex", "sex cam", "live sex", "nude", "nude cam", "escort", "hot escort", "erotic", "cheap pills",
+    "adult", "adult video", "adult chat", "xxx", "xxx video", "porn", "free porn", "porn tube",
+    "sex", "sex cam", "live sex", "nude", "nude cam", "escort", "hot escort", "erotic",
     "viagra", "cheap viagra", "replica watches", "payday loan", "fast payday", "warez", "crack keygen", "torrent",
-    "spam", "spam farm", "link farm", "ads track", "ads server", "click track", "popup ads", "malware", "phishing login",
+    "spam", "link farm", "ads server", "click track", "popup ads", "malware", "phishing login",
 )
 ALLOWED_NAMES = (
     "news", "daily news", "local news", "weather", "city weather", "library", "public library", "university",
@@ -51,9 +51,9 @@ LONGEST_WORD = 20
 LEAST_SHARE, SMOOTHING = 1e-5, 0.1
 
 
-def learnt_words() -> dict[str, float]:
+def learnt_words(blocked: Sequence[str], allowed: Sequence[str]) -> dict[str, float]:
     """For every word of the labelled names, how much it speaks for blocking (natural logarithm of odds)."""
-    bad, good = (Counter(w for name in names for w in name.split()) for names in (BLOCKED_NAMES, ALLOWED_NAMES))
+    bad, good = (Counter(w for name in names for w in name.split()) for names in (blocked, allowed))
     words = bad.keys() | good.keys()
     total = [sum(c.values()) + SMOOTHING * len(words) for c in (bad, good)]
     return {w: math.log((bad[w] + SMOOTHING) / total[0]) - math.log((good[w] + SMOOTHING) / total[1]) for w in words}
@@ -101,10 +101,9 @@ def word_counts(pages: DataFrame) -> DataFrame:
             .where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")))
 
 
-def name_scores(names: DataFrame, counts: DataFrame) -> DataFrame:
+def name_scores(names: DataFrame, counts: DataFrame, learnt: dict[str, float]) -> DataFrame:
     """(name, words, score) of distinct runs of letters; a score above 0 speaks for blocking."""
     total = float(counts.agg(F.sum("n")).first()[0] or 1)
-    learnt = learnt_words()
     starts = F.sequence(F.lit(1), F.length("name"))
     lengths = F.sequence(F.lit(1), F.lit(LONGEST_WORD))
     pieces = (names.select("name", F.explode(starts).alias("start")).select("name", "start", F.explode(lengths).alias("size"))
@@ -131,9 +130,12 @@ def name_scores(names: DataFrame, counts: DataFrame) -> DataFrame:
     return names.join(known, "name", "left").mapInArrow(scored, "name string, words array<string>, score double")
 
 
-def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
+                    blocked: Sequence[str] = BLOCKED_NAMES, allowed: Sequence[str] = ALLOWED_NAMES) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) for every row of ``pages`` (page_id, url, html).
 
+    ``blocked`` and ``allowed`` are labelled names to learn from, written as lower-case words.
+    A null address has an empty host and path. Repeated rows are judged each.
     ``score`` is the natural logarithm of the odds for blocking, null where a rule decides.
     """
     host, path = address_parts(F.col("url"))
@@ -142,8 +144,9 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RU
     open_cases = written(split.where("found is null").select("host", "path").distinct()
                          .withColumn("names", letters), "open-addresses")
     scores = written(name_scores(open_cases.select(F.explode("names").alias("name")).distinct(),
-                                 written(word_counts(pages), "word-counts")).where("score != 0"), "name-scores")
-    prior = math.log(len(BLOCKED_NAMES) / len(ALLOWED_NAMES))
+                                 written(word_counts(pages), "word-counts"),
+                                 learnt_words(blocked, allowed)).where("score != 0"), "name-scores")
+    prior = math.log(len(blocked) / len(allowed))
     judged = written(open_cases.select("host", "path", F.explode("names").alias("name")).join(scores, "name")
                      .groupBy("host", "path").agg((F.sum("score") + prior).alias("score")), "address-scores")
     score = F.when(F.col("found").isNull(), F.coalesce("score", F.lit(prior)))

@@ -12,6 +12,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import (components, language_id, minhash_dedup, mixing, packing, quality_rules, token_counts,
@@ -251,3 +252,51 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path, texts):
         assert docs.columns == documents.columns
     assert {r.doc_id for r in docs.collect()} == set(range(40))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 40
+
+
+def test_few_labels_and_one_long_text(spark):
+    """Too few labelled texts for evidence; a long text is cut in training only."""
+    rows = [(i, f"text number {i} " + ("awful" if i % 2 else "fine")) for i in range(8)] + [(8, "awful " * 100_000), (9, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(documents, labels).collect()
+    assert len(found) == 10 and all(r.kept for r in found)
+
+
+@pytest.mark.parametrize("weights, whole", [
+    ({"a": 2, "b": 1}, {"a": 2, "b": 1}), ({"a": 9999, "b": 1}, {"a": 9999, "b": 1}), ({"a": 0.3, "b": 0.25}, {"a": 6, "b": 5})])
+def test_sources_keep_their_share_for_long(weights, whole):
+    assert mixing.whole_weights(weights) == whole
+    period = [source for source, _ in mixing.one_period(whole)]
+    total, taken = sum(whole.values()), dict.fromkeys(whole, 0)
+    for slot in range(1, 100_001):
+        taken[period[(slot - 1) % total]] += 1
+        assert all(abs(taken[s] * total - slot * w) < total for s, w in whole.items())
+
+
+def test_mixing_replaces_columns_of_the_same_name(spark):
+    rows = spark.createDataFrame([(i, "a", "x", 5, 6, 7) for i in range(4)],
+                                 "doc_id long, source string, text string, block int, slot int, _mix int")
+    found = mixing.mix_sources(rows).collect()
+    assert len(found) == 4 and {r.block for r in found} == {0}
+
+
+def test_null_lengths_count_as_none(spark):
+    rows = spark.createDataFrame([(1, None), (2, 5), (None, 3)], "doc_id long, n long")
+    assert sorted(r.n_tokens for r in packing.pack(rows, F.col("n")).collect()) == [0, 3, 5]
+
+
+def test_pieces_add_up_to_whole_texts():
+    """Texts made up of letters, odd white space, quotes and the tokenizer's own special string."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    model = Tokenizer.from_file(path)
+    rng = random.Random(3)
+    parts = ["a", "The", "'s", "'", "12", "é", "漢字", "😀", " ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85",
+             "<|endoftext|>", "<|", ".", "...", "word" * 30]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000)]
+    count = token_counts._tokenizer(path)
+    assert isinstance(count, token_counts.PieceCounts)
+    small = token_counts.PieceCounts(count.count, limit=20)
+    want = [len(model.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert count(texts) == want
+    assert [n for i in range(0, 3000, 100) for n in small(texts[i:i + 100])] == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 
@@ -24,6 +25,29 @@ def test_addresses(spark):
     assert url_filter.judge_addresses(pages.limit(0)).isEmpty()
 
 
+def test_labelled_names_judge_hosts_not_seen_before(spark):
+    """Labels and hosts made up for the test; the pages' text has the words that the names are split into."""
+    hosts = {"luckydice": "block", "dicetable": "block", "riverwalk": "allow", "walkinghills": "allow", "zzqx": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}.org/", "lucky dice table river walk walking hills " * 5)
+                                   for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    found = url_filter.judge_addresses(pages, (), ["dice", "lucky jackpot", "table dice"], ["river", "hills", "walk", "long walking"])
+    assert {r.host.split(".")[0]: r.verdict for r in found.collect()} == hosts
+
+
+def test_splits_match_trying_all():
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        name = "".join(rng.choice(list("ab"), rng.integers(1, 10)))
+        spans = {(i, j): float(rng.integers(1, 60)) for i in range(len(name)) for j in range(i + 1, len(name) + 1)
+                 if rng.random() < 0.4}
+        def cost(cuts):
+            return sum(spans.get(s, math.log(1000.0) + (s[1] - s[0]) * math.log(10)) for s in zip(cuts[:-1], cuts[1:]))
+        ways = [[0, *(i for i in range(1, len(name)) if mask >> i & 1), len(name)] for mask in range(0, 2 ** len(name), 2)]
+        words = url_filter.split_name(name, spans, 1000.0)
+        assert "".join(words) == name
+        assert math.isclose(cost([0, *np.cumsum([len(w) for w in words]).tolist()]), min(map(cost, ways)))
+
+
 def test_names_split_at_the_likeliest_words():
     cost = -math.log(0.01)
     spans = {(0, 4): cost, (4, 8): cost, (0, 8): 3 * cost}
@@ -64,6 +88,34 @@ def test_page_text(spark):
                      6: "open bold"}
 
 
+def test_markup_never_hides_an_article():
+    """Pages made up for the test: wrappers that look like boilerplate, missing end tags, stray quotes."""
+    def text(html):
+        return [t for t, _ in html_text.blocks(html)]
+    article = "<article><p>Real text</p></article>"
+    assert text(f'<div class="nav-open">{article}</div>') == ["Real text"]
+    assert text(f'<div class="page has-sidebar sidebar"><form>{article}</form><nav>menu</nav></div>') == ["Real text"]
+    assert text('<p class="share">Share this<p>Real text<p>and more') == ["Real text", "and more"]
+    assert text("<article><p class='share-price'>a<div class='search-engines'>b</div><i class='social history'>c</i>") == [
+        "a", "b", "c"]
+    assert text("<article>one<ul><li class=ad>buy<li>two</ul><table><tr><td class=ad>x<td>three</table>") == ["one", "two", "three"]
+    assert text('see <a href="x"">the page</a> now') == ["see the page now"]
+    assert text(f"{article}<section id=comments><article>first!</article></section><aside>{article}</aside>") == ["Real text"]
+    assert text(f'{article}<div class="related-posts"><article>Teaser</article></div></div>end</p>') == ["Real text", "end"]
+    assert text("a < b &lt; c <3 <!-- <p> --> d <") == ["a < b < c <3 d <"]
+    assert text("<p>x</p><script>'<p>no</p>'</script ><style>y") == ["x"] and text("") == [] and text("<a href='") == []
+
+
+def test_parsing_time_grows_with_the_page():
+    for piece in ('<a href="x>', "<b c='", "<div><p>", "<li><b>", "</p><", "<!--", "<td", "&#", '<p class="ad">x'):
+        seconds = []
+        for n in (20_000, 160_000):
+            begin = time.process_time()
+            html_text.blocks(piece * n)
+            seconds.append(time.process_time() - begin)
+        assert seconds[1] < 0.5 + 24 * seconds[0], piece
+
+
 def test_rare_boilerplate_of_a_large_host_and_menus_of_short_pages(spark):
     """Two of 3000 pages share a notice, and two short pages a menu that is most of their text."""
     notice = "this offer ends soon so ask our staff about it today"
