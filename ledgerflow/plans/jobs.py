@@ -225,16 +225,16 @@ def publish_statement_rows(spark: SparkSession, sheet: DataFrame, topic_path: st
     return JobReport(spark.read.format(fmt).load(topic_path), {"messages_published": published})
 
 
-def upsert(spark: SparkSession, writes: DataFrame, table: sink_tables.VersionedTable,
+def upsert(spark: SparkSession, writes: DataFrame, table: sink_tables.KeyedTable,
            quarantine_path: str) -> JobReport:
-    """Merge a batch of keyed writes into a new version; writes with a null key part go to quarantine."""
+    """Add a batch of keyed writes to the table; writes with a null key part go to quarantine."""
     apply_session_rules(spark)
     null_key = F.lit(False)
     for k in table.key:
         null_key = null_key | F.col(k).isNull()
     rejected = sink_tables.write_counted(writes.where(null_key), quarantine_path, "append")
-    version = table.merge(spark, writes.where(~null_key))
-    counts = {"version": version, "rejects_written": rejected}
+    table.add(writes.where(~null_key), uuid.uuid4().hex)
+    counts = {"rejects_written": rejected}
     log.info("upsert %s", counts)
     return JobReport(table.read(spark), counts)
 

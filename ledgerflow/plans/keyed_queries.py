@@ -9,22 +9,22 @@ from ledgerflow.operators import calendar, summaries
 from ledgerflow.plans import jobs
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
 from ledgerflow.session import new_run_dir, apply_session_rules
-from ledgerflow.sinks.tables import VersionedTable
+from ledgerflow.sinks.tables import KeyedTable
 from ledgerflow.sources.tables import read_table
 
 
-def ledger_table(root: str) -> VersionedTable:
+def ledger_table(root: str) -> KeyedTable:
     """The keyed ledger: latest write per (transaction_date, account_number)."""
-    return VersionedTable(root, LEDGER_KEY, "write_seq", LEDGER_VALUES)
+    return KeyedTable(root, LEDGER_KEY, "write_seq", LEDGER_VALUES)
 
 
-def amount_table(root: str) -> VersionedTable:
+def amount_table(root: str) -> KeyedTable:
     """The keyed amount table: latest write per id."""
-    return VersionedTable(root, AMOUNT_KEY, "write_seq", AMOUNT_VALUES)
+    return KeyedTable(root, AMOUNT_KEY, "write_seq", AMOUNT_VALUES)
 
 
 def upsert_ledger_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ledger write log to a new keyed ledger; returns its newest version."""
+    """Apply the ledger write log to a new keyed ledger; returns its rows."""
     apply_session_rules(spark)
     root = new_run_dir(spark, "upsert_ledger_by_key")
     return jobs.upsert(spark, read_table(spark, sf_dir, "ledger_upserts"),
@@ -32,14 +32,14 @@ def upsert_ledger_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_amounts_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the amount write log to a new keyed amount table; returns its newest version."""
+    """Apply the amount write log to a new keyed amount table; returns its rows."""
     apply_session_rules(spark)
     root = new_run_dir(spark, "upsert_amounts_by_id")
     return jobs.upsert(spark, read_table(spark, sf_dir, "amount_upserts"),
                        amount_table(f"{root}/keyed_amounts"), f"{root}/rejects").rows
 
 
-def insert_values(spark: SparkSession, table: VersionedTable, rows: list[tuple]) -> DataFrame:
+def insert_values(spark: SparkSession, table: KeyedTable, rows: list[tuple]) -> DataFrame:
     """Insert literal rows as the newest writes (after every write already applied)."""
     current = table.read(spark)
     start = current.agg(F.max(table.order)).first()[0] if current is not None else None
@@ -47,7 +47,7 @@ def insert_values(spark: SparkSession, table: VersionedTable, rows: list[tuple])
     schema = ", ".join([f"{k} string" for k in table.key] + [f"{v} double" for v in table.values])
     literal = spark.createDataFrame(rows, schema).withColumn(
         table.order, F.lit(start) + F.monotonically_increasing_id())
-    table.merge(spark, literal)
+    table.add(literal, f"after-{start - 1}")
     return table.read(spark)
 
 

@@ -14,7 +14,7 @@ from ledgerflow.operators import summaries
 from ledgerflow.plans.keyed_queries import amount_table, ledger_table
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
 from ledgerflow.session import apply_session_rules, new_run_dir
-from ledgerflow.sinks.tables import VersionedTable
+from ledgerflow.sinks.tables import KeyedTable
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import jobs as stream_jobs
@@ -64,9 +64,9 @@ def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/processed_events")
 
 
-def minute_count_table(root: str) -> VersionedTable:
+def minute_count_table(root: str) -> KeyedTable:
     """Running counts per (minute, test value), added up micro-batch by micro-batch."""
-    return VersionedTable(root, ["window_start", "test_data"], "batch_id", ["n_events"], combine="sum")
+    return KeyedTable(root, ["window_start", "test_data"], None, ["n_events"])
 
 
 def stream_event_counts_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:

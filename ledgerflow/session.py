@@ -60,11 +60,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the path."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
-
-
-def list_child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the immediate sub-folders of a folder (empty if absent)."""
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())

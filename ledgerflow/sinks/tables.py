@@ -1,14 +1,14 @@
-"""Table writers: create-if-absent, rerun-safe appends and versioned keyed tables."""
+"""Table writers: create-if-absent, rerun-safe appends and keyed tables."""
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import list_child_dirs, new_run_dir, path_exists
+from ledgerflow.session import new_run_dir, path_exists
 
 # Above this many new keys, the rerun guard shuffles both sides instead of
 # broadcasting the new keys into a scan of the target.
@@ -81,123 +81,36 @@ def shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
                          for f in schema.fields])
 
 
-_VERSION = re.compile(r"^(v|s)=(\d+)$")
-_NOTE = re.compile(r"^buckets=(\d+)$")
-#: Tasks that may write one bucket of a keyed table.
-WRITERS = 16
-_BUCKET = re.compile(r"^_b=(\d+)$")
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of one row for each key, kept as the writes made to it.
 
-
-class VersionedTable:
-    """A keyed table kept as immutable numbered versions of key-hash buckets.
-
-    Rows live under ``root/v=N/_b=K``: bucket K holds the keys whose hash
-    falls in it, and version N holds only the buckets that the merge writing
-    N touched. Every ``snapshot_every`` versions a merge writes a full
-    snapshot ``root/s=N`` of all buckets instead, so finding the table's
-    state never looks further back than the newest snapshot. The table is,
-    for every bucket, its newest complete version. A merge reads the state
-    below the version it writes, so readers of older versions are never
-    disturbed, only touched buckets are rewritten between snapshots, and
-    repeating a merge (a replayed micro-batch, a rerun) rewrites the same
-    version from the same input.
+    Each batch of writes is a folder ``batch=<id>`` of an ordinary Parquet table, cut down to
+    one write for each key. A batch that is written again replaces its folder, so a replayed
+    micro-batch or a rerun changes nothing. Reading brings the writes of a key together: the
+    one with the greatest ``order`` counts, or without ``order`` the sum of the values.
     """
 
-    def __init__(self, root: str, key: list[str], order: str, values: list[str], buckets: int = 16,
-                 snapshot_every: int = 32, combine: str = "latest"):
-        if combine not in ("latest", "sum"):
-            raise ValueError(f"unknown combine rule {combine!r}")
-        self.root = root.rstrip("/")
-        self.key = list(key)
-        self.order = order
-        self.values = list(values)
-        self.buckets = buckets
-        self.snapshot_every = snapshot_every
-        self.combine = combine
-
-    def _open(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Take the bucket count that the table was created with; a new table notes its own.
-
-        The note is an empty table with the table's columns, named for the count.
-        """
-        noted = [m.group(1) for m in map(_NOTE.match, list_child_dirs(spark, self.root)) if m]
-        if noted:
-            self.buckets = int(noted[0])
-        else:
-            rows.limit(0).write.mode("ignore").parquet(f"{self.root}/buckets={self.buckets}")
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-
-    def path(self, version: int, snapshot: bool = False) -> str:
-        return f"{self.root}/{'s' if snapshot else 'v'}={version:012d}"
-
-    def _complete(self, spark: SparkSession) -> list[tuple[int, bool]]:
-        """(version, is_snapshot) of every complete version, oldest first."""
-        out = []
-        for name in list_child_dirs(spark, self.root):
-            m = _VERSION.match(name)
-            if m and path_exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append((int(m.group(2)), m.group(1) == "s"))
-        return sorted(out)
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Complete version numbers, oldest first."""
-        return [v for v, _ in self._complete(spark)]
-
-    def _state(self, spark: SparkSession, below: int | None) -> tuple[int | None, list[tuple[int, bool]]]:
-        """The newest snapshot below ``below`` and the versions that count on top of it."""
-        done = [(v, snap) for v, snap in self._complete(spark) if below is None or v < below]
-        snaps = [v for v, snap in done if snap]
-        base = snaps[-1] if snaps else None
-        return base, [(v, snap) for v, snap in done if base is None or v >= base]
-
-    def bucket_paths(self, spark: SparkSession, below: int | None = None,
-                     only: set[int] | None = None) -> dict[int, str]:
-        """Bucket -> folder of its newest version (below ``below``), for ``only`` buckets if given."""
-        latest: dict[int, str] = {}
-        for v, snap in self._state(spark, below)[1]:
-            for name in list_child_dirs(spark, self.path(v, snap)):
-                m = _BUCKET.match(name)
-                if m and (only is None or int(m.group(1)) in only):
-                    latest[int(m.group(1))] = f"{self.path(v, snap)}/{name}"
-        return latest
-
-    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
-        """The table (or its state below version ``below``), or None before the first merge."""
-        paths = list(self.bucket_paths(spark, below).values())
-        if not paths and self._state(spark, below)[1]:
-            paths = [f"{self.root}/{name}" for name in list_child_dirs(spark, self.root) if _NOTE.match(name)]
-        return spark.read.parquet(*paths) if paths else None
-
-    def merge(self, spark: SparkSession, writes: DataFrame, version: int | None = None) -> int:
-        """Apply ``writes`` (latest ``order`` per key wins) as version ``version``; returns it."""
-        if version is None:
-            vs = self.versions(spark)
-            version = (vs[-1] + 1) if vs else 1
-        cols = self.key + self.values + [self.order]
-        fresh = writes.select(*cols)
-        self._open(spark, fresh)
-        base, _ = self._state(spark, version)
-        snapshot = version - (base if base is not None else 0) >= self.snapshot_every
-        if snapshot:
-            current = self.bucket_paths(spark, below=version)
-        else:
-            touched = {r._b for r in fresh.select(self.bucket().alias("_b")).distinct().collect()}
-            current = self.bucket_paths(spark, below=version, only=touched)
-        if current:
-            fresh = spark.read.parquet(*current.values()).select(*cols).unionByName(fresh)
-        if self.combine == "sum":
-            merged = fresh.groupBy(*self.key).agg(*[F.sum(v).alias(v) for v in self.values],
-                                                  F.max(self.order).alias(self.order))
-        else:
-            merged = latest_per_key(fresh, self.key, self.order, self.values)
-        merged = merged.select(*cols).withColumn("_b", self.bucket())
-        # Several tasks write one bucket, so a merge is not held to one task for each.
-        share = F.pmod(F.xxhash64(*self.key, F.lit("share")), F.lit(WRITERS))
-        (merged.repartition("_b", share).write.mode("overwrite").partitionBy("_b")
-         .parquet(self.path(version, snapshot)))
-        return version
+    root: str
+    key: list[str]
+    order: str | None
+    values: list[str]
+
+    def current(self, writes: DataFrame) -> DataFrame:
+        """One row per key."""
+        if self.order:
+            return latest_per_key(writes, self.key, self.order, self.values)
+        return writes.groupBy(*self.key).agg(*[F.sum(v).alias(v) for v in self.values])
+
+    def add(self, writes: DataFrame, batch: int | str) -> None:
+        """Add a batch of writes, or replace the one with the same id."""
+        self.current(writes).write.mode("overwrite").parquet(f"{self.root}/batch={batch}")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The table's rows, or None before the first batch."""
+        if not path_exists(spark, self.root):
+            return None
+        return self.current(spark.read.parquet(self.root).drop("batch"))
 
 
 def latest_per_key(writes: DataFrame, key: list[str], order: str, values: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -86,11 +87,12 @@ def _serial_to_text(serial: float, date1904: bool) -> str:
 
 
 def _number_text(raw: str) -> str:
+    """A whole number as its digits, even if it is stored with an exponent; others as stored."""
     try:
-        x = float(raw)
-    except ValueError:
+        x = Decimal(raw)
+    except InvalidOperation:
         return raw
-    return str(int(x)) if x.is_integer() and abs(x) < 1e15 else raw
+    return str(int(x)) if x.is_finite() and x.adjusted() < 309 and x == x.to_integral_value() else raw
 
 
 def _cell_text(c, shared: list[str], dated: set[int], date1904: bool) -> str | None:
@@ -107,6 +109,8 @@ def _cell_text(c, shared: list[str], dated: set[int], date1904: bool) -> str | N
         return "TRUE" if v.text.strip() == "1" else "FALSE"
     if kind in ("str", "e"):
         return v.text
+    if kind == "d":
+        return dt.datetime.fromisoformat(v.text.strip()).strftime("%Y-%m-%d %H:%M:%S")
     if int(c.get("s", "0")) in dated:
         return _serial_to_text(float(v.text), date1904)
     return _number_text(v.text)
@@ -186,14 +190,17 @@ def _decoder(headers: dict[str, str], schema_names: list[str], batch_rows: int):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                if reading_error(content):
+                # A file damaged further on gives no rows, so they wait until it is read to its end.
+                done, chunk = [], []
+                try:
+                    for r in workbook_rows(path, content, headers):
+                        chunk.append({n: r.get(n) for n in schema_names})
+                        if len(chunk) == batch_rows:
+                            done.append(pa.RecordBatch.from_pylist(chunk, schema=arrow_schema))
+                            chunk = []
+                except Exception:  # as in reading_error, which tells the reason
                     continue
-                chunk = []
-                for r in workbook_rows(path, content, headers):
-                    chunk.append({n: r.get(n) for n in schema_names})
-                    if len(chunk) == batch_rows:
-                        yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
-                        chunk = []
+                yield from done
                 if chunk:
                     yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
     return decode

@@ -65,11 +65,11 @@ def test_decoding_ignores_partitioning(spark, sf0001):
 def test_upserts_ignore_batching(spark, sf0001):
     writes = read_table(spark, sf0001, "ledger_upserts")
     whole = keyed_queries.ledger_table(f"{_fresh()}/t")
-    whole.merge(spark, writes.where(F.col("transaction_date").isNotNull() & F.col("account_number").isNotNull()))
+    whole.add(writes.where(F.col("transaction_date").isNotNull() & F.col("account_number").isNotNull()), 0)
     parts = keyed_queries.ledger_table(f"{_fresh()}/t")
     valid = writes.where(F.col("transaction_date").isNotNull() & F.col("account_number").isNotNull())
     for lo, hi in [(500, 10**9), (0, 200), (200, 500)]:
-        parts.merge(spark, valid.where((F.col("write_seq") >= lo) & (F.col("write_seq") < hi)))
+        parts.add(valid.where((F.col("write_seq") >= lo) & (F.col("write_seq") < hi)), lo)
     a, b = whole.read(spark), parts.read(spark)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
@@ -125,19 +125,18 @@ def test_first_write_of_no_rows_creates_the_table(spark):
     assert append_absent(spark, rows, path, ["k"]) == 0
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
-    from ledgerflow.session import list_child_dirs
-    from ledgerflow.sinks.tables import VersionedTable
-    table = VersionedTable(f"{_fresh()}/t", ["id"], "write_seq", ["amount"], buckets=8)
-    first = spark.createDataFrame([(f"id{i}", float(i), i) for i in range(50)], "id string, amount double, write_seq bigint")
-    table.merge(spark, first)
-    v2 = table.merge(spark, spark.createDataFrame([("id7", None, 100), ("id7", 1.5, 99)],
-                                                  "id string, amount double, write_seq bigint"))
-    assert len([d for d in list_child_dirs(spark, table.path(v2)) if d.startswith("_b=")]) == 1
+def test_a_batch_written_again_replaces_itself(spark):
+    from ledgerflow.sinks.tables import KeyedTable
+    schema = "id string, amount double, write_seq bigint"
+    table = KeyedTable(f"{_fresh()}/t", ["id"], "write_seq", ["amount"])
+    assert table.read(spark) is None
+    table.add(spark.createDataFrame([], schema), 0)
+    assert table.read(spark).count() == 0
+    table.add(spark.createDataFrame([(f"id{i}", float(i), i) for i in range(50)], schema), 1)
+    for amount in (9.0, None):
+        table.add(spark.createDataFrame([("id7", amount, 100), ("id7", 1.5, 99)], schema), 2)
     rows = {r.id: (r.amount, r.write_seq) for r in table.read(spark).collect()}
     assert len(rows) == 50 and rows["id7"] == (None, 100) and rows["id8"] == (8.0, 8)
-    # an older state stays readable
-    assert {r.id: r.amount for r in table.read(spark, below=v2).collect()}["id7"] == 7.0
 
 
 def test_wide_strict_stream_writes_nine_wire_columns_and_fails_on_bad_input(spark):
@@ -238,32 +237,17 @@ def test_upsert_stream_replay_and_restart_keep_the_table(spark, sf0001):
             spark, feed, table, f"{root}/rej", f"{root}/ck", stream_jobs.AVAILABLE_NOW))
 
     run()
-    first = table.read(spark)
+    # Kept apart from the table, as the replayed batch writes its files anew.
+    first = spark.createDataFrame(table.read(spark).collect(), table.read(spark).schema)
     _forget_last_commit(f"{root}/ck")
     run()
     again = table.read(spark)
     batch = keyed_queries.amount_table(f"{_fresh()}/t")
-    batch.merge(spark, writes.where(F.col("id").isNotNull()))
+    batch.add(writes.where(F.col("id").isNotNull()), "all")
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     assert again.exceptAll(batch.read(spark)).count() == 0 and again.count() == batch.read(spark).count()
 
 
-def test_snapshots_bound_the_versions_read(spark):
-    from ledgerflow.session import list_child_dirs
-    from ledgerflow.sinks.tables import VersionedTable
-    table = VersionedTable(f"{_fresh()}/t", ["id"], "write_seq", ["amount"], buckets=4, snapshot_every=3)
-    schema = "id string, amount double, write_seq bigint"
-    for i in range(1, 8):
-        table.merge(spark, spark.createDataFrame([(f"id{i % 5}", float(i), i)], schema))
-    names = list_child_dirs(spark, table.root)
-    assert "s=000000000003" in names and "s=000000000006" in names and "v=000000000007" in names
-    assert table._state(spark, None)[0] == 6
-    rows = {r.id: (r.amount, r.write_seq) for r in table.read(spark).collect()}
-    assert rows == {"id0": (5.0, 5), "id1": (6.0, 6), "id2": (7.0, 7), "id3": (3.0, 3), "id4": (4.0, 4)}
-    assert {r.id: r.write_seq for r in table.read(spark, below=5).collect()} == {
-        "id1": 1, "id2": 2, "id3": 3, "id4": 4}
-
-
 def test_append_fills_target_columns_the_rows_lack(spark):
     from ledgerflow.sinks.tables import append_absent
     from pyspark.sql import types as T
@@ -337,17 +321,6 @@ def test_new_files_skip_the_id_check_and_old_files_do_not(spark, sf0001):
     assert spark.read.parquet(f"{root}/raw.files").count() == sheet.select("source_file").distinct().count()
 
 
-def test_keyed_table_keeps_its_bucket_count_and_may_be_empty(spark):
-    from ledgerflow.sinks.tables import VersionedTable
-    root, schema = f"{_fresh()}/t", "id string, amount double, write_seq bigint"
-    VersionedTable(root, ["id"], "write_seq", ["amount"], buckets=8).merge(spark, spark.createDataFrame([], schema))
-    again = VersionedTable(root, ["id"], "write_seq", ["amount"], buckets=16)
-    assert again.read(spark).count() == 0
-    for turn in range(2):
-        again.merge(spark, spark.createDataFrame([(f"id{i}", 1.0, i + 100 * turn) for i in range(50)], schema))
-    assert again.buckets == 8 and again.read(spark).count() == 50
-
-
 def test_next_batch_cleans_what_a_stopped_run_left(spark, sf0001):
     root = _fresh()
     sheet = read_table(spark, sf0001, "statement_sheet")

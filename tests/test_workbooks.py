@@ -143,3 +143,20 @@ def test_workbooks_reach_the_clean_table_past_a_damaged_file(spark, sf0001):
         assert (row.withdrawal_amount, row.deposit_amount, row.balance_amount) == (100.5, 0.0, -1000.0)
         assert spark.read.parquet(f"{root}/raw").count() == 1
     assert "damaged.xlsx" in spark.read.parquet(f"{root}/unreadable").first().source_file
+
+
+def test_iso_dates_and_long_numbers(tmp_path):
+    from ledgerflow.sources.workbooks import decode_first_sheet
+    write_xlsx(f"{tmp_path}/a.xlsx", [[("iso", "2024-05-01T13:14:15.250"), ("iso", "2024-05-02"), ("iso", "2024-05-03T00:00:00Z")],
+                                      ["1.2345678901234567E+16", 12345678901234567890, "x"]])
+    with open(f"{tmp_path}/a.xlsx", "rb") as file:
+        rows = [cells for _, cells in decode_first_sheet(file.read())]
+    assert rows[0] == {0: "2024-05-01 13:14:15", 1: "2024-05-02 00:00:00", 2: "2024-05-03 00:00:00"}
+    assert rows[1] == {0: "1.2345678901234567E+16", 1: "12345678901234567890", 2: "x"}
+
+
+def test_numbers_stored_with_an_exponent_are_their_digits():
+    from ledgerflow.sources.workbooks import _number_text
+    texts = {"1.2345678901234567E+16": "12345678901234567", "8.73E2": "873", "873.0": "873", "1.5": "1.5", "-2e0": "-2", "x": "x",
+             "NaN": "NaN"}
+    assert {raw: _number_text(raw) for raw in texts} == texts

@@ -19,7 +19,8 @@ def _col(i: int) -> str:
 
 
 def write_xlsx(path: str, rows: list[list], date1904: bool = False) -> None:
-    """Rows of str (shared strings), ("inline", str), float/int (numbers) or ("date", serial) or None."""
+    """Rows of str (shared strings), ("inline", str), float/int (numbers) or ("date", serial),
+    ("iso", text) (a date cell as text) or None."""
     shared: list[str] = []
     sheet_rows = []
     for r, row in enumerate(rows, start=1):
@@ -35,6 +36,8 @@ def write_xlsx(path: str, rows: list[list], date1904: bool = False) -> None:
                 cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v[1])}</t></is></c>')
             elif isinstance(v, tuple) and v[0] == "date":
                 cells.append(f'<c r="{ref}" s="1"><v>{v[1]}</v></c>')
+            elif isinstance(v, tuple) and v[0] == "iso":
+                cells.append(f'<c r="{ref}" s="1" t="d"><v>{v[1]}</v></c>')
             else:
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
         sheet_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
