@@ -297,8 +297,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     keys = parsed.select("page", "host", "blocks").mapInArrow(_keys, "key long, page long")
     repeated = written(keys.groupBy("key").agg(F.min("page").alias("low"), F.max("page").alias("high"))
                        .where("low < high").select("key"), "repeated-keys")
-    shared = (keys.join(broadcast_if_small(repeated), "key", "left_semi")
-              .groupBy("page").agg(F.collect_list("key").alias("shared")))
+    shared = written(keys.join(broadcast_if_small(repeated), "key", "left_semi")
+                     .groupBy("page").agg(F.collect_list("key").alias("shared")), "pages-with-repeated-keys")
     texts = parsed.join(shared, "page", "left").select("page_id", "url", "host", "blocks", "shared").mapInArrow(
         _cleaned, "page_id long, url string, text string, n_repeated long")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
