@@ -48,21 +48,45 @@ def adds_up(description: dict) -> bool:
 
 
 class PieceCounts:
-    """Token counts of texts as sums over their pieces, of which each is encoded once while it is remembered."""
+    """Token counts of texts as sums over their pieces, of which each is encoded once while it is remembered.
+
+    A piece that begins with its space is known by what follows; one without, such as a text's
+    first, by itself after a space. So words are looked up just as ``split`` gives them.
+    """
 
     def __init__(self, count, limit: int = KEPT_PIECES):
-        self.count, self.limit, self.known = count, limit, {"": 0}
+        self.count, self.limit, self.known = count, limit, {}
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """The text split at every space, which is right unless white space stands next to one."""
+        inner = text.rstrip(" \n\r\t")
+        words = inner.split(" ")
+        words[0] = " " + words[0]
+        if len(inner) < len(text):
+            words.append(" " + text[len(inner):])
+        return words
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        first, *others = _PIECE.split(text)
+        return [" " + first, *(piece[1:] for piece in others)]
 
     def __call__(self, texts: list[str]) -> list[int]:
-        split = [_PIECE.split(text) for text in texts]
+        split = [self._words(text) for text in texts]
         if len(self.known) > self.limit:
-            self.known = {"": 0}
-        new = list({piece for pieces in split for piece in pieces}.difference(self.known))
-        self.known.update(zip(new, self.count(new)))
-        counts = [sum(map(self.known.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > KEPT_CHARACTERS:
-                del self.known[piece]
+            self.known = {}
+        new = set().union(*split).difference(self.known)
+        unsure = {w for w in new if w[:1] != " " and w.strip() != w or not w or w[-1].isspace()}
+        if unsure:
+            split = [words if unsure.isdisjoint(words) else self._pieces(text) for words, text in zip(split, texts)]
+            new = set().union(*split).difference(self.known)
+        new = list(new)
+        self.known.update(zip(new, self.count([w[1:] if w[:1] == " " else " " + w for w in new])))
+        counts = [sum(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KEPT_CHARACTERS or word in unsure:
+                del self.known[word]
         return counts
 
 
