@@ -29,11 +29,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def as_array(v: Column) -> Column:
-    """array<variant> for a JSON array, null for anything else."""
-    return F.try_variant_get(v, "$", "array<variant>")
-
-
 def has_key(v: Column, key: str) -> Column:
     """True when the key is present, even with a JSON null value."""
     return F.try_variant_get(v, key_path(key), "variant").isNotNull()
