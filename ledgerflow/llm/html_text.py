@@ -2,11 +2,13 @@
 
 Markup gives the blocks of a page, those inside its article, and those that are
 plainly not text of the page (menus, footers, adverts, forms, scripts, comments).
-What stands outside an article may still be boilerplate, and shows by being repeated:
-every run of eight of its words gets a key, and equal keys of all pages of a host meet.
-Words in runs that two or more pages have go, unique runs stay. An article keeps what
-it shares with other pages, such as a copied passage, so its words needn't travel. A
-page whose whole text another page of the host holds too is a copy and keeps it.
+What stands outside an article may still be boilerplate, and shows by being repeated.
+Tasks join the words outside articles of many pages to one stream and sort its suffixes;
+suffixes that begin with the same eight words then stand side by side. Each task names
+such a beginning once, however many of its pages have it, and the beginnings of all tasks
+meet by host. Words in runs that two or more pages have go, unique runs stay. An article
+keeps what it shares with other pages, such as a copied passage, so its words needn't
+travel. A page whose whole text another page of the host holds too is a copy and keeps it.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ from ledgerflow.llm.tables import broadcast_if_small, written
 from ledgerflow.llm.wordhash import mixed, text_blocks, word_hashes
 from ledgerflow.sources.tables import read_table, spread
 
+#: Words of a run, a power of two.
 RUN_WORDS = 8
+#: Pages whose suffixes are sorted together.
+PAGES_AT_ONCE = 500
 _PLACE = np.random.default_rng(11).integers(1, 2**63, RUN_WORDS, dtype=np.uint64) | np.uint64(1)
 
 _RAW = frozenset(["script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"])
@@ -190,24 +195,25 @@ def blocks(html: str) -> list[tuple[str, bool]]:
     return [(text, inside) for text, inside, element in found if visible(element)]
 
 
-def text_keys(host: str, words: np.ndarray, outside: np.ndarray | None = None) -> np.ndarray:
-    """Keys of a page's text, given its hashed words: one for the whole, then one for each run of RUN_WORDS words.
+def suffix_array(words: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs begin in a stream of joined pages, sorted by the words from there on, and each one's rank.
 
-    Runs are those of the words marked as ``outside`` an article, or of all if it is left out.
+    ``pages`` has the page of every word. Suffixes are told apart by their first RUN_WORDS words; those
+    with the same ones share a rank. Ranks by twice as many words come from pairs of ranks. A suffix
+    with fewer words left on its page begins no run and is left out.
     """
-    whole, salt = (np.frombuffer(blake2b(x, digest_size=8).digest(), np.uint64)
-                   for x in (host.encode() + b"\n" + words.tobytes(), host.encode()))
-    words = words if outside is None else words[outside]
-    runs = np.zeros(max(0, len(words) - RUN_WORDS + 1), np.uint64)
-    for i, place in enumerate(_PLACE):
-        runs += words[i:i + len(runs)] * place
-    return np.concatenate([whole, mixed(mixed(runs) + salt)]).view(np.int64)
+    rank, width = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    while width < RUN_WORDS:
+        rank = np.unique(rank[:-width] * len(words) + rank[width:], return_inverse=True)[1]
+        width *= 2
+    starts = np.flatnonzero(pages[:len(rank)] == pages[RUN_WORDS - 1:])
+    starts = starts[np.argsort(rank[starts], kind="stable")]
+    return starts, rank[starts]
 
 
-def repeated_words(repeated_runs: np.ndarray, n: int) -> np.ndarray:
-    """Which of a page's ``n`` words lie in repeated runs, given for each run whether it is one."""
+def repeated_words(starts: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in runs that begin at ``starts``."""
     covered = np.zeros(n + 1, np.int64)
-    starts = np.flatnonzero(repeated_runs)
     covered[starts] += 1
     covered[starts + RUN_WORDS] -= 1
     return covered[:-1].cumsum() > 0
@@ -239,45 +245,58 @@ def main_text(page: list[tuple[str, bool]], repeated: np.ndarray) -> str:
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.bool_())]))
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            part = batch.slice(start, PAGES_AT_ONCE)
             found = [[{"text": t, "inside": i} for t, i in blocks(h.as_py() or "")] for h in part.column("html")]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "url", "host")),
                                               pa.array(found, kind)], ["page_id", "url", "host", "blocks"])
 
 
-def _keyed(batch: pa.RecordBatch) -> Iterator[tuple[list[tuple[str, bool]], np.ndarray]]:
-    """(blocks, keys of the text) of every page."""
-    pages = [[(b["text"], b["inside"]) for b in page] for page in batch.column("blocks").to_pylist()]
-    texts = pa.array(["\n".join(text for text, _ in page) for page in pages], pa.large_string())
-    rows = zip(pages, batch.column("host").to_pylist())
-    for _, data, offsets in text_blocks(texts):
-        words, counts = word_hashes(data, offsets)
-        for own in np.split(words, np.cumsum(counts)[:-1]):
-            page, host = next(rows)
-            outside = np.repeat([not inside for _, inside in page], [text.count(" ") + 1 for text, _ in page])
-            yield page, text_keys(host, own, outside.astype(bool))
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different run of words outside articles with the places where it begins, and every whole text at place -1."""
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
-            keys = [np.unique(k) for _, k in _keyed(part)]
-            pages = np.repeat(np.asarray(part.column("page")), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(pages)], ["key", "page"])
+        for first in range(0, len(batch), PAGES_AT_ONCE):
+            part = batch.slice(first, PAGES_AT_ONCE)
+            ids, hosts = np.asarray(part.column("page")), part.column("host").to_pylist()
+            pages = part.column("blocks").to_pylist()
+            wholes = np.array([_digest(f"{host}\n" + "\n".join(b["text"] for b in page))
+                               for host, page in zip(hosts, pages)], np.uint64)
+            outside = pa.array([" ".join(b["text"] for b in page if not b["inside"]) for page in pages], pa.large_string())
+            words, counts = (np.concatenate(x) for x in zip(*(word_hashes(d, o) for _, d, o in text_blocks(outside))))
+            salts = np.array([_digest(host) for host in hosts], np.uint64)
+            words = mixed(words + np.repeat(salts, counts))
+            page = np.repeat(np.arange(len(pages)), counts)
+            starts, ranks = suffix_array(words, page)
+            different = np.flatnonzero(np.diff(ranks, prepend=-1))
+            keys = mixed(sum((words[starts[different] + i] * place for i, place in enumerate(_PLACE)),
+                             np.zeros(len(different), np.uint64)))
+            held = ids[np.concatenate([page[starts], np.arange(len(pages))])]
+            at = np.concatenate([starts - (np.cumsum(counts) - counts)[page[starts]], np.full(len(pages), -1)])
+            bounds = np.concatenate([different, np.arange(len(starts), len(held))])
+            places = pa.ListArray.from_arrays(
+                pa.array(np.append(bounds, len(held)), pa.int32()),
+                pa.StructArray.from_arrays([pa.array(held), pa.array(at, pa.int64())], ["page", "start"]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([keys, wholes]).view(np.int64)), pa.array(np.minimum.reduceat(held, bounds)),
+                 pa.array(np.maximum.reduceat(held, bounds)), places], ["key", "low", "high", "places"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
+        for first in range(0, len(batch), PAGES_AT_ONCE):
+            part = batch.slice(first, PAGES_AT_ONCE)
             texts, counts = [], []
-            for (page, keys), shared in zip(_keyed(part), part.column("shared").to_pylist()):
-                found = np.isin(keys, np.array(shared or [], np.int64))
-                repeated = repeated_words(found[1:], sum(text.count(" ") + 1 for text, inside in page if not inside))
+            for blocks_, starts in zip(part.column("blocks").to_pylist(), part.column("starts").to_pylist()):
+                page = [(b["text"], b["inside"]) for b in blocks_]
+                starts = np.array(starts or [], np.int64)
+                repeated = repeated_words(starts[starts >= 0],
+                                          sum(text.count(" ") + 1 for text, inside in page if not inside))
                 counts.append(int(repeated.sum()))
-                texts.append("\n".join(text for text, _ in page) if found[0] else main_text(page, repeated))
+                texts.append("\n".join(text for text, _ in page) if (starts < 0).any() else main_text(page, repeated))
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                 ["page_id", "url", "text", "n_repeated"])
@@ -294,12 +313,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     parsed = written(spread(hosted).mapInArrow(
         _parsed, "page_id long, url string, host string, blocks array<struct<text: string, inside: boolean>>")
         .withColumn("page", F.monotonically_increasing_id()), "page-blocks")
-    keys = parsed.select("page", "host", "blocks").mapInArrow(_keys, "key long, page long")
-    repeated = written(keys.groupBy("key").agg(F.min("page").alias("low"), F.max("page").alias("high"))
-                       .where("low < high").select("key"), "repeated-keys")
-    shared = written(keys.join(broadcast_if_small(repeated), "key", "left_semi")
-                     .groupBy("page").agg(F.collect_list("key").alias("shared")), "pages-with-repeated-keys")
-    texts = parsed.join(shared, "page", "left").select("page_id", "url", "host", "blocks", "shared").mapInArrow(
+    runs = parsed.select("page", "host", "blocks").mapInArrow(
+        _beginnings, "key long, low long, high long, places array<struct<page: long, start: long>>")
+    repeated = written(runs.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                       .where("low < high").select("key"), "repeated-runs")
+    shared = written(runs.join(broadcast_if_small(repeated), "key", "left_semi").select(F.inline("places"))
+                     .groupBy("page").agg(F.collect_list("start").alias("starts")), "pages-with-repeated-runs")
+    texts = parsed.join(shared, "page", "left").select("page_id", "url", "blocks", "starts").mapInArrow(
         _cleaned, "page_id long, url string, text string, n_repeated long")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
 

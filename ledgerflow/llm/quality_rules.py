@@ -71,7 +71,10 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """The counts that the rules use, for every whole text; null counts as empty."""
+    """The counts that the rules use, for every whole text; null counts as empty.
+
+    ``n_echoes`` counts words that are the same as the word before them.
+    """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(_without(line, _SPACE)) > 0)
     counted = documents.select(
@@ -82,7 +85,10 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         _held(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         (F.length(text) - F.length(_without(text, _MARKS))).alias("n_marks"),
         (F.length(text) - F.length(_without(text, _CAPITALS))).alias("n_capitals"))
-    return counted.select("*", F.size("words").cast("long").alias("n_words"),
+    echoes = F.aggregate(F.zip_with("words", F.slice("words", F.lit(2), F.size("words")),
+                                    lambda word, after: F.when(word == after, 1).otherwise(0)),
+                         F.lit(0), lambda total, n: total + n)
+    return counted.select("*", F.size("words").cast("long").alias("n_words"), echoes.alias("n_echoes"),
                           repeated_words(F.col("words")).cast("long").alias("n_repeat_words")).drop("words")
 
 
@@ -135,6 +141,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id, text, lang and source; a null language or source is a
     value of its own. Texts that fail the plain rules take no part in the estimates.
+    Repeated rows are judged and counted like any other; an empty table gives no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -142,7 +149,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     group = F.to_json(F.struct("lang", "source")).alias("group")
     rate = [F.log(letters / F.greatest("n_words", F.lit(1))),
             F.log1p(20 * F.col("n_marks") / letters), F.log1p(20 * F.col("n_capitals") / letters),
-            F.log1p(5 * (F.col("n_repeat_words") + 10 * F.col("n_dup_lines")) / (F.col("n_words") + 20))]
+            F.log1p(5 * (F.col("n_repeat_words") + F.col("n_echoes") + 10 * F.col("n_dup_lines")) / (F.col("n_words") + 20))]
     stats = written(text_statistics(spread(documents)).select("*", failed.alias("base_failed"), group), "statistics")
     vectors = stats.select("*", *[x.alias(name) for x, name in zip(rate, VECTOR)])
     sound = written(vectors.where("not base_failed").select("group", *VECTOR), "vectors")

@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -117,6 +118,29 @@ def test_quality_rejects_an_outlier_of_its_group_only(spark):
     assert [i for i, kept in found.items() if not kept] == [60]
 
 
+def test_quality_rejects_words_said_again_at_once(spark):
+    rows = {i: prose(i, 80) for i in range(60)}
+    rows[60] = " ".join(" ".join([w] * 6) for w in prose(60, 20).split())
+    found = {r.doc_id: r for r in quality_rules.judge_quality(frame(spark, rows)).collect()}
+    assert not found[60].base_failed and [i for i, r in found.items() if not r.kept] == [60]
+
+
+def test_quality_estimates_match_numpy(spark):
+    """One refinement of a group's estimate: mean and covariance of the three quarters of its rows nearest to it."""
+    rng = np.random.default_rng(6)
+    names, size = quality_rules.VECTOR, len(quality_rules.VECTOR)
+    rows = {g: rng.normal(size=(400, size)) @ rng.normal(size=(size, size)) + rng.normal(size=size) for g in "ab"}
+    vectors = spark.createDataFrame([(g, *map(float, x)) for g, group in rows.items() for x in group], ["group", *names])
+    start = spark.createDataFrame([(g, *[0.0] * size) for g in rows], ["group", *[f"m{i}" for i in range(size)]])
+    plain = sum(((F.col(x) - F.col(f"m{i}")) ** 2 for i, x in enumerate(names)), F.lit(0.0))
+    for r in quality_rules._refined(vectors, plain, start).collect():
+        group = rows[r.group]
+        near = group[np.argsort((group ** 2).sum(1))[:int(quality_rules.CORE * len(group))]]
+        factor = np.linalg.cholesky(np.cov(near.T, bias=True) + quality_rules.FLOOR * np.eye(size))
+        assert np.allclose([r[f"m{i}"] for i in range(size)], near.mean(0))
+        assert np.allclose([r[f"l{i}{j}"] for i in range(size) for j in range(i + 1)], factor[np.tril_indices(size)])
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.document_languages(spark, sf001).join(documents.select("doc_id", "lang"), "doc_id")

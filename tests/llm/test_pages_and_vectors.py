@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import time
+from itertools import pairwise
 
 import numpy as np
 
@@ -65,10 +66,32 @@ def test_repeated_runs_match_brute_force():
         if any(page[i] != page[j] and (words[i:i + size] == words[j:j + size]).all() for j in runs):
             want[i:i + size] = True
     assert want.any() and not want.all()
-    keys = [html_text.text_keys("h.org", words[page == p])[1:] for p in range(6)]
-    for p, own in enumerate(keys):
-        others = np.concatenate([k for q, k in enumerate(keys) if q != p])
-        assert (html_text.repeated_words(np.isin(own, others), (page == p).sum()) == want[page == p]).all()
+    starts, ranks = html_text.suffix_array(words, page)
+    assert sorted(starts) == runs
+    beginnings = [tuple(words[i:i + size]) for i in starts]
+    assert beginnings == sorted(beginnings)
+    assert [a == b for a, b in pairwise(beginnings)] == [a == b for a, b in pairwise(ranks)]
+    repeated = [i for i, r in zip(starts, ranks) if len(set(page[starts[ranks == r]])) > 1]
+    assert (html_text.repeated_words(np.array(repeated), 400) == want).all()
+    for n in range(size + 1):
+        assert len(html_text.suffix_array(words[:n], np.zeros(n))[0]) == (n == size)
+
+
+def test_repeated_runs_meet_across_tasks_as_in_brute_force(spark):
+    """Pages without an article, of two hosts, over many tasks: a word stays unless a run of eight has it elsewhere too."""
+    rng = np.random.default_rng(4)
+    pages = [[f"w{k}" for k in rng.integers(0, 3, rng.integers(0, 60))] for _ in range(40)]
+    size = html_text.RUN_WORDS
+    want = {}
+    for p, own in enumerate(pages):
+        others = {tuple(o[i:i + size]) for q, o in enumerate(pages) if q != p and (q - p) % 2 == 0
+                  for i in range(len(o) - size + 1)}
+        want[p] = len({i + j for i in range(len(own) - size + 1) if tuple(own[i:i + size]) in others for j in range(size)})
+    rows = spark.createDataFrame([(p, f"http://h{p % 2}.org/", f"<p>{' '.join(own)}") for p, own in enumerate(pages)],
+                                 "page_id long, url string, html string").repartition(7)
+    assert any(want.values())
+    assert {r.page_id: r.n_repeated for r in html_text.extract_text(rows).collect()} == want
+    assert html_text.extract_text(rows.limit(0)).isEmpty()
 
 
 def test_page_text(spark):
