@@ -85,9 +85,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         _held(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         (F.length(text) - F.length(_without(text, _MARKS))).alias("n_marks"),
         (F.length(text) - F.length(_without(text, _CAPITALS))).alias("n_capitals"))
-    echoes = F.aggregate(F.zip_with("words", F.slice("words", F.lit(2), F.size("words")),
-                                    lambda word, after: F.when(word == after, 1).otherwise(0)),
-                         F.lit(0), lambda total, n: total + n)
+    echoes = F.size(F.filter("words", lambda word, i: word == F.get("words", i + 1)))
     return counted.select("*", F.size("words").cast("long").alias("n_words"), echoes.alias("n_echoes"),
                           repeated_words(F.col("words")).cast("long").alias("n_repeat_words")).drop("words")
 
