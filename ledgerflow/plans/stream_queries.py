@@ -1,9 +1,8 @@
 """Stream queries: each runs its Structured Streaming job over the retained topic or
 feed until everything available is processed, then returns the target table.
 
-The table file itself is the stream source (a folder source filtered to that
-file), so the job reads exactly what a consumer starting at the earliest
-offset would read.
+The files of the stored table are the stream source, so the job reads exactly
+what a consumer starting at the earliest offset would read.
 """
 
 from __future__ import annotations
@@ -15,16 +14,16 @@ from ledgerflow.plans.keyed_queries import amount_table, ledger_table
 from ledgerflow.schemas import AMOUNT_KEY, AMOUNT_VALUES, LEDGER_KEY, LEDGER_VALUES
 from ledgerflow.session import apply_session_rules, new_run_dir
 from ledgerflow.sinks.tables import KeyedTable
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, stream_location
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import jobs as stream_jobs
 
 
 def _table_stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A stream over one stored table: the folder, filtered to that table's file."""
-    schema = read_table(spark, sf_dir, name).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(sf_dir))
+    """A stream over the files of one stored table."""
+    path, glob = stream_location(spark, sf_dir, name)
+    reader = spark.readStream.schema(read_table(spark, sf_dir, name).schema)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(path)
 
 
 def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
