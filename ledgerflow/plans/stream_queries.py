@@ -57,7 +57,7 @@ def stream_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the test-event stream over the retained topic into a new processed_events table."""
     apply_session_rules(spark)
     root = new_run_dir(spark, "stream_events")
-    topic = read_topic_stream(spark, sf_dir, glob="event_messages.parquet")
+    topic = read_topic_stream(spark, *stream_location(spark, sf_dir, "event_messages"))
     stream_jobs.run_to_end(stream_jobs.start_event_stream(
         topic, f"{root}/processed_events", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/processed_events")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledgerflow.plans import stream_queries
-from ledgerflow.schemas import STATEMENT_SHEET_SCHEMA
+from ledgerflow.schemas import STATEMENT_SHEET_SCHEMA, TOPIC_SCHEMA
 
 
 def stored(spark, folder, name: str, rows: list[tuple], schema) -> str:
@@ -21,3 +23,12 @@ def test_balance_gaps(spark, tmp_path):
     folder = stored(spark, tmp_path, "statement_sheet", cells, STATEMENT_SHEET_SCHEMA)
     found = stream_queries.stream_balance_gaps(spark, folder).collect()
     assert [tuple(r) for r in found] == [("b.xlsx", 2, "7", "a.xlsx", 3, 120.0, 170.0)]
+
+
+EVENTS = [(0, n, dt.datetime(2024, 5, 1), f'{{"test_data": {n}, "event_timestamp": {1_700_000_000_000 + n}}}') for n in (1, 2, 3)]
+
+
+def test_events(spark, tmp_path):
+    folder = stored(spark, tmp_path, "event_messages", EVENTS, TOPIC_SCHEMA)
+    found = stream_queries.stream_events(spark, folder).selectExpr("test_data", "unix_millis(event_timestamp)").collect()
+    assert sorted(map(tuple, found)) == [(n, 1_700_000_000_000 + n) for n in (1, 2, 3)]
