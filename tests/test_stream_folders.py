@@ -32,3 +32,9 @@ def test_events(spark, tmp_path):
     folder = stored(spark, tmp_path, "event_messages", EVENTS, TOPIC_SCHEMA)
     found = stream_queries.stream_events(spark, folder).selectExpr("test_data", "unix_millis(event_timestamp)").collect()
     assert sorted(map(tuple, found)) == [(n, 1_700_000_000_000 + n) for n in (1, 2, 3)]
+
+
+def test_event_counts_per_minute(spark, tmp_path):
+    folder = stored(spark, tmp_path, "event_messages", EVENTS, TOPIC_SCHEMA)
+    found = stream_queries.stream_event_counts_per_minute(spark, folder).collect()
+    assert [(r.n_events, r.n_distinct_test_data) for r in found] == [(3, 3)]
