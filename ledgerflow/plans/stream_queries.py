@@ -37,9 +37,12 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_first_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the transaction stream without redelivered messages into a new table; rows keep their position."""
+    """Run the transaction stream without redelivered messages into a new table; rows keep their position.
+
+    The files of a stored topic don't tell the order of its messages, so one micro-batch takes them all.
+    """
     root = new_run_dir(spark, "stream_first_deliveries")
-    topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
+    topic = read_topic_stream(spark, *stream_location(spark, sf_dir, "transaction_messages"), max_files_per_trigger=None)
     stream_jobs.run_to_end(stream_jobs.start_first_delivery_stream(
         topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/transactions_event")

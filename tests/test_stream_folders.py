@@ -38,3 +38,17 @@ def test_event_counts_per_minute(spark, tmp_path):
     folder = stored(spark, tmp_path, "event_messages", EVENTS, TOPIC_SCHEMA)
     found = stream_queries.stream_event_counts_per_minute(spark, folder).collect()
     assert [(r.n_events, r.n_distinct_test_data) for r in found] == [(3, 3)]
+
+
+def message(offset: int, minute: int, account: str) -> tuple:
+    """A made-up message."""
+    return 0, offset, dt.datetime(2024, 5, 1, 12, minute), f'{{"Account No": "{account}", "BALANCE AMT": 5}}'
+
+
+MESSAGES = [message(2, 20, "a"), message(1, 10, "a"), message(3, 30, "b")]
+
+
+def test_first_deliveries(spark, tmp_path):
+    folder = stored(spark, tmp_path, "transaction_messages", MESSAGES, TOPIC_SCHEMA)
+    found = stream_queries.stream_first_deliveries(spark, folder).collect()
+    assert sorted((r.msg_offset, r.account_no) for r in found) == [(1, "a"), (3, "b")]
