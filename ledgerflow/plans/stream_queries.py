@@ -30,7 +30,7 @@ def stream_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the transaction stream over the retained topic into a new transactions_event table."""
     apply_session_rules(spark)
     root = new_run_dir(spark, "stream_transactions")
-    topic = read_topic_stream(spark, sf_dir, glob="transaction_messages.parquet")
+    topic = read_topic_stream(spark, *stream_location(spark, sf_dir, "transaction_messages"))
     stream_jobs.run_to_end(stream_jobs.start_transaction_stream(
         topic, f"{root}/transactions_event", f"{root}/_checkpoint", stream_jobs.AVAILABLE_NOW))
     return spark.read.parquet(f"{root}/transactions_event")

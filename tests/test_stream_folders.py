@@ -52,3 +52,9 @@ def test_first_deliveries(spark, tmp_path):
     folder = stored(spark, tmp_path, "transaction_messages", MESSAGES, TOPIC_SCHEMA)
     found = stream_queries.stream_first_deliveries(spark, folder).collect()
     assert sorted((r.msg_offset, r.account_no) for r in found) == [(1, "a"), (3, "b")]
+
+
+def test_transactions(spark, tmp_path):
+    folder = stored(spark, tmp_path, "transaction_messages", MESSAGES, TOPIC_SCHEMA)
+    found = stream_queries.stream_transactions(spark, folder).collect()
+    assert sorted((r.account_no, r.balance_amt) for r in found) == [("a", 5.0), ("a", 5.0), ("b", 5.0)]
