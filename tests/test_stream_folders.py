@@ -58,3 +58,10 @@ def test_transactions(spark, tmp_path):
     folder = stored(spark, tmp_path, "transaction_messages", MESSAGES, TOPIC_SCHEMA)
     found = stream_queries.stream_transactions(spark, folder).collect()
     assert sorted((r.account_no, r.balance_amt) for r in found) == [("a", 5.0), ("a", 5.0), ("b", 5.0)]
+
+
+def test_upsert_amounts(spark, tmp_path):
+    folder = stored(spark, tmp_path, "amount_upserts", [(2, "a", 5.0), (1, "a", 4.0), (3, "b", 6.0)],
+                    "write_seq long, id string, amount double")
+    found = stream_queries.stream_upsert_amounts(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [("a", 5.0, 2), ("b", 6.0, 3)]
