@@ -65,3 +65,12 @@ def test_upsert_amounts(spark, tmp_path):
                     "write_seq long, id string, amount double")
     found = stream_queries.stream_upsert_amounts(spark, folder).collect()
     assert sorted(map(tuple, found)) == [("a", 5.0, 2), ("b", 6.0, 3)]
+
+
+def test_upsert_ledger(spark, tmp_path):
+    writes = [(2, "2024-05-01", "7", "later", "N/A", 0.0, 1.0, 5.0), (1, "2024-05-01", "7", "earlier", "N/A", 0.0, 1.0, 4.0)]
+    folder = stored(spark, tmp_path, "ledger_upserts", writes,
+                    "write_seq long, transaction_date string, account_number string, transaction_details string, "
+                    "cheque_number string, withdrawal_amount double, deposit_amount double, balance_amount double")
+    found = stream_queries.stream_upsert_ledger(spark, folder).collect()
+    assert [tuple(r) for r in found] == [("2024-05-01", "7", "later", "N/A", 0.0, 1.0, 5.0, 2)]
