@@ -67,6 +67,6 @@ def test_alike_few_and_no_vectors(spark):
         rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
         return whitening.whiten(rows).collect()
     assert found() == [] and found([1.0, 2.0]) == [] and found([1.0, 2.0], [1.0, 2.0]) == []
-    line = found([0.0, 0.0], [1.0, 1.0], [2.0, 2.0])
+    line = sorted(found([0.0, 0.0], [1.0, 1.0], [2.0, 2.0]))
     assert [r.component for r in line] == [1, 1, 1] and math.isclose(abs(line[0].whitened), 1.5**0.5)
     assert len(found([3e38, 1.0], [0.0, 2.0])) >= 2
