@@ -33,6 +33,11 @@ BROADCAST_CONTENTS = 1_000_000
 KEPT_PIECES, KEPT_CHARACTERS = 500_000, 64
 #: A single space between two other characters begins a piece.
 _PIECE = re.compile(r"(?<=\S)(?= \S)")
+#: Letters of Latin, Greek, Cyrillic, kana and Han in every version of Unicode that a tokenizer may be built with.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԧぁ-ゖァ-ヺ一-龥"
+_PLAIN = re.compile(rf"[ \n!-~{_LETTERS}]+")
+#: Byte-level splitting of text in those characters.
+_PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
 
 
 def adds_up(description: dict) -> bool:
@@ -47,6 +52,41 @@ def adds_up(description: dict) -> bool:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in description["added_tokens"]))
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from U+0100 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (chr(256 + i) for i in range(256))
+    return {byte: chr(byte) if byte in prints else next(others) for byte in range(256)}
+
+
+class PartCounts(dict):
+    """Token counts of strings, with those in common characters split here and given to the tokenizer's model at once.
+
+    That spares a whole encoding with offsets for each short string. ``encode`` counts the
+    others, and those that hold an added token. The dictionary keeps the counts of parts.
+    """
+
+    def __init__(self, tokenizer, added: list[str], encode, limit: int = KEPT_PIECES):
+        super().__init__()
+        self.tokens, self.encode, self.limit = tokenizer.model.tokenize, encode, limit
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.characters = byte_characters()
+
+    def __missing__(self, part: str) -> int:
+        n = len(self.tokens(part.encode().decode("latin-1").translate(self.characters)))
+        if len(part) <= KEPT_CHARACTERS:
+            self[part] = n
+        return n
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        if len(self) > self.limit:
+            self.clear()
+        plain, added, part = _PLAIN.fullmatch, self.added.search, self.__getitem__
+        counts = [sum(map(part, _PARTS.findall(t))) if plain(t) and not added(t) else None for t in texts]
+        others = iter(self.encode([t for t, n in zip(texts, counts) if n is None]))
+        return [next(others) if n is None else n for n in counts]
+
+
 class PieceCounts:
     """Token counts of texts as sums over their pieces, of which each is encoded once while it is remembered.
 
@@ -105,7 +145,10 @@ def _tokenizer(path: str):
     def count(texts: list[str]) -> list[int]:
         return [len(e) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceCounts(count) if adds_up(json.loads(model.to_str())) else count
+    description = json.loads(model.to_str())
+    if not adds_up(description):
+        return count
+    return PieceCounts(PartCounts(model, [t["content"] for t in description["added_tokens"]], count))
 
 
 def _encoder(path: str):

@@ -324,3 +324,23 @@ def test_pieces_add_up_to_whole_texts():
     want = [len(model.encode(t, add_special_tokens=False).ids) for t in texts]
     assert count(texts) == want
     assert [n for i in range(0, 3000, 100) for n in small(texts[i:i + 100])] == want
+
+
+def test_new_words_are_counted_without_encoding_each():
+    """Made-up words in common characters go straight to the tokenizer's model; only the others are encoded."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    model = Tokenizer.from_file(path)
+    encoded = []
+
+    def encode(texts):
+        encoded.extend(texts)
+        return [len(model.encode(t, add_special_tokens=False).ids) for t in texts]
+
+    rng = random.Random(5)
+    parts = ["'s", "'re", "'x", "'", "ß", "Øre", "ñ", "×", "ω", "Жук", "かな", "漢字", "7", "42", "_", "$%", "\n", "\n\n", " ", "in", "The"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(2000)]
+    texts += ["x<|endoftext|>", "नमस्ते", "½", "a\tb"]
+    count = token_counts.PartCounts(model, ["<|endoftext|>"], encode, limit=50)
+    want = [len(model.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert [n for i in range(0, len(texts), 100) for n in count(texts[i:i + 100])] == want
+    assert set(encoded) == {t for t in texts if "×" in t} | set(texts[-4:])
