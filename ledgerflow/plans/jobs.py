@@ -60,7 +60,9 @@ def ingest_statements(spark: SparkSession, sheet: DataFrame, catalog: DataFrame,
     schema = target_schema(catalog, target_table)
     cols = schema.fieldNames()
     obs = Observation()
-    (stmt_ops.normalise_statement_rows(sheet)
+    rows = stmt_ops.normalise_statement_rows(sheet).drop("account_cell", "balance_is_number")
+    # Only rejected rows are reported with their amount cells.
+    (rows.withColumns({c: F.when(F.col("rejected"), F.col(c)) for c in rows.columns if c.endswith("_cell")})
      .observe(obs, F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("rejected"), 1)).alias("bad"))
      .write.mode("overwrite").parquet(staging_path))
     staged = spark.read.parquet(staging_path)

@@ -41,6 +41,15 @@ def test_statement_dates(spark):
                                    epoch, epoch, epoch]
 
 
+def test_dates_at_the_edge_of_their_shapes(spark):
+    want = {"2024-01-05\n": None, "2024-01-01 24:00:00": None, "2024-01-01 23:59:60": None, "1900-02-29": None,
+            "2024-1-5": None, "2024-01-05T10:11:12": None, "29-Feb-2023": None, "05-Jan-2024\n": None,
+            "0000-12-31": "0000-12-31 00:00:00", "0001-01-01": "0001-01-01 00:00:00", "05-JAN-2024": "2024-01-05 00:00:00",
+            "9999-12-31 23:59:59.999": "9999-12-31 23:59:59.999", " 1582-10-10 ": "1582-10-10 00:00:00"}
+    rows = _one_col(spark, list(want)).select("c", dates.parse_statement_date(F.col("c")).cast("string").alias("d")).collect()
+    assert {r.c: r.d for r in rows} == want
+
+
 def test_millis_to_timestamp(spark):
     df = spark.createDataFrame([(0,), (1498694400123,), (-1,), (None,), (9223372036854775807,)], "ms bigint")
     got = [r.t for r in df.select(dates.millis_to_timestamp(F.col("ms")).alias("t")).collect()]

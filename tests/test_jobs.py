@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import messages, statements
 from ledgerflow.plans import jobs, keyed_queries
-from ledgerflow.schemas import TOPIC_SCHEMA
+from ledgerflow.schemas import STATEMENT_SHEET_SCHEMA, TOPIC_SCHEMA
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import read_topic_stream
 from ledgerflow.streaming import jobs as stream_jobs
@@ -30,6 +30,19 @@ def test_kept_plus_rejected_is_input(spark, sf0001):
     assert kept.count() + rejected.count() == sheet.count()
 
 
+def test_only_rejected_rows_are_staged_with_their_amount_cells(spark, sf0001):
+    root = _fresh()
+    made_up = [("a.xlsx", 2, "7", "2024-05-01", "made up", None, None, None, "1", "5", "."),
+               ("a.xlsx", 3, "7", "2024-05-01", "made up", None, None, "1,000", None, "5", ".")]
+    jobs.ingest_statements(spark, spark.createDataFrame(made_up, STATEMENT_SHEET_SCHEMA),
+                           read_table(spark, sf0001, "target_catalog"), f"{root}/raw", f"{root}/rejects", f"{root}/staging")
+    cells = ["withdrawal_cell", "deposit_cell", "balance_cell"]
+    staged = spark.read.parquet(f"{root}/staging")
+    assert {r.sheet_row: tuple(r[c] for c in cells) for r in staged.collect()} == {2: (None,) * 3, 3: ("1,000", None, "5")}
+    reject = spark.read.parquet(f"{root}/rejects").first()
+    assert (reject.bad_columns, *[reject[c] for c in cells]) == (["withdrawal_amt"], "1,000", None, "5")
+
+
 def test_batch_rerun_adds_nothing(spark, sf0001):
     root = _fresh()
     sheet = read_table(spark, sf0001, "statement_sheet")
